@@ -1,0 +1,21 @@
+"""Every job with reference SQL equals that SQL run by DuckDB on the odd and smallest tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from staylens.plans import reports
+from staylens.plans.reference_sql import reference_sql, reference_sql_names
+from tests.comparison import assert_same_rows, duckdb_rows
+
+JOBS = {name: getattr(reports, name) for name in reference_sql_names() if hasattr(reports, name)}
+ORDERED = {"top_temperature_ranges", "busiest_hotels_by_month", "extended_stay_weather_preview"}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    actual = JOBS[name](spark, data_dir).collect()
+    expected = duckdb_rows(reference_sql(name), data_dir)
+    assert_same_rows(actual, expected, ordered=name in ORDERED)
