@@ -1,0 +1,132 @@
+"""Ingest and the end-to-end report run.
+
+``ingest_raw_data`` copies both raw datasets whole into table storage and
+registers them; ``full_report_run`` ingests and then builds the three report
+marts in order, each from the registered tables, and shows the final reads.
+Every step overwrites its location and replaces its binding, so running again,
+or again after a stop at any point, leaves the same five tables.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.operators import intervals, ranking, series
+from staylens.plans import reports
+from staylens.sources.readers import STAYS, WEATHER, RawInputs
+from staylens.sources.storage import (
+    default_storage_root,
+    mart_location,
+    materialize,
+    overwrite_sink,
+    replace_table,
+    table_scan,
+)
+
+
+def table_counts(spark: SparkSession, names: list[str], database: str) -> DataFrame:
+    """One row per table: its name and its row count as read through the name."""
+    parts = [
+        table_scan(spark, n, database).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(n).alias("table_name"), "row_count"
+        )
+        for n in names
+    ]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def ingest(
+    spark: SparkSession,
+    inputs: RawInputs,
+    storage_root: str,
+    database: str = reports.DEFAULT_DATABASE,
+) -> list[str]:
+    """Copy stays and weather whole into table storage and bind them by name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for name, df in ((STAYS, inputs.stays()), (WEATHER, inputs.weather())):
+        path = mart_location(storage_root, database, name)
+        overwrite_sink(df, path)
+        replace_table(spark, name, path, database=database)
+        names.append(name)
+    return names
+
+
+def ingest_raw_data(
+    spark: SparkSession,
+    data_dir: str,
+    storage_root: str | None = None,
+    database: str = reports.DEFAULT_DATABASE,
+    stays_format: str = "parquet",
+    weather_format: str = "parquet",
+) -> DataFrame:
+    """Ingest the raw stays and weather readings and return each table's row count."""
+    inputs = RawInputs(spark, data_dir, stays_format=stays_format, weather_format=weather_format)
+    names = ingest(spark, inputs, storage_root or default_storage_root(spark), database)
+    return table_counts(spark, names, database)
+
+
+@dataclass(frozen=True)
+class ReportRun:
+    """Final reads of a report run, each taken from its stored mart."""
+
+    top_ranges: DataFrame
+    busiest: DataFrame
+    preview: DataFrame
+
+
+def build_marts(
+    spark: SparkSession, storage_root: str, database: str = reports.DEFAULT_DATABASE
+) -> ReportRun:
+    """Build the three marts from the registered stays and weather tables, then read them back."""
+    stays = table_scan(spark, STAYS, database)
+    weather = table_scan(spark, WEATHER, database)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name, mart_location(storage_root, database, name), database)
+
+    extremes = store(series.monthly_extremes(weather), reports.EXTREMES_MART)
+    counts = intervals.monthly_visit_counts(stays)
+    ranked = ranking.rank_within_groups(counts, ["month_visited"], reports.visit_order())
+    ranks = store(ranked.select("hotel_id", "month_visited", "visit_count", "rank"), reports.VISIT_RANKS_MART)
+    trend = store(intervals.extended_stay_weather(stays, weather), reports.STAY_WEATHER_MART)
+    busiest = ranks.where(F.col("rank") <= reports.TOP_K).orderBy("month_visited", "rank")
+    return ReportRun(reports.top_ranges(extremes), busiest, reports.preview(trend))
+
+
+def full_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    storage_root: str | None = None,
+    database: str = reports.DEFAULT_DATABASE,
+    stays_format: str = "parquet",
+    show: bool = True,
+) -> DataFrame:
+    """Ingest, build the three marts in order, show the final reads and count the five tables."""
+    root = storage_root or default_storage_root(spark)
+    inputs = RawInputs(spark, data_dir, stays_format=stays_format)
+    ingest(spark, inputs, root, database)
+    run = build_marts(spark, root, database)
+    if show:
+        run.top_ranges.show(truncate=False)
+        run.busiest.show(n=max(1, run.busiest.count()), truncate=False)
+        run.preview.show(truncate=False)
+    names = [STAYS, WEATHER, reports.EXTREMES_MART, reports.VISIT_RANKS_MART, reports.STAY_WEATHER_MART]
+    return table_counts(spark, names, database)
+
+
+def mart_materialize(
+    spark: SparkSession,
+    data_dir: str,
+    storage_root: str | None = None,
+    database: str = reports.DEFAULT_DATABASE,
+    name: str = reports.EXTREMES_MART,
+) -> DataFrame:
+    """Store the monthly extremes as a named mart and return it read back through the name."""
+    result = reports.build_monthly_extremes(spark, data_dir)
+    path = mart_location(storage_root or default_storage_root(spark), database, name)
+    return materialize(result, name, path, database)
