@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import pytest
 
-from staylens.plans import reports
+from staylens.plans import analytics, pipeline, quality, reports
 from staylens.plans.reference_sql import reference_sql, reference_sql_names
 from tests.comparison import assert_same_rows, duckdb_rows
 
-JOBS = {name: getattr(reports, name) for name in reference_sql_names() if hasattr(reports, name)}
-ORDERED = {"top_temperature_ranges", "busiest_hotels_by_month", "extended_stay_weather_preview"}
+MODULES = (reports, quality, analytics, pipeline)
+JOBS = {
+    name: getattr(module, name)
+    for name in reference_sql_names()
+    for module in MODULES
+    if hasattr(module, name)
+}
+ORDERED = {
+    "top_temperature_ranges",
+    "busiest_hotels_by_month",
+    "busiest_hotels_with_temperature",
+    "extended_stay_weather_preview",
+}
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
