@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import intervals, series, sketches
+from staylens.operators import climate, identity, intervals, series, sketches
 from staylens.plans import reports
 from staylens.sources.readers import RawInputs
 
@@ -90,3 +90,26 @@ def monthly_visits_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits and distinct hotels per register country and month."""
     inputs = RawInputs(spark, data_dir)
     return visits_by_country(inputs.stays(), inputs.hotels())
+
+
+def hotel_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity key of every weather identity spelling, linking shared keys and shared name and address."""
+    inputs = RawInputs(spark, data_dir)
+    return identity.resolve_identities(inputs.weather(), inputs.hotels())
+
+
+def checkout_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted check-out-day temperature for stays whose hotel has no reading that day."""
+    inputs = RawInputs(spark, data_dir)
+    return climate.checkout_forecast(inputs.stays(), inputs.weather(), inputs.hotels())
+
+
+def checkout_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the check-out forecast on days that do have readings, per method."""
+    inputs = RawInputs(spark, data_dir)
+    return climate.forecast_backtest(inputs.stays(), inputs.weather(), inputs.hotels())
+
+
+def hotel_climate_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Climate type of every hotel from k-means over its monthly temperature profile."""
+    return climate.climate_clusters(RawInputs(spark, data_dir).weather(), k)
