@@ -9,7 +9,7 @@ before its shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import is_blank, strict_date
@@ -64,7 +64,11 @@ def validate_readings(weather: DataFrame) -> DataFrame:
 
 
 def key_mapping(weather: DataFrame) -> DataFrame:
-    """How each distinct weather id text maps to a numeric key, with alias counts."""
+    """How each distinct weather id text maps to a numeric key, with alias counts.
+
+    Aliases are counted with an aggregate over usable keys joined back, so the
+    unusable texts (NULL key) never gather in one group.
+    """
     per_text = weather.groupBy("id").agg(F.count(F.lit(1)).alias("readings"))
     per_text = per_text.select(
         "id",
@@ -72,9 +76,12 @@ def key_mapping(weather: DataFrame) -> DataFrame:
         "readings",
         is_canonical_key("id").alias("canonical"),
     )
-    same_key = Window.partitionBy("hotel_key")
-    aliases = F.when(F.col("hotel_key").isNotNull(), F.count(F.lit(1)).over(same_key))
-    return per_text.withColumn("aliases", aliases.cast("long"))
+    aliases = (
+        per_text.where(F.col("hotel_key").isNotNull())
+        .groupBy("hotel_key")
+        .agg(F.count(F.lit(1)).alias("aliases"))
+    )
+    return per_text.join(aliases, "hotel_key", "left").select("id", "hotel_key", "readings", "canonical", "aliases")
 
 
 def identity_splits(weather: DataFrame) -> DataFrame:
@@ -117,27 +124,34 @@ def stays_without_weather(stays: DataFrame, weather: DataFrame, hotels: DataFram
 def register_drift(hotels: DataFrame, weather: DataFrame) -> DataFrame:
     """Register hotels whose readings spell the name or address differently.
 
-    Texts compare trimmed and lower-cased; a NULL on either side is no mismatch.
+    Texts compare trimmed and lower-cased; a NULL on either side is no
+    mismatch.  Readings are first counted per (key, name, address) spelling,
+    so the join with the register sees a few rows per hotel, not every day.
     """
-    r = weather.select(
-        hotel_key("id").alias("hotel_key"),
-        normalized_text("name").alias("r_name"),
-        normalized_text("address").alias("r_address"),
-    ).where(F.col("hotel_key").isNotNull())
+    spellings = (
+        weather.select(
+            hotel_key("id").alias("hotel_key"),
+            normalized_text("name").alias("r_name"),
+            normalized_text("address").alias("r_address"),
+        )
+        .where(F.col("hotel_key").isNotNull())
+        .groupBy("hotel_key", "r_name", "r_address")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     h = hotels.select(
         F.col("id"),
         normalized_text("name").alias("h_name"),
         normalized_text("address").alias("h_address"),
     )
-    j = r.join(h, r["hotel_key"] == h["id"], "inner")
+    j = spellings.join(h, spellings["hotel_key"] == h["id"], "inner")
     name_diff = F.coalesce(F.col("r_name") != F.col("h_name"), F.lit(False))
     addr_diff = F.coalesce(F.col("r_address") != F.col("h_address"), F.lit(False))
     return (
         j.groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count_if(name_diff).alias("name_mismatches"),
-            F.count_if(addr_diff).alias("address_mismatches"),
+            F.sum("n").cast("long").alias("readings"),
+            F.sum(F.when(name_diff, F.col("n")).otherwise(0)).cast("long").alias("name_mismatches"),
+            F.sum(F.when(addr_diff, F.col("n")).otherwise(0)).cast("long").alias("address_mismatches"),
         )
         .where((F.col("name_mismatches") > 0) | (F.col("address_mismatches") > 0))
     )
