@@ -147,14 +147,18 @@ def daily_bookings(
     seen minus ``lateness``) when they arrive are dropped; a day is written
     once, when it closes.
     """
-    booked = stays_stream.select(F.try_to_timestamp("date_time", F.lit("yyyy-MM-dd HH:mm:ss")).alias("booked_at")).where(
-        F.col("booked_at").isNotNull()
-    )
+    # Booking times carry no zone.  Reading the wall-clock text as UTC makes
+    # day windows (aligned to UTC midnight) follow the calendar days of the
+    # text whatever the session zone; the day is then taken from the window's
+    # epoch seconds, which do not depend on the zone either.
+    booked_at = F.try_to_timestamp(F.concat("date_time", F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    booked = stays_stream.select(booked_at.alias("booked_at")).where(F.col("booked_at").isNotNull())
+    day_number = F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int")
     per_day = (
         booked.withWatermark("booked_at", lateness)
         .groupBy(F.window("booked_at", "1 day").alias("day"))
         .agg(F.count(F.lit(1)).alias("bookings"))
-        .select(F.to_date(F.col("day.start")).alias("booking_date"), "bookings")
+        .select(F.date_from_unix_date(day_number).alias("booking_date"), "bookings")
     )
     writer = per_day.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
     return _run(writer.outputMode("append"), available_now)
