@@ -61,12 +61,11 @@ def long_stays(stays: DataFrame, min_nights: int = 7) -> DataFrame:
     )
 
 
-def distinct_valid_stays(stays: DataFrame, min_nights: int | None = None) -> DataFrame:
-    """One row per distinct (hotel_id, srch_ci, srch_co) with a hotel and two strict dates.
+def valid_stays(stays: DataFrame, min_nights: int | None = None) -> DataFrame:
+    """Stay rows with a hotel and two strict dates, with ``check_in`` and ``check_out`` added.
 
-    Adds ``check_in`` and ``check_out`` as dates.  With ``min_nights`` only
-    stays whose check-out is more than that many days after check-in remain;
-    the filter runs before the de-duplication so only long stays are shuffled.
+    With ``min_nights`` only stays whose check-out is more than that many days
+    after check-in remain.  Repeated rows stay.
     """
     s = stays.select(
         *STAY_KEY,
@@ -75,7 +74,17 @@ def distinct_valid_stays(stays: DataFrame, min_nights: int | None = None) -> Dat
     ).where(F.col("hotel_id").isNotNull() & F.col("check_in").isNotNull() & F.col("check_out").isNotNull())
     if min_nights is not None:
         s = s.where(F.datediff("check_out", "check_in") > min_nights)
-    return s.dropDuplicates(STAY_KEY)
+    return s
+
+
+def distinct_valid_stays(stays: DataFrame, min_nights: int | None = None) -> DataFrame:
+    """One row per distinct (hotel_id, srch_ci, srch_co) with a hotel and two strict dates.
+
+    Adds ``check_in`` and ``check_out`` as dates.  With ``min_nights`` only
+    stays whose check-out is more than that many days after check-in remain;
+    the filter runs before the de-duplication so only long stays are shuffled.
+    """
+    return valid_stays(stays, min_nights).dropDuplicates(STAY_KEY)
 
 
 def keyed_readings(weather: DataFrame, with_temperature_only: bool = False) -> DataFrame:
@@ -153,7 +162,10 @@ def extended_stay_weather(
     overflows becomes NULL.  A stay is kept when its mean and both endpoint
     readings are present; the trend may be NULL.
     """
-    stays_ = distinct_valid_stays(stays, min_nights)
+    # Repeated stays are not removed first: a repeat repeats every matching
+    # reading of its group, which changes neither the mean nor the maxima, and
+    # the aggregate groups by the stay key anyway.  This saves a shuffle.
+    stays_ = valid_stays(stays, min_nights)
     readings = keyed_readings(weather, with_temperature_only=True)
     summary = stay_weather_summary(interval_join(stays_, readings))
     return summary.select(
