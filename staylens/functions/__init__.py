@@ -5,9 +5,13 @@ from staylens.functions.dates import (
     is_blank,
     lenient_date,
     month_label,
+    month_index,
+    month_index_label,
+    month_index_span,
     month_labels,
     month_start,
     months_between_starts,
+    stay_month_span,
     strict_date,
 )
 from staylens.functions.decimals import two_place_decimal
@@ -22,11 +26,15 @@ __all__ = [
     "is_canonical_key",
     "lenient_date",
     "month_label",
+    "month_index",
+    "month_index_label",
+    "month_index_span",
     "month_labels",
     "month_start",
     "months_between_starts",
     "normalized_text",
     "register_month_function",
+    "stay_month_span",
     "strict_date",
     "two_place_decimal",
 ]

@@ -76,6 +76,59 @@ def months_between_starts(start_day: Column, end_day: Column) -> Column:
     ).otherwise(F.array().cast("array<date>"))
 
 
+def month_index(day: Column | str) -> Column:
+    """Months since January of year 0: ``year * 12 + month - 1`` (an int)."""
+    d = _col(day)
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def month_index_label(index: Column | str) -> Column:
+    """``yyyy-MM`` label of a month index, built with plain string functions."""
+    i = _col(index)
+    year = F.lpad(F.floor(i / 12).cast("string"), 4, "0")
+    month = F.lpad((i % 12 + 1).cast("string"), 2, "0")
+    return F.concat(year, F.lit("-"), month)
+
+
+def month_index_span(start_day: Column | str, end_day: Column | str) -> Column:
+    """Ascending month indexes from ``start_day``'s month to ``end_day``'s; empty when reversed across months."""
+    i0, i1 = month_index(start_day), month_index(end_day)
+    return F.when(i0 <= i1, F.sequence(i0, i1)).otherwise(F.array().cast("array<int>"))
+
+
+def stay_month_span(
+    start_text: Column | str,
+    end_text: Column | str,
+    start_day: Column | str,
+    end_day: Column | str,
+    on_invalid: str = "error",
+) -> Column:
+    """Month indexes a stay touches, given its date texts and their strict dates.
+
+    Same rules as :func:`month_labels`.  Passing the dates parsed once in an
+    earlier projection keeps each date text from being parsed once per use.
+    """
+    if on_invalid not in ("error", "skip"):
+        raise ValueError("on_invalid must be 'error' or 'skip'")
+    s, e, d0, d1 = _col(start_text), _col(end_text), _col(start_day), _col(end_day)
+    empty = F.array().cast("array<int>")
+    blank = is_blank(s) | is_blank(e)
+    invalid = d0.isNull() | d1.isNull()
+    bad = _invalid_stay_error(s, e).cast("array<int>") if on_invalid == "error" else empty
+    return F.when(blank, empty).when(invalid, bad).otherwise(month_index_span(d0, d1))
+
+
+def _invalid_stay_error(s: Column, e: Column) -> Column:
+    return F.raise_error(
+        F.concat(
+            F.lit("invalid stay date: "),
+            F.coalesce(s, F.lit("NULL")),
+            F.lit(" / "),
+            F.coalesce(e, F.lit("NULL")),
+        )
+    )
+
+
 def month_labels(
     start_text: Column | str, end_text: Column | str, on_invalid: str = "error"
 ) -> Column:
@@ -95,15 +148,5 @@ def month_labels(
     blank = is_blank(s) | is_blank(e)
     invalid = d0.isNull() | d1.isNull()
     labels = F.transform(months_between_starts(d0, d1), lambda m: month_label(m))
-    if on_invalid == "error":
-        bad = F.raise_error(
-            F.concat(
-                F.lit("invalid stay date: "),
-                F.coalesce(s, F.lit("NULL")),
-                F.lit(" / "),
-                F.coalesce(e, F.lit("NULL")),
-            )
-        ).cast("array<string>")
-    else:
-        bad = empty
+    bad = _invalid_stay_error(s, e).cast("array<string>") if on_invalid == "error" else empty
     return F.when(blank, empty).when(invalid, bad).otherwise(labels)

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from staylens.functions.dates import (
     lenient_date,
+    month_index,
+    month_index_label,
     month_label,
-    month_labels,
-    month_start,
     months_between_starts,
+    stay_month_span,
     strict_date,
 )
 from staylens.functions.decimals import two_place_decimal
@@ -29,9 +30,40 @@ from staylens.functions.keys import hotel_key
 STAY_KEY = ["hotel_id", "srch_ci", "srch_co"]
 
 
+_CHECK_IN_DAY, _CHECK_OUT_DAY = "_check_in_day", "_check_out_day"
+
+
+def _with_stay_days(stays: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus the date texts and their strict dates, parsed once in their own projection."""
+    texts = [c for c in ("srch_ci", "srch_co") if c not in keep]
+    return stays.select(
+        *keep,
+        *texts,
+        strict_date("srch_ci").alias(_CHECK_IN_DAY),
+        strict_date("srch_co").alias(_CHECK_OUT_DAY),
+    )
+
+
+def _span(on_invalid: str) -> Column:
+    return stay_month_span("srch_ci", "srch_co", _CHECK_IN_DAY, _CHECK_OUT_DAY, on_invalid)
+
+
 def with_month_labels(stays: DataFrame, on_invalid: str = "skip", col: str = "months") -> DataFrame:
     """Add the ascending ``yyyy-MM`` labels of the months each stay row touches."""
-    return stays.withColumn(col, month_labels("srch_ci", "srch_co", on_invalid))
+    parsed = _with_stay_days(stays, stays.columns)
+    labels = F.transform(_span(on_invalid), lambda i: month_index_label(i))
+    return parsed.select(*stays.columns, labels.alias(col))
+
+
+def stay_month_indexes(stays: DataFrame, on_invalid: str = "skip", keep: list[str] | None = None) -> DataFrame:
+    """One row per stay row and month it touches, the month as an int index (``month_index``).
+
+    Each date text is parsed once; months are integers until a label is
+    needed, so aggregations group on ints and format labels per group.
+    """
+    keep = keep if keep is not None else ["id", "hotel_id"]
+    parsed = _with_stay_days(stays, keep)
+    return parsed.select(*keep, F.explode(_span(on_invalid)).alias("month_index"))
 
 
 def stay_months(stays: DataFrame, on_invalid: str = "skip", keep: list[str] | None = None) -> DataFrame:
@@ -41,15 +73,17 @@ def stay_months(stays: DataFrame, on_invalid: str = "skip", keep: list[str] | No
     give no row; repeated stay rows give repeated rows.
     """
     keep = keep if keep is not None else ["id", "hotel_id"]
-    return stays.select(*keep, F.explode(month_labels("srch_ci", "srch_co", on_invalid)).alias("month_visited"))
+    indexed = stay_month_indexes(stays, on_invalid, keep)
+    return indexed.select(*keep, month_index_label("month_index").alias("month_visited"))
 
 
 def monthly_visit_counts(stays: DataFrame, on_invalid: str = "skip") -> DataFrame:
     """Visits per (hotel_id, month_visited); a stay counts in every month it touches."""
     return (
-        stay_months(stays, on_invalid, keep=["hotel_id"])
-        .groupBy("hotel_id", "month_visited")
+        stay_month_indexes(stays, on_invalid, keep=["hotel_id"])
+        .groupBy("hotel_id", "month_index")
         .agg(F.count(F.lit(1)).alias("visit_count"))
+        .select("hotel_id", month_index_label("month_index").alias("month_visited"), "visit_count")
     )
 
 
@@ -111,9 +145,9 @@ def interval_join(stays: DataFrame, readings: DataFrame) -> DataFrame:
     reversed stays match nothing.  The result has all columns of both sides.
     """
     s = stays.where(F.col("check_in") <= F.col("check_out")).withColumn(
-        "_stay_month", F.explode(months_between_starts(F.col("check_in"), F.col("check_out")))
+        "_stay_month", F.explode(F.sequence(month_index("check_in"), month_index("check_out")))
     )
-    r = readings.withColumn("_reading_month", month_start("reading_date"))
+    r = readings.withColumn("_reading_month", month_index("reading_date"))
     cond = (
         (s["hotel_id"] == r["hotel_key"])
         & (s["_stay_month"] == r["_reading_month"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import month_index_label
 from staylens.operators import climate, identity, intervals, series, sketches
 from staylens.plans import reports
 from staylens.sources.readers import RawInputs
@@ -27,8 +28,12 @@ def approx_temperature_quantiles_by_hotel_month(spark: SparkSession, data_dir: s
 
 def distinct_users(stays: DataFrame) -> DataFrame:
     """Distinct non-NULL users per (hotel_id, month_visited), a stay counting in each month."""
-    months = intervals.stay_months(stays, keep=["hotel_id", "user_id"])
-    return months.groupBy("hotel_id", "month_visited").agg(F.count_distinct("user_id").alias("distinct_users"))
+    months = intervals.stay_month_indexes(stays, keep=["hotel_id", "user_id"])
+    return (
+        months.groupBy("hotel_id", "month_index")
+        .agg(F.count_distinct("user_id").alias("distinct_users"))
+        .select("hotel_id", month_index_label("month_index").alias("month_visited"), "distinct_users")
+    )
 
 
 def distinct_users_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +43,9 @@ def distinct_users_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_distinct_users_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per hotel and month from mergeable HLL sketches."""
-    months = intervals.stay_months(RawInputs(spark, data_dir).stays(), keep=["hotel_id", "user_id"])
-    return sketches.approx_distinct(months, ["hotel_id", "month_visited"], "user_id", "approx_users")
+    months = intervals.stay_month_indexes(RawInputs(spark, data_dir).stays(), keep=["hotel_id", "user_id"])
+    estimates = sketches.approx_distinct(months, ["hotel_id", "month_index"], "user_id", "approx_users")
+    return estimates.select("hotel_id", month_index_label("month_index").alias("month_visited"), "approx_users")
 
 
 def approx_busiest_hotels_by_month(spark: SparkSession, data_dir: str, k: int = reports.TOP_K) -> DataFrame:

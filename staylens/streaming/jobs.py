@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.dates import lenient_date, month_labels
+from staylens.functions.dates import lenient_date, month_index_label
 from staylens.operators import intervals, ranking
 from staylens.operators.incremental import STAY_WEATHER_COLUMNS, overwrite_partitions
 from staylens.sources.storage import ensure_checkpoint_dir
@@ -83,15 +83,21 @@ def _upsert_months(target: str, keys: Sequence[str], month_cols: Sequence[str],
     return upsert
 
 
+def _running_counts(stays_stream: DataFrame) -> DataFrame:
+    """Visits per (hotel_id, month) over the stream, months as in the batch counts."""
+    return (
+        intervals.stay_month_indexes(stays_stream, "skip", keep=["hotel_id"])
+        .groupBy("hotel_id", "month_index")
+        .agg(F.count(F.lit(1)).alias("visit_count"))
+        .select("hotel_id", month_index_label("month_index").alias("month_visited"), "visit_count")
+    )
+
+
 def running_visit_counts(
     stays_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep visits per (hotel_id, month_visited) seen so far in a month-partitioned table."""
-    counts = (
-        stays_stream.select("hotel_id", F.explode(month_labels("srch_ci", "srch_co", "skip")).alias("month_visited"))
-        .groupBy("hotel_id", "month_visited")
-        .agg(F.count(F.lit(1)).alias("visit_count"))
-    )
+    counts = _running_counts(stays_stream)
     schema = "hotel_id bigint, visit_count bigint, month_visited string"
     upsert = _upsert_months(target, ["hotel_id", "month_visited"], ["month_visited"], schema)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
@@ -102,11 +108,7 @@ def running_busiest_hotels(
     stays_stream: DataFrame, counts_target: str, top_target: str, checkpoint: str, k: int = 10, available_now: bool = True
 ) -> StreamingQuery:
     """Keep running visit counts and, after each micro-batch, the top ``k`` hotels of touched months."""
-    counts = (
-        stays_stream.select("hotel_id", F.explode(month_labels("srch_ci", "srch_co", "skip")).alias("month_visited"))
-        .groupBy("hotel_id", "month_visited")
-        .agg(F.count(F.lit(1)).alias("visit_count"))
-    )
+    counts = _running_counts(stays_stream)
     counts_schema = "hotel_id bigint, visit_count bigint, month_visited string"
     upsert = _upsert_months(counts_target, ["hotel_id", "month_visited"], ["month_visited"], counts_schema)
 
