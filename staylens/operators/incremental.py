@@ -78,9 +78,8 @@ class _PartitionedMart:
         full = f"{self.database}.{self.name}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        cols = ", ".join(self.schema.split(", "))
         self.spark.sql(
-            f"CREATE TABLE {full} ({cols}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
+            f"CREATE TABLE {full} ({self.schema}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
             f"LOCATION '{self.path}'"
         )
         self.spark.catalog.recoverPartitions(full)
