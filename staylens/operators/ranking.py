@@ -67,12 +67,13 @@ def rank_within_groups(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_last() for g in group] + [_asc(c) for c in order]
     pos = "_rank_pos"
+    # Without an explicit count, adaptive execution may merge small adjacent
+    # range partitions; merging keeps them in order, so numbering still holds.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     numbered = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn(pos, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
