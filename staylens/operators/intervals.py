@@ -237,3 +237,46 @@ def month_nights(stays: DataFrame) -> DataFrame:
         .groupBy("hotel_id", "month")
         .agg(F.sum("n").cast("long").alias("nights"))
     )
+
+
+BOOKING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def booking_lead_times(stays: DataFrame) -> DataFrame:
+    """Days from booking to check-in per hotel and check-in month, over distinct stay ids.
+
+    A stay counts when it has a hotel, a strict check-in date and a booking
+    time of the form ``yyyy-MM-dd HH:mm:ss`` naming a real instant.  Stays
+    checking in before their booking day are counted as ``early_check_ins``
+    and left out of the lead-time figures.
+    """
+    dt = F.col("date_time")
+    booked = F.when(
+        dt.rlike(BOOKING_TIME_PATTERN) & F.try_to_timestamp(dt, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(),
+        strict_date(F.substring(dt, 1, 10)),
+    )
+    s = (
+        stays.select("id", "hotel_id", "date_time", "srch_ci")
+        .dropDuplicates(["id"])
+        .select("hotel_id", strict_date("srch_ci").alias("check_in"), booked.alias("booked_on"))
+        .where(F.col("hotel_id").isNotNull() & F.col("check_in").isNotNull() & F.col("booked_on").isNotNull())
+        .select("hotel_id", month_index("check_in").alias("_m"), F.datediff("check_in", "booked_on").alias("lead"))
+    )
+    ahead = F.when(F.col("lead") >= 0, F.col("lead"))
+    return (
+        s.groupBy("hotel_id", "_m")
+        .agg(
+            F.count(ahead).alias("stays"),
+            F.avg(ahead).alias("mean_lead_days"),
+            F.max(ahead).alias("max_lead_days"),
+            F.count_if(F.col("lead") < 0).alias("early_check_ins"),
+        )
+        .select(
+            "hotel_id",
+            month_index_label("_m").alias("check_in_month"),
+            "stays",
+            "mean_lead_days",
+            "max_lead_days",
+            "early_check_ins",
+        )
+    )

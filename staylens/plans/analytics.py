@@ -119,3 +119,13 @@ def checkout_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_climate_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Climate type of every hotel from k-means over its monthly temperature profile."""
     return climate.climate_clusters(RawInputs(spark, data_dir).weather(), k)
+
+
+def booking_lead_time_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from booking to check-in per hotel and check-in month."""
+    return intervals.booking_lead_times(RawInputs(spark, data_dir).stays())
+
+
+def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their hotel-month mean."""
+    return series.temperature_anomalies(RawInputs(spark, data_dir).weather())
