@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Names of the jobs that have expected SQL."""
     folder = resources.files("staylens.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``."""
+def expected_sql(name: str) -> str:
+    """The expected SQL of job ``name``."""
     return resources.files("staylens.plans").joinpath("sql", f"{name}.sql").read_text()

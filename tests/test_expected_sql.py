@@ -1,17 +1,17 @@
-"""Every job with reference SQL equals that SQL run by DuckDB on the odd and smallest tables."""
+"""Every job with expected SQL equals that SQL run by DuckDB on the odd and smallest tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from staylens.plans import analytics, pipeline, quality, reports
-from staylens.plans.reference_sql import reference_sql, reference_sql_names
+from staylens.plans.expected_sql import expected_sql, expected_sql_names
 from tests.comparison import assert_same_rows, duckdb_rows
 
 MODULES = (reports, quality, analytics, pipeline)
 JOBS = {
     name: getattr(module, name)
-    for name in reference_sql_names()
+    for name in expected_sql_names()
     for module in MODULES
     if hasattr(module, name)
 }
@@ -25,8 +25,8 @@ ORDERED = {
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_expected_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     actual = JOBS[name](spark, data_dir).collect()
-    expected = duckdb_rows(reference_sql(name), data_dir)
+    expected = duckdb_rows(expected_sql(name), data_dir)
     assert_same_rows(actual, expected, ordered=name in ORDERED)
