@@ -18,6 +18,7 @@ from staylens.functions import (
     two_place_decimal,
 )
 
+# Made-up date pairs for the test, including deliberately malformed ones.
 MONTH_CASES = [
     ("2020-01-10", "2020-01-10", ["2020-01"]),
     ("2020-01-31", "2020-02-01", ["2020-01", "2020-02"]),

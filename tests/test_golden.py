@@ -10,6 +10,7 @@ from staylens.operators import intervals, series
 from staylens.plans import reports
 from tests.comparison import assert_same_rows
 
+# Made-up readings and stays for the test, with duplicates, gaps and malformed keys on purpose.
 WEATHER = [
     ("1", "Alpha", "1 Main St", "2020-01-28", 2.0),
     ("1", "Alpha", "1 Main St", "2020-01-30", -4.0),

@@ -9,6 +9,7 @@ from staylens.plans.quality import drop_reasons
 from staylens.sources.storage import use_database
 from tests.comparison import assert_same_rows
 
+# Made-up rows for the test; the malformed dates and keys are deliberate.
 STAYS = [
     (1, 5, "2017-01-01", "2017-01-03"),
     (1, 5, "2017-01-01", "2017-01-03"),  # a repeated delivery of id 1

@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows
 STAY_SCHEMA = "id bigint, date_time string, user_id bigint, srch_ci string, srch_co string, hotel_id bigint"
 WEATHER_SCHEMA = "id string, name string, address string, wthr_date string, avg_tmpr_c double"
 
+# Made-up stay and weather files for the test, with repeats and malformed dates on purpose.
 STAY_FILES = [
     [
         (1, "2017-01-01 10:00:00", 10, "2017-01-30", "2017-02-09", 5),
