@@ -51,8 +51,19 @@ def append_files(
     return _run(writer.outputMode("append"), available_now)
 
 
+def ensure_table(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty Parquet table at ``path`` unless one is there, so merges can always read it."""
+    writer = spark.createDataFrame([], schema).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def _upsert_months(target: str, keys: Sequence[str], month_cols: Sequence[str], schema: str) -> Callable:
-    """foreachBatch function merging updated groups into a month-partitioned table."""
+    """foreachBatch function merging updated groups into a month-partitioned table.
+
+    The target must exist (see :func:`ensure_table`).
+    """
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
@@ -61,23 +72,18 @@ def _upsert_months(target: str, keys: Sequence[str], month_cols: Sequence[str],
         if updates.isEmpty():
             return
         touched = updates.select(*month_cols).distinct()
-        try:
-            current = spark.read.schema(schema).parquet(target)
-            cond = None
-            for c in month_cols:
-                t = current[c].eqNullSafe(touched[c])
-                cond = t if cond is None else cond & t
-            current = current.join(touched, cond, "left_semi")
-            kcond = None
-            for c in keys:
-                t = current[c].eqNullSafe(updates[c])
-                kcond = t if kcond is None else kcond & t
-            kept = current.join(updates, kcond, "left_anti")
-            merged = kept.unionByName(updates.select(*current.columns))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Unable to infer" not in str(exc):
-                raise
-            merged = updates
+        current = spark.read.schema(schema).parquet(target)
+        cond = None
+        for c in month_cols:
+            t = current[c].eqNullSafe(touched[c])
+            cond = t if cond is None else cond & t
+        current = current.join(touched, cond, "left_semi")
+        kcond = None
+        for c in keys:
+            t = current[c].eqNullSafe(updates[c])
+            kcond = t if kcond is None else kcond & t
+        kept = current.join(updates, kcond, "left_anti")
+        merged = kept.unionByName(updates.select(*current.columns))
         overwrite_partitions(merged.checkpoint(eager=True), target, month_cols)
 
     return upsert
@@ -99,6 +105,7 @@ def running_visit_counts(
     """Keep visits per (hotel_id, month_visited) seen so far in a month-partitioned table."""
     counts = _running_counts(stays_stream)
     schema = "hotel_id bigint, visit_count bigint, month_visited string"
+    ensure_table(stays_stream.sparkSession, target, schema, ["month_visited"])
     upsert = _upsert_months(target, ["hotel_id", "month_visited"], ["month_visited"], schema)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _run(writer, available_now)
@@ -110,6 +117,7 @@ def running_busiest_hotels(
     """Keep running visit counts and, after each micro-batch, the top ``k`` hotels of touched months."""
     counts = _running_counts(stays_stream)
     counts_schema = "hotel_id bigint, visit_count bigint, month_visited string"
+    ensure_table(stays_stream.sparkSession, counts_target, counts_schema, ["month_visited"])
     upsert = _upsert_months(counts_target, ["hotel_id", "month_visited"], ["month_visited"], counts_schema)
 
     def step(updates: DataFrame, batch_id: int) -> None:
@@ -135,6 +143,7 @@ def running_monthly_extremes(
         "id", "name", "address", F.year(day).alias("year"), F.month(day).alias("month")
     ).agg(F.max("avg_tmpr_c").alias("max_temp"), F.min("avg_tmpr_c").alias("min_temp"))
     schema = "id string, name string, address string, max_temp double, min_temp double, year int, month int"
+    ensure_table(weather_stream.sparkSession, target, schema, ["year", "month"])
     upsert = _upsert_months(target, ["id", "name", "address", "year", "month"], ["year", "month"], schema)
     writer = extremes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _run(writer, available_now)
@@ -217,6 +226,11 @@ def extended_stay_weather_stream(
     stays_path, readings_path, mart_path = f"{store}/stays", f"{store}/readings", f"{store}/mart"
     stay_schema = "hotel_id bigint, srch_ci string, srch_co string, batch string"
     reading_schema = "id string, wthr_date string, avg_tmpr_c double, batch string"
+    mart_schema = (
+        "hotel_id bigint, srch_ci string, srch_co string, avg_temperature decimal(3,2), "
+        "weather_trend decimal(3,2), check_in_temperature double, check_out_temperature double"
+    )
+    ensure_table(stays_stream.sparkSession, mart_path, mart_schema)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -238,14 +252,9 @@ def extended_stay_weather_stream(
         recomputed = intervals.extended_stay_weather(
             all_stays.join(affected, intervals.STAY_KEY, "left_semi"), all_readings, min_nights
         ).select(*STAY_WEATHER_COLUMNS)
-        try:
-            current = spark.read.parquet(mart_path)
-            kept = current.join(affected, intervals.STAY_KEY, "left_anti").select(*STAY_WEATHER_COLUMNS)
-            merged = kept.unionByName(recomputed)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Unable to infer" not in str(exc):
-                raise
-            merged = recomputed
+        current = spark.read.schema(mart_schema).parquet(mart_path)
+        kept = current.join(affected, intervals.STAY_KEY, "left_anti").select(*STAY_WEATHER_COLUMNS)
+        merged = kept.unionByName(recomputed)
         merged.checkpoint(eager=True).write.mode("overwrite").parquet(mart_path)
 
     writer = events.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(step)
