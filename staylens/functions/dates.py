@@ -139,14 +139,11 @@ def month_labels(
     empty list.  A non-blank date that is not strictly ``yyyy-MM-dd`` and real
     either stops the query (``on_invalid="error"``) or gives an empty list
     (``on_invalid="skip"``).  The result is never NULL.
+
+    As one self-contained expression it parses each date where it is used;
+    over large tables prefer :func:`stay_month_span` on dates parsed once in
+    an earlier projection, as the stay operators do.
     """
-    if on_invalid not in ("error", "skip"):
-        raise ValueError("on_invalid must be 'error' or 'skip'")
     s, e = _col(start_text), _col(end_text)
-    d0, d1 = strict_date(s), strict_date(e)
-    empty = F.array().cast("array<string>")
-    blank = is_blank(s) | is_blank(e)
-    invalid = d0.isNull() | d1.isNull()
-    labels = F.transform(months_between_starts(d0, d1), lambda m: month_label(m))
-    bad = _invalid_stay_error(s, e).cast("array<string>") if on_invalid == "error" else empty
-    return F.when(blank, empty).when(invalid, bad).otherwise(labels)
+    span = stay_month_span(s, e, strict_date(s), strict_date(e), on_invalid)
+    return F.transform(span, lambda i: month_index_label(i))

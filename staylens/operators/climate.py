@@ -12,7 +12,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import strict_date
 from staylens.operators import intervals, series
 
 NEAR_DAYS = 3
