@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators import intervals, series
+from staylens.sources.storage import ensure_checkpoint_dir
 
 NEAR_DAYS = 3
 GEOHASH_PREFIX = 3
@@ -28,9 +29,12 @@ def daily_readings(weather: DataFrame) -> DataFrame:
     )
 
 
-def temperature_estimates(targets: DataFrame, weather: DataFrame, hotels: DataFrame, near_days: int = NEAR_DAYS) -> DataFrame:
+def temperature_estimates(targets: DataFrame, daily: DataFrame, hotels: DataFrame, near_days: int = NEAR_DAYS) -> DataFrame:
     """Estimate each target (hotel_key, day) from three sources, without using that day's own reading.
 
+    ``daily`` is :func:`daily_readings` of the weather; it is used four times,
+    so callers pass it materialized once.
+
     * ``own_near``: mean of the hotel's daily means within ``near_days`` days
       either side of the day;
     * ``neighbours``: mean of the same day's readings at the other register
@@ -40,7 +44,6 @@ def temperature_estimates(targets: DataFrame, weather: DataFrame, hotels: DataFr
 
     The prediction takes the first available of these, in that order.
     """
-    daily = daily_readings(weather)
     offsets = F.sequence(F.lit(-near_days), F.lit(near_days))
     near = (
         targets.select("hotel_key", "day", F.explode(offsets).alias("offset"))
@@ -109,15 +112,19 @@ def checkout_forecast(stays: DataFrame, weather: DataFrame, hotels: DataFrame) -
     """Predicted temperature on every distinct (hotel, check-out day) of valid stays lacking a reading.
 
     Returns ``hotel_id, check_out, stays, predicted_temp, method``; days that
-    no source can estimate keep a NULL prediction.
+    no source can estimate keep a NULL prediction.  The daily readings and the
+    target days are each used several times, so both are checkpointed once to
+    the shared folder instead of being recomputed from the raw tables.
     """
+    ensure_checkpoint_dir(stays.sparkSession)
+    daily = daily_readings(weather).checkpoint(eager=True)
     valid = intervals.distinct_valid_stays(stays)
     targets = valid.groupBy(F.col("hotel_id").alias("hotel_key"), F.col("check_out").alias("day")).agg(
         F.count(F.lit(1)).alias("stays")
     )
-    have = daily_readings(weather).select("hotel_key", F.col("reading_date").alias("day"))
-    missing = targets.join(have, ["hotel_key", "day"], "left_anti")
-    est = temperature_estimates(missing, weather, hotels)
+    have = daily.select("hotel_key", F.col("reading_date").alias("day"))
+    missing = targets.join(have, ["hotel_key", "day"], "left_anti").checkpoint(eager=True)
+    est = temperature_estimates(missing, daily, hotels)
     return est.select(
         F.col("hotel_key").alias("hotel_id"),
         F.col("day").alias("check_out"),
@@ -133,12 +140,13 @@ def forecast_backtest(stays: DataFrame, weather: DataFrame, hotels: DataFrame) -
     Returns one row per method with the number of days, the mean absolute
     error of the prediction and of a naive baseline (the hotel's overall mean).
     """
+    ensure_checkpoint_dir(stays.sparkSession)
+    daily = daily_readings(weather).checkpoint(eager=True)
     valid = intervals.distinct_valid_stays(stays)
     days = valid.select(F.col("hotel_id").alias("hotel_key"), F.col("check_out").alias("day")).distinct()
-    daily = daily_readings(weather)
     actual = daily.select("hotel_key", F.col("reading_date").alias("day"), F.col("t_mean").alias("actual"))
-    held_out = days.join(actual, ["hotel_key", "day"])
-    est = temperature_estimates(held_out.select("hotel_key", "day"), weather, hotels)
+    held_out = days.join(actual, ["hotel_key", "day"]).checkpoint(eager=True)
+    est = temperature_estimates(held_out.select("hotel_key", "day"), daily, hotels)
     overall = daily.groupBy("hotel_key").agg(F.avg("t_mean").alias("baseline"))
     scored = est.join(held_out, ["hotel_key", "day"]).join(overall, "hotel_key", "left")
     return scored.where(F.col("predicted_temp").isNotNull()).groupBy("method").agg(
