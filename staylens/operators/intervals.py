@@ -137,13 +137,18 @@ def keyed_readings(weather: DataFrame, with_temperature_only: bool = False) -> D
     return r
 
 
-def interval_join(stays: DataFrame, readings: DataFrame) -> DataFrame:
+def interval_join(stays: DataFrame, readings: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each stay with every reading of its hotel dated from check-in to check-out.
 
     ``stays`` needs ``hotel_id``, ``check_in`` and ``check_out``; ``readings``
     needs ``hotel_key`` and ``reading_date``.  Both ends are included;
     reversed stays match nothing.  The result has all columns of both sides.
+    With ``how="left"`` every stay month without a matching reading is kept
+    once with NULL reading columns, so stays with no reading at all still
+    appear.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     s = stays.where(F.col("check_in") <= F.col("check_out")).withColumn(
         "_stay_month", F.explode(F.sequence(month_index("check_in"), month_index("check_out")))
     )
@@ -153,19 +158,21 @@ def interval_join(stays: DataFrame, readings: DataFrame) -> DataFrame:
         & (s["_stay_month"] == r["_reading_month"])
         & r["reading_date"].between(s["check_in"], s["check_out"])
     )
-    return s.join(r, cond, "inner").drop("_stay_month", "_reading_month")
+    return s.join(r, cond, how).drop("_stay_month", "_reading_month")
 
 
-def stay_weather_summary(pairs: DataFrame) -> DataFrame:
+def stay_weather_summary(pairs: DataFrame, count_col: str | None = None) -> DataFrame:
     """Per distinct stay: matching reading rows, mean and the check-in and check-out readings.
 
     The mean is over non-NULL readings with every reading row counting, so a
     repeated day weighs more and a missing day is ignored.  An endpoint takes
-    the highest non-NULL reading dated exactly that day.
+    the highest non-NULL reading dated exactly that day.  ``readings`` counts
+    pair rows, or the non-NULL values of ``count_col`` (for left-joined pairs).
     """
     t = F.col("avg_tmpr_c")
+    counted = F.count(F.lit(1)) if count_col is None else F.count(F.col(count_col))
     return pairs.groupBy(*STAY_KEY).agg(
-        F.count(F.lit(1)).alias("readings"),
+        counted.alias("readings"),
         F.avg(t).alias("mean_temp"),
         F.max(F.when(F.col("reading_date") == F.col("check_in"), t)).alias("check_in_temperature"),
         F.max(F.when(F.col("reading_date") == F.col("check_out"), t)).alias("check_out_temperature"),

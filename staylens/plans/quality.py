@@ -119,13 +119,13 @@ def stay_deduplication(
 
 def drop_reasons(stays: DataFrame, weather: DataFrame, min_nights: int = LONG_STAY_NIGHTS) -> DataFrame:
     """For every qualifying long stay, whether the extended-stay mart keeps it and why not."""
+    # One pass: a left interval join keeps stays without readings, so the
+    # qualifying stays are not read a second time to find them.
     qualifying = intervals.distinct_valid_stays(stays, min_nights)
-    summary = intervals.stay_weather_summary(
-        intervals.interval_join(qualifying, intervals.keyed_readings(weather))
-    )
-    j = qualifying.select(*intervals.STAY_KEY).join(summary, intervals.STAY_KEY, "left")
+    pairs = intervals.interval_join(qualifying, intervals.keyed_readings(weather), how="left")
+    j = intervals.stay_weather_summary(pairs, count_col="hotel_key")
     outcome = (
-        F.when(F.col("readings").isNull(), F.lit("no_readings"))
+        F.when(F.col("readings") == 0, F.lit("no_readings"))
         .when(F.col("check_in_temperature").isNull(), F.lit("no_check_in_reading"))
         .when(F.col("check_out_temperature").isNull(), F.lit("no_check_out_reading"))
         .when(two_place_decimal("mean_temp").isNull(), F.lit("mean_out_of_range"))
