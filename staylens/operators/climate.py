@@ -180,7 +180,10 @@ def climate_clusters(weather: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     climate type 0 is the coldest.  Returns ``hotel_key, climate_type,
     annual_mean, seasonal_range`` and the 12 monthly means.
     """
-    prof = monthly_climate_profile(weather)
+    # k-means passes over its input once per iteration: fix the per-hotel
+    # features in the shared checkpoint folder so the raw readings are read once.
+    ensure_checkpoint_dir(weather.sparkSession)
+    prof = monthly_climate_profile(weather).checkpoint(eager=True)
     months = [f"m{m:02d}" for m in range(1, 13)]
     features = VectorAssembler(inputCols=months, outputCol="features").transform(prof)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)

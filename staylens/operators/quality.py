@@ -9,7 +9,7 @@ before its shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import is_blank, strict_date
@@ -66,8 +66,9 @@ def validate_readings(weather: DataFrame) -> DataFrame:
 def key_mapping(weather: DataFrame) -> DataFrame:
     """How each distinct weather id text maps to a numeric key, with alias counts.
 
-    Aliases are counted with an aggregate over usable keys joined back, so the
-    unusable texts (NULL key) never gather in one group.
+    Aliases are counted with a window over the usable key.  Each unusable text
+    (NULL key) is its own window partition, so those texts never gather in
+    one task, and the weather is scanned once.
     """
     per_text = weather.groupBy("id").agg(F.count(F.lit(1)).alias("readings"))
     per_text = per_text.select(
@@ -76,12 +77,10 @@ def key_mapping(weather: DataFrame) -> DataFrame:
         "readings",
         is_canonical_key("id").alias("canonical"),
     )
-    aliases = (
-        per_text.where(F.col("hotel_key").isNotNull())
-        .groupBy("hotel_key")
-        .agg(F.count(F.lit(1)).alias("aliases"))
-    )
-    return per_text.join(aliases, "hotel_key", "left").select("id", "hotel_key", "readings", "canonical", "aliases")
+    usable = F.col("hotel_key").isNotNull()
+    alias_group = F.when(usable, F.col("hotel_key").cast("string")).otherwise(F.concat(F.lit("unusable:"), F.col("id")))
+    aliases = F.when(usable, F.count(F.lit(1)).over(Window.partitionBy(alias_group)))
+    return per_text.select("id", "hotel_key", "readings", "canonical", aliases.alias("aliases"))
 
 
 def identity_splits(weather: DataFrame) -> DataFrame:
