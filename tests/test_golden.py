@@ -131,3 +131,21 @@ def test_interval_join_matches_plain_range_join(spark, stays, weather):
     ).select("hotel_id", "srch_ci", "srch_co", "wthr_date", "avg_tmpr_c")
     assert_same_rows(bucketed.collect(), plain.collect())
     assert bucketed.count() > 0
+
+
+def test_full_ranks_split_one_big_month_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from staylens.operators import ranking
+
+    # Made-up counts: one month holds most hotels, with many tied counts and a NULL hotel.
+    counts = spark.range(2000).select(
+        F.when(F.col("id") < 1800, F.lit("2017-01")).otherwise(F.lit("2017-02")).alias("month_visited"),
+        F.when(F.col("id") == 7, F.lit(None)).otherwise(F.col("id")).cast("long").alias("hotel_id"),
+        (F.col("id") % 13).alias("visit_count"),
+    )
+    full = ranking.rank_within_groups(counts, ["month_visited"], reports.visit_order(), num_partitions=8)
+    window = ranking.top_k_per_group(counts, ["month_visited"], reports.visit_order(), 10**9)
+    assert_same_rows(full.collect(), window.select(*full.columns).collect())
+    ranks = sorted(r.rank for r in full.where(F.col("month_visited") == "2017-01").collect())
+    assert ranks == list(range(1, 1801))
