@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from staylens.functions.keys import hotel_key, normalized_text
 from staylens.sources.storage import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
-
 
 def identity_nodes(weather: DataFrame, hotels: DataFrame) -> DataFrame:
     """Weather identity triples and register hotels as nodes with key and normalized name and address."""
@@ -53,13 +51,18 @@ def _hub_min(nodes: DataFrame, hub: list[str], out: str) -> DataFrame:
     return nodes.where(present).groupBy(*hub).agg(F.min("label").alias(out))
 
 
-def connected_min_key(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Add ``entity_key``: the smallest non-NULL key in each node's connected component."""
+def connected_min_key(nodes: DataFrame) -> DataFrame:
+    """Add ``entity_key``: the smallest non-NULL key in each node's connected component.
+
+    Rounds repeat until no label changes.  Labels only ever decrease and come
+    from a finite set of keys, so the loop always ends; the number of rounds
+    is the component's hub-to-hub diameter.
+    """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     current = nodes.withColumn("label", F.col("node_key")).checkpoint(eager=True)
     name_hub = ["norm_name", "norm_address"]
-    for _ in range(max_rounds):
+    while True:
         by_key = _hub_min(current, ["node_key"], "key_label")
         by_name = _hub_min(current, name_hub, "name_label")
         nxt = (
@@ -72,7 +75,6 @@ def connected_min_key(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
         current = nxt.drop("label", "key_label", "name_label").withColumnRenamed("new_label", "label")
         if changed == 0:
             return current.withColumnRenamed("label", "entity_key")
-    raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
 
 
 def resolve_identities(weather: DataFrame, hotels: DataFrame) -> DataFrame:

@@ -159,7 +159,15 @@ class VisitRanksMart(_PartitionedMart):
 
 
 class ExtendedStayMart:
-    """Extended-stay weather mart kept current as late weather readings arrive."""
+    """Extended-stay weather mart kept current as late weather readings arrive.
+
+    The qualifying long stays are stored once when the mart is built; each
+    batch then only joins its own readings against them to find the stays it
+    touches, and recomputes those from every reading recorded so far.
+    """
+
+    READINGS_SCHEMA = "id string, wthr_date string, avg_tmpr_c double, batch_id string"
+    STAYS_SCHEMA = "hotel_id bigint, srch_ci string, srch_co string, check_in date, check_out date"
 
     def __init__(
         self,
@@ -172,6 +180,7 @@ class ExtendedStayMart:
         self.spark = spark
         self.path = path.rstrip("/")
         self.readings_path = f"{self.path}__readings"
+        self.stays_path = f"{self.path}__stays"
         self.name = name
         self.database = database
         self.min_nights = min_nights
@@ -180,28 +189,34 @@ class ExtendedStayMart:
     def _record(self, batch_id: str, weather: DataFrame) -> DataFrame:
         cols = ["id", "wthr_date", "avg_tmpr_c"]
         overwrite_partitions(weather.select(*cols).withColumn("batch_id", F.lit(batch_id)), self.readings_path, ["batch_id"])
-        return self.spark.read.schema("id string, wthr_date string, avg_tmpr_c double, batch_id string").parquet(
-            self.readings_path
-        )
+        return self.spark.read.schema(self.READINGS_SCHEMA).parquet(self.readings_path)
+
+    def _stays(self) -> DataFrame:
+        return self.spark.read.schema(self.STAYS_SCHEMA).parquet(self.stays_path)
 
     def _compute(self, stays: DataFrame, readings: DataFrame) -> DataFrame:
-        return intervals.extended_stay_weather(stays, readings, self.min_nights)
+        summary = intervals.stay_weather_summary(
+            intervals.interval_join(stays, intervals.keyed_readings(readings, with_temperature_only=True))
+        )
+        return intervals.extended_stay_columns(summary)
 
     def read(self) -> DataFrame:
         return self.spark.table(f"{self.database}.{self.name}").select(*STAY_WEATHER_COLUMNS)
 
     def build(self, stays: DataFrame, weather: DataFrame, batch_id: str = "initial") -> None:
-        """Build the mart from all stays and the initial readings."""
+        """Store the qualifying long stays once and build the mart from them and the initial readings."""
+        qualifying = intervals.distinct_valid_stays(stays, self.min_nights)
+        qualifying.write.mode("overwrite").parquet(self.stays_path)
         readings = self._record(batch_id, weather)
-        self._compute(stays, readings).write.mode("overwrite").parquet(self.path)
+        self._compute(self._stays(), readings).write.mode("overwrite").parquet(self.path)
         replace_table(self.spark, self.name, self.path, database=self.database)
 
-    def apply(self, batch_id: str, stays: DataFrame, batch: DataFrame) -> None:
+    def apply(self, batch_id: str, batch: DataFrame) -> None:
         """Record a batch of readings and recompute only the stays it touches."""
         readings = self._record(batch_id, batch)
-        qualifying = intervals.distinct_valid_stays(stays, self.min_nights)
+        stays = self._stays()
         affected = (
-            intervals.interval_join(qualifying, intervals.keyed_readings(batch))
+            intervals.interval_join(stays, intervals.keyed_readings(batch))
             .select(*intervals.STAY_KEY)
             .distinct()
         )

@@ -206,6 +206,11 @@ def extended_stay_weather(
     stays_ = distinct_valid_stays(stays, min_nights)
     readings = keyed_readings(weather, with_temperature_only=True)
     summary = stay_weather_summary(interval_join(stays_, readings))
+    return extended_stay_columns(summary, precision, direction)
+
+
+def extended_stay_columns(summary: DataFrame, precision: int = 3, direction: str = "in_minus_out") -> DataFrame:
+    """Mart columns from a per-stay summary, keeping stays with a mean and both endpoints."""
     return summary.select(
         *STAY_KEY,
         two_place_decimal("mean_temp", precision).alias("avg_temperature"),
