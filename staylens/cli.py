@@ -15,9 +15,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import analytics, pipeline, quality, reports
+from staylens.plans import analytics, quality, report_run, reports
 
-MODULES = (reports, pipeline, quality, analytics)
+MODULES = (reports, report_run, quality, analytics)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

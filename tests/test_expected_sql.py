@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from staylens.plans import analytics, pipeline, quality, reports
+from staylens.plans import analytics, quality, report_run, reports
 from staylens.plans.expected_sql import expected_sql, expected_sql_names
 from tests.comparison import assert_same_rows, duckdb_rows
 
-MODULES = (reports, quality, analytics, pipeline)
+MODULES = (reports, quality, analytics, report_run)
 JOBS = {
     name: getattr(module, name)
     for name in expected_sql_names()

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.plans import pipeline, reports
+from staylens.plans import report_run, reports
 from staylens.sources.readers import RawInputs, read_files
 from staylens.sources.storage import materialize, overwrite_sink, register_table, replace_table
 from tests.comparison import assert_same_rows
@@ -31,7 +31,7 @@ def test_ingest_from_avro_copies_every_row(spark, odd_dir, scratch):
     stays.write.format("org.apache.spark.sql.avro.AvroFileFormat").save(f"{raw}/stays.avro")
     read_files(spark, f"{odd_dir}/hotel_weather.parquet").write.parquet(f"{raw}/hotel_weather.avro")
     inputs = RawInputs(spark, raw, stays_format="avro", suffix=".avro")
-    names = pipeline.ingest(spark, inputs, os.path.join(scratch, "store"), "ingest_test")
+    names = report_run.ingest(spark, inputs, os.path.join(scratch, "store"), "ingest_test")
     assert names == ["stays", "hotel_weather"]
     copied = spark.table("ingest_test.stays")
     assert copied.schema == stays.schema
@@ -69,9 +69,9 @@ def test_materialize_twice_never_doubles(spark, small_dir, scratch):
 
 def test_full_report_run_is_rerunnable(spark, odd_dir, scratch):
     root = os.path.join(scratch, "store")
-    first = {r.table_name: r.row_count for r in pipeline.full_report_run(spark, odd_dir, root, "run_db", show=False).collect()}
+    first = {r.table_name: r.row_count for r in report_run.full_report_run(spark, odd_dir, root, "run_db", show=False).collect()}
     tables = {n: spark.table(f"run_db.{n}").collect() for n in first}
-    second = {r.table_name: r.row_count for r in pipeline.full_report_run(spark, odd_dir, root, "run_db", show=False).collect()}
+    second = {r.table_name: r.row_count for r in report_run.full_report_run(spark, odd_dir, root, "run_db", show=False).collect()}
     assert first == second
     assert set(first) == {"stays", "hotel_weather", "hotel_weather_temp", "hotel_months_count", "hotel_weather_and_trend"}
     for n, rows in tables.items():
