@@ -19,8 +19,6 @@ from staylens.functions.dates import (
     lenient_date,
     month_index,
     month_index_label,
-    month_label,
-    months_between_starts,
     stay_month_span,
     strict_date,
 )
@@ -231,23 +229,25 @@ def month_nights(stays: DataFrame) -> DataFrame:
     check-in; its nights are the days from check-in to the day before
     check-out.  Each stay is expanded only by the months it spans, and the
     nights falling in a month are computed arithmetically, so a long stay
-    costs one row per month rather than one per night.
+    costs one row per month rather than one per night.  Dates are parsed once;
+    rows that do not contribute expand to nothing instead of being filtered,
+    so no filter re-evaluates the parsing.
     """
-    s = stays.select(
-        "hotel_id",
-        strict_date("srch_ci").alias("ci"),
-        strict_date("srch_co").alias("co"),
-    ).where(F.col("ci").isNotNull() & F.col("co").isNotNull() & (F.col("co") > F.col("ci")))
-    last_night = F.date_sub(F.col("co"), 1)
-    m = s.select(
-        "hotel_id", "ci", "co", F.explode(months_between_starts(F.col("ci"), last_night)).alias("m")
+    parsed = _with_stay_days(stays, ["hotel_id"])
+    check_in, check_out = F.col(_CHECK_IN_DAY), F.col(_CHECK_OUT_DAY)
+    last_night = F.date_sub(check_out, 1)
+    span = F.when(check_out > check_in, F.sequence(month_index(check_in), month_index(last_night))).otherwise(
+        F.array().cast("array<int>")
     )
-    first = F.greatest(F.col("ci"), F.col("m"))
-    last = F.least(F.date_sub(F.col("co"), 1), F.last_day(F.col("m")))
+    m = parsed.select("hotel_id", check_in.alias("ci"), last_night.alias("ln"), F.explode(span).alias("i"))
+    month_first = F.make_date(F.floor(F.col("i") / 12).cast("int"), (F.col("i") % 12 + 1).cast("int"), F.lit(1))
+    first = F.greatest(F.col("ci"), month_first)
+    last = F.least(F.col("ln"), F.last_day(month_first))
     return (
-        m.select("hotel_id", month_label("m").alias("month"), (F.datediff(last, first) + 1).alias("n"))
-        .groupBy("hotel_id", "month")
+        m.select("hotel_id", "i", (F.datediff(last, first) + 1).alias("n"))
+        .groupBy("hotel_id", "i")
         .agg(F.sum("n").cast("long").alias("nights"))
+        .select("hotel_id", month_index_label("i").alias("month"), "nights")
     )
 
 

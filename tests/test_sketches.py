@@ -10,7 +10,7 @@ from staylens.plans import analytics, reports
 from staylens.sources.readers import RawInputs
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01"])
 def test_approx_distinct_users_within_bounds(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     exact = {(r.hotel_id, r.month_visited): r.distinct_users for r in analytics.distinct_users_by_hotel_month(spark, d).collect()}
@@ -48,7 +48,7 @@ def test_approx_quantiles_within_rank_error(spark, data_root, folder):
             assert positions and any(abs(p - target) <= slack for p in positions), (r, q)
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01"])
 def test_approx_busiest_within_bounds(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     counts = reports.monthly_visit_counts(spark, d).collect()
