@@ -19,12 +19,12 @@ CASE
        OR end_text RLIKE '^\\p{javaWhitespace}*\\z' THEN CAST(array() AS array<string>)
   WHEN NOT (start_text RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z')
        OR NOT (end_text RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z')
-       OR try_to_date(start_text, 'yyyy-MM-dd') IS NULL
-       OR try_to_date(end_text, 'yyyy-MM-dd') IS NULL THEN CAST(array() AS array<string>)
-  WHEN trunc(to_date(start_text, 'yyyy-MM-dd'), 'MM') <= trunc(to_date(end_text, 'yyyy-MM-dd'), 'MM')
+       OR try_cast(start_text AS DATE) IS NULL
+       OR try_cast(end_text AS DATE) IS NULL THEN CAST(array() AS array<string>)
+  WHEN trunc(try_cast(start_text AS DATE), 'MM') <= trunc(try_cast(end_text AS DATE), 'MM')
     THEN transform(
-           sequence(trunc(to_date(start_text, 'yyyy-MM-dd'), 'MM'),
-                    trunc(to_date(end_text, 'yyyy-MM-dd'), 'MM'),
+           sequence(trunc(try_cast(start_text AS DATE), 'MM'),
+                    trunc(try_cast(end_text AS DATE), 'MM'),
                     INTERVAL 1 MONTH),
            m -> date_format(m, 'yyyy-MM'))
   ELSE CAST(array() AS array<string>)
