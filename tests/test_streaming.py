@@ -120,3 +120,29 @@ def test_daily_bookings_close_days_and_drop_late_rows(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old_tz)
     assert got == {"2017-01-01": 2, "2017-01-04": 1, "2017-01-05": 1, "2017-01-09": 1}
+
+
+def test_running_busiest_hotels_equal_batch_top_ten(spark, scratch):
+    from staylens.plans import reports
+
+    src, counts, top, ckpt = (os.path.join(scratch, n) for n in ("landing", "counts", "top", "ckpt"))
+    for rows in STAY_FILES:
+        _land(spark, rows, STAY_SCHEMA, src)
+        jobs.running_busiest_hotels(jobs.landed_stream(spark, src), counts, top, ckpt, k=1).awaitTermination()
+    got = spark.read.parquet(top).select("hotel_id", "month_visited", "visit_count", "rank")
+    expected = reports.busiest_per_month(intervals.monthly_visit_counts(_all(spark, STAY_FILES, STAY_SCHEMA)), k=1)
+    assert_same_rows(got.collect(), expected.collect())
+
+
+def test_running_monthly_extremes_take_late_readings(spark, scratch):
+    from staylens.operators import series
+
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "extremes", "ckpt"))
+    # The last file carries a reading for an old month, arriving late.
+    files = WEATHER_FILES + [[("5", "A", "a", "2017-01-31", -9.0), ("5", "A", "a", " 2017-1-31 ", 40.0)]]
+    for rows in files:
+        _land(spark, rows, WEATHER_SCHEMA, src)
+        jobs.running_monthly_extremes(jobs.landed_stream(spark, src), out, ckpt).awaitTermination()
+    got = spark.read.parquet(out).select("id", "name", "address", "year", "month", "max_temp", "min_temp")
+    expected = series.monthly_extremes(_all(spark, files, WEATHER_SCHEMA))
+    assert_same_rows(got.collect(), expected.collect())
