@@ -27,10 +27,6 @@ QUARANTINED_READINGS = "hotel_weather_quarantine"
 DEDUPLICATED_STAYS = "stays_deduplicated"
 
 
-def _root(spark: SparkSession, storage_root: str | None) -> str:
-    return storage_root or default_storage_root(spark)
-
-
 def stay_date_validation(
     spark: SparkSession,
     data_dir: str,
@@ -40,7 +36,7 @@ def stay_date_validation(
     """Validate every distinct stay; store clean and quarantined rows as two tables."""
     ensure_checkpoint_dir(spark)
     checked = quality.validate_stays(RawInputs(spark, data_dir).stays()).checkpoint(eager=True)
-    root = _root(spark, storage_root)
+    root = default_storage_root(spark, storage_root)
     clean = materialize(
         checked.where(F.col("problem").isNull()).drop("problem"),
         CLEAN_STAYS,
@@ -67,7 +63,7 @@ def weather_reading_validation(
     materialize(
         checked.where(F.col("problem").isNotNull()),
         QUARANTINED_READINGS,
-        mart_location(_root(spark, storage_root), database, QUARANTINED_READINGS),
+        mart_location(default_storage_root(spark, storage_root), database, QUARANTINED_READINGS),
         database,
     )
     return checked
@@ -113,7 +109,7 @@ def stay_deduplication(
 ) -> DataFrame:
     """Store one row per stay id, all columns as delivered, and read it back."""
     deduplicated = quality.distinct_stays(RawInputs(spark, data_dir).stays())
-    path = mart_location(_root(spark, storage_root), database, DEDUPLICATED_STAYS)
+    path = mart_location(default_storage_root(spark, storage_root), database, DEDUPLICATED_STAYS)
     return materialize(deduplicated, DEDUPLICATED_STAYS, path, database)
 
 

@@ -66,7 +66,7 @@ def ingest_raw_data(
 ) -> DataFrame:
     """Ingest the raw stays and weather readings and return each table's row count."""
     inputs = RawInputs(spark, data_dir, stays_format=stays_format, weather_format=weather_format)
-    names = ingest(spark, inputs, storage_root or default_storage_root(spark), database)
+    names = ingest(spark, inputs, default_storage_root(spark, storage_root), database)
     return table_counts(spark, names, database)
 
 
@@ -107,7 +107,7 @@ def full_report_run(
     show: bool = True,
 ) -> DataFrame:
     """Ingest, build the three marts in order, show the final reads and count the five tables."""
-    root = storage_root or default_storage_root(spark)
+    root = default_storage_root(spark, storage_root)
     inputs = RawInputs(spark, data_dir, stays_format=stays_format)
     ingest(spark, inputs, root, database)
     run = build_marts(spark, root, database)
@@ -128,5 +128,5 @@ def mart_materialize(
 ) -> DataFrame:
     """Store the monthly extremes as a named mart and return it read back through the name."""
     result = reports.build_monthly_extremes(spark, data_dir)
-    path = mart_location(storage_root or default_storage_root(spark), database, name)
+    path = mart_location(default_storage_root(spark, storage_root), database, name)
     return materialize(result, name, path, database)

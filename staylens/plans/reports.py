@@ -27,10 +27,6 @@ PREVIEW_ROWS = 20
 LONG_STAY_NIGHTS = 7
 
 
-def _root(spark: SparkSession, storage_root: str | None) -> str:
-    return storage_root or default_storage_root(spark)
-
-
 # --- scans -----------------------------------------------------------------
 
 
@@ -60,7 +56,7 @@ def monthly_temperature_extremes(
 ) -> DataFrame:
     """Build the monthly extremes and store them as the ``hotel_weather_temp`` mart."""
     result = build_monthly_extremes(spark, data_dir)
-    path = mart_location(_root(spark, storage_root), database, EXTREMES_MART)
+    path = mart_location(default_storage_root(spark, storage_root), database, EXTREMES_MART)
     return materialize(result, EXTREMES_MART, path, database)
 
 
@@ -131,7 +127,7 @@ def hotel_month_visit_ranks(
 ) -> DataFrame:
     """Rank every hotel of every month by visits and store it as ``hotel_months_count``."""
     result = build_visit_ranks(spark, data_dir)
-    path = mart_location(_root(spark, storage_root), database, VISIT_RANKS_MART)
+    path = mart_location(default_storage_root(spark, storage_root), database, VISIT_RANKS_MART)
     return materialize(result, VISIT_RANKS_MART, path, database)
 
 
@@ -224,7 +220,7 @@ def extended_stay_weather(
 ) -> DataFrame:
     """Build the extended-stay weather mart and store it as ``hotel_weather_and_trend``."""
     result = build_extended_stay_weather(spark, data_dir)
-    path = mart_location(_root(spark, storage_root), database, STAY_WEATHER_MART)
+    path = mart_location(default_storage_root(spark, storage_root), database, STAY_WEATHER_MART)
     return materialize(result, STAY_WEATHER_MART, path, database)
 
 

@@ -164,6 +164,6 @@ def mart_location(root: str, database: str, name: str) -> str:
     return f"{root.rstrip('/')}/{_check_name(database)}/{_check_name(name)}"
 
 
-def default_storage_root(spark: SparkSession) -> str:
-    """The session's warehouse folder, used when a job is given no storage root."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+def default_storage_root(spark: SparkSession, storage_root: str | None = None) -> str:
+    """``storage_root`` if given, else the session's warehouse folder."""
+    return (storage_root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
