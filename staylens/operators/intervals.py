@@ -292,3 +292,34 @@ def booking_lead_times(stays: DataFrame) -> DataFrame:
             "early_check_ins",
         )
     )
+
+
+# Upper bounds (inclusive) and labels of the stay-length buckets, in nights.
+NIGHTS_BUCKETS = [(0, "0"), (1, "1"), (3, "2-3"), (7, "4-7"), (14, "8-14"), (30, "15-30")]
+LONGEST_BUCKET = "31+"
+
+
+def stay_length_distribution(stays: DataFrame) -> DataFrame:
+    """Distinct stays per hotel, check-in month and length bucket (nights).
+
+    Stays are counted once per id, need a hotel and two strict dates, and
+    reversed stays are left out.  The buckets show how many stays the
+    long-stay (over seven nights) reports can see.
+    """
+    s = stays.select("id", "hotel_id", "srch_ci", "srch_co").dropDuplicates(["id"])
+    parsed = _with_stay_days(s, ["hotel_id"])
+    nights = F.datediff(F.col(_CHECK_OUT_DAY), F.col(_CHECK_IN_DAY))
+    bucket = F.lit(LONGEST_BUCKET)
+    for upper, label in reversed(NIGHTS_BUCKETS):
+        bucket = F.when(nights <= upper, F.lit(label)).otherwise(bucket)
+    keep = F.col("hotel_id").isNotNull() & (nights >= 0)
+    rows = parsed.select(
+        "hotel_id",
+        F.when(keep, month_index(F.col(_CHECK_IN_DAY))).alias("_m"),
+        bucket.alias("nights_bucket"),
+    ).where(F.col("_m").isNotNull())
+    return (
+        rows.groupBy("hotel_id", "_m", "nights_bucket")
+        .agg(F.count(F.lit(1)).alias("stays"))
+        .select("hotel_id", month_index_label("_m").alias("check_in_month"), "nights_bucket", "stays")
+    )

@@ -129,3 +129,8 @@ def booking_lead_time_by_hotel_month(spark: SparkSession, data_dir: str) -> Data
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings more than three standard deviations from their hotel-month mean."""
     return series.temperature_anomalies(RawInputs(spark, data_dir).weather())
+
+
+def stay_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stays per hotel, check-in month and length bucket."""
+    return intervals.stay_length_distribution(RawInputs(spark, data_dir).stays())

@@ -25,7 +25,8 @@ def cluster_settings(
     * Scans split files into ``target_partition_bytes`` pieces.
     * Streaming state lives in RocksDB, so the de-duplication state (every
       stay id ever seen) is not held on the JVM heap.
-    * ``checkpoint_dir`` must be a folder the whole cluster shares.
+    * ``checkpoint_dir`` must be a folder the whole cluster shares; checkpoint
+      files are cleaned once the DataFrames that made them are gone.
     """
     if input_bytes <= 0 or total_cores <= 0:
         raise ValueError("input_bytes and total_cores must be positive")
@@ -37,6 +38,7 @@ def cluster_settings(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
