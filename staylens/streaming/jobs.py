@@ -10,8 +10,10 @@ writes through an exactly-once path:
   a month-partitioned table by rewriting only the touched month partitions,
   so replaying a micro-batch after a restart rewrites the same rows.
 
-No job sets a watermark except the daily bookings count, whose purpose is to
-close days after a lateness allowance; elsewhere late rows always count.
+Jobs drain what has landed and stop (``available_now``) or run continuously
+every ``interval``.  No job sets a watermark except the daily bookings
+count, whose purpose is to close days after a lateness allowance; elsewhere
+late rows always count.
 """
 
 from __future__ import annotations
@@ -37,18 +39,21 @@ def landed_stream(spark: SparkSession, folder: str, fmt: str = "parquet", max_fi
     return reader.load(folder)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def _run(writer, available_now: bool, interval: str | None = None) -> StreamingQuery:
+    """Start a query: drain what has landed and stop, or keep running every ``interval``."""
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def append_files(
-    stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Append every landed row, columns unchanged, to the Parquet table at ``target``."""
     writer = stream.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    return _run(writer.outputMode("append"), available_now)
+    return _run(writer.outputMode("append"), available_now, interval)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
@@ -100,7 +105,7 @@ def _running_counts(stays_stream: DataFrame) -> DataFrame:
 
 
 def running_visit_counts(
-    stays_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
+    stays_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Keep visits per (hotel_id, month_visited) seen so far in a month-partitioned table."""
     counts = _running_counts(stays_stream)
@@ -108,11 +113,11 @@ def running_visit_counts(
     ensure_table(stays_stream.sparkSession, target, schema, ["month_visited"])
     upsert = _upsert_months(target, ["hotel_id", "month_visited"], ["month_visited"], schema)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def running_busiest_hotels(
-    stays_stream: DataFrame, counts_target: str, top_target: str, checkpoint: str, k: int = 10, available_now: bool = True
+    stays_stream: DataFrame, counts_target: str, top_target: str, checkpoint: str, k: int = 10, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Keep running visit counts and, after each micro-batch, the top ``k`` hotels of touched months."""
     counts = _running_counts(stays_stream)
@@ -131,11 +136,11 @@ def running_busiest_hotels(
         overwrite_partitions(top.select(*cols).checkpoint(eager=True), top_target, ["month_visited"])
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(step)
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def running_monthly_extremes(
-    weather_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
+    weather_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the highest and lowest reading per identity and month seen so far."""
     day = lenient_date("wthr_date")
@@ -146,11 +151,11 @@ def running_monthly_extremes(
     ensure_table(weather_stream.sparkSession, target, schema, ["year", "month"])
     upsert = _upsert_months(target, ["id", "name", "address", "year", "month"], ["year", "month"], schema)
     writer = extremes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def daily_bookings(
-    stays_stream: DataFrame, target: str, checkpoint: str, lateness: str = "7 days", available_now: bool = True
+    stays_stream: DataFrame, target: str, checkpoint: str, lateness: str = "7 days", available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Bookings per day of booking time, each day closed once the watermark passes it.
 
@@ -172,11 +177,11 @@ def daily_bookings(
         .select(F.date_from_unix_date(day_number).alias("booking_date"), "bookings")
     )
     writer = per_day.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    return _run(writer.outputMode("append"), available_now)
+    return _run(writer.outputMode("append"), available_now, interval)
 
 
 def deduplicated_stays(
-    stays_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
+    stays_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Pass each stay id the first time it is seen and drop every later repeat, however late.
 
@@ -185,7 +190,7 @@ def deduplicated_stays(
     """
     unique = stays_stream.dropDuplicates(["id"])
     writer = unique.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    return _run(writer.outputMode("append"), available_now)
+    return _run(writer.outputMode("append"), available_now, interval)
 
 
 def extended_stay_weather_stream(
@@ -194,7 +199,7 @@ def extended_stay_weather_stream(
     store: str,
     checkpoint: str,
     min_nights: int = 7,
-    available_now: bool = True,
+    available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the extended-stay weather mart current while stays and readings both stream in.
 
@@ -258,4 +263,4 @@ def extended_stay_weather_stream(
         merged.checkpoint(eager=True).write.mode("overwrite").parquet(mart_path)
 
     writer = events.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(step)
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
