@@ -173,3 +173,24 @@ def temperature_anomalies(weather: DataFrame, threshold: float = 3.0, min_readin
         .select("hotel_key", "month", "reading_date", "avg_tmpr_c", "mean_temp", "stddev_temp", z.alias("z_score"))
         .where(F.abs(F.col("z_score")) > threshold)
     )
+
+
+def reading_gaps(weather: DataFrame) -> DataFrame:
+    """Per hotel: span of usable readings, days covered, missing days and the longest gap.
+
+    Readings are first reduced to distinct (hotel, day) pairs, so a window
+    over one hotel sorts at most one row per calendar day of its span however
+    many times a reading repeats.  A gap is a run of days without a usable
+    reading between two days with one.
+    """
+    days = usable_readings(weather).select("hotel_key", "reading_date").distinct()
+    previous = F.lag("reading_date").over(Window.partitionBy("hotel_key").orderBy("reading_date"))
+    step = days.withColumn("missing_before", F.datediff("reading_date", previous) - 1)
+    return step.groupBy("hotel_key").agg(
+        F.min("reading_date").alias("first_day"),
+        F.max("reading_date").alias("last_day"),
+        F.count(F.lit(1)).alias("days_covered"),
+        F.coalesce(F.sum("missing_before"), F.lit(0)).cast("long").alias("missing_days"),
+        F.coalesce(F.max("missing_before"), F.lit(0)).alias("longest_gap_days"),
+        F.count_if(F.col("missing_before") > 0).alias("gaps"),
+    )

@@ -134,3 +134,8 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stays per hotel, check-in month and length bucket."""
     return intervals.stay_length_distribution(RawInputs(spark, data_dir).stays())
+
+
+def weather_gaps_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span, covered days, missing days and longest gap of each hotel's usable readings."""
+    return series.reading_gaps(RawInputs(spark, data_dir).weather())
