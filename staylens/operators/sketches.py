@@ -85,7 +85,7 @@ def approx_top_k_per_group(
         F.coalesce(F.col(item), F.lit(0)).cast("long").alias("_item"),
     )
     keys = ["_g", "_null", "_item"]
-    schema = "_g string, _null boolean, _item long, cnt long"
+    schema = f"_g {df.schema[group].dataType.simpleString()}, _null boolean, _item long, cnt long"
     summaries = rows.mapInPandas(_fold_summaries(counters, keys), schema)
     merged = summaries.groupBy(*keys).agg(F.sum("cnt").cast("long").alias(out))
     item_value = F.when(~F.col("_null"), F.col("_item"))

@@ -50,8 +50,9 @@ def approx_distinct_users_by_hotel_month(spark: SparkSession, data_dir: str) ->
 
 def approx_busiest_hotels_by_month(spark: SparkSession, data_dir: str, k: int = reports.TOP_K) -> DataFrame:
     """The ten busiest hotels per month from mergeable frequent-item summaries."""
-    months = intervals.stay_months(RawInputs(spark, data_dir).stays(), keep=["hotel_id"])
-    return sketches.approx_top_k_per_group(months, "month_visited", "hotel_id", k, "approx_visits")
+    months = intervals.stay_month_indexes(RawInputs(spark, data_dir).stays(), keep=["hotel_id"])
+    top = sketches.approx_top_k_per_group(months, "month_index", "hotel_id", k, "approx_visits")
+    return top.select(month_index_label("month_index").alias("month_visited"), "rank", "hotel_id", "approx_visits")
 
 
 def busiest_with_temperature(stays: DataFrame, weather: DataFrame, k: int = reports.TOP_K) -> DataFrame:
