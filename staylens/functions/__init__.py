@@ -1,7 +1,9 @@
 """Column expressions shared by every job: dates, months, keys and rounding."""
 
 from staylens.functions.dates import (
+    cast_date,
     days_in_month,
+    has_date_shape,
     is_blank,
     lenient_date,
     month_label,
@@ -20,6 +22,8 @@ from staylens.functions.sql_functions import MONTH_FUNCTION_NAME, register_month
 
 __all__ = [
     "MONTH_FUNCTION_NAME",
+    "cast_date",
+    "has_date_shape",
     "days_in_month",
     "hotel_key",
     "is_blank",

@@ -41,6 +41,22 @@ def strict_date(text: Column | str) -> Column:
     return F.when(t.rlike(STRICT_DATE_PATTERN), t.try_cast("date"))
 
 
+def has_date_shape(text: Column | str) -> Column:
+    """True when the text is exactly four, two and two digits joined by ``-``.
+
+    Jobs that drop rows without a valid date filter on this first and then
+    read the date with :func:`cast_date`: ``strict_date`` is the two together,
+    and a filter on the cheap cast alone can be repeated by the optimizer
+    without repeating the pattern match.
+    """
+    return _col(text).rlike(STRICT_DATE_PATTERN)
+
+
+def cast_date(text: Column | str) -> Column:
+    """Spark's string-to-date cast; on text of the strict shape it rejects days that do not exist."""
+    return _col(text).try_cast("date")
+
+
 def lenient_date(text: Column | str) -> Column:
     """Spark's lenient string-to-date reading; text naming no real date gives NULL."""
     return _col(text).try_cast("date")

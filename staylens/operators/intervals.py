@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import (
+    cast_date,
+    has_date_shape,
     lenient_date,
     month_index,
     month_index_label,
@@ -99,11 +101,12 @@ def valid_stays(stays: DataFrame, min_nights: int | None = None) -> DataFrame:
     With ``min_nights`` only stays whose check-out is more than that many days
     after check-in remain.  Repeated rows stay.
     """
-    s = stays.select(
+    shaped = stays.where(F.col("hotel_id").isNotNull() & has_date_shape("srch_ci") & has_date_shape("srch_co"))
+    s = shaped.select(
         *STAY_KEY,
-        strict_date("srch_ci").alias("check_in"),
-        strict_date("srch_co").alias("check_out"),
-    ).where(F.col("hotel_id").isNotNull() & F.col("check_in").isNotNull() & F.col("check_out").isNotNull())
+        cast_date("srch_ci").alias("check_in"),
+        cast_date("srch_co").alias("check_out"),
+    ).where(F.col("check_in").isNotNull() & F.col("check_out").isNotNull())
     if min_nights is not None:
         s = s.where(F.datediff("check_out", "check_in") > min_nights)
     return s
@@ -124,12 +127,16 @@ def keyed_readings(weather: DataFrame, with_temperature_only: bool = False) -> D
 
     Returns ``hotel_key``, ``reading_date``, ``wthr_date`` and ``avg_tmpr_c``.
     """
-    r = weather.select(
-        hotel_key("id").alias("hotel_key"),
-        strict_date("wthr_date").alias("reading_date"),
-        "wthr_date",
-        "avg_tmpr_c",
-    ).where(F.col("hotel_key").isNotNull() & F.col("reading_date").isNotNull())
+    r = (
+        weather.where(has_date_shape("wthr_date"))
+        .select(
+            hotel_key("id").alias("hotel_key"),
+            cast_date("wthr_date").alias("reading_date"),
+            "wthr_date",
+            "avg_tmpr_c",
+        )
+        .where(F.col("hotel_key").isNotNull() & F.col("reading_date").isNotNull())
+    )
     if with_temperature_only:
         r = r.where(F.col("avg_tmpr_c").isNotNull())
     return r

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import days_in_month, lenient_date, month_label, strict_date
+from staylens.functions.dates import cast_date, days_in_month, has_date_shape, lenient_date, month_label, strict_date
 from staylens.functions.keys import hotel_key
 
 IDENTITY = ["id", "name", "address"]
@@ -42,16 +42,13 @@ def usable_readings(weather: DataFrame) -> DataFrame:
     ``avg_tmpr_c``; repeated rows stay.
     """
     return (
-        weather.select(
+        weather.where(has_date_shape("wthr_date") & F.col("avg_tmpr_c").isNotNull())
+        .select(
             hotel_key("id").alias("hotel_key"),
-            strict_date("wthr_date").alias("reading_date"),
+            cast_date("wthr_date").alias("reading_date"),
             "avg_tmpr_c",
         )
-        .where(
-            F.col("hotel_key").isNotNull()
-            & F.col("reading_date").isNotNull()
-            & F.col("avg_tmpr_c").isNotNull()
-        )
+        .where(F.col("hotel_key").isNotNull() & F.col("reading_date").isNotNull())
         .withColumn("month", month_label("reading_date"))
     )
 
