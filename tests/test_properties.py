@@ -50,3 +50,31 @@ def test_visit_counts_sum_to_stay_months(spark, rows):
     assert sorted((r.hotel_id or -1, r.month_visited, 2 * r.visit_count) for r in counts) == sorted(
         (r.hotel_id or -1, r.month_visited, r.visit_count) for r in doubled
     )
+
+
+short_days = st.dates(min_value=dt.date(2016, 11, 1), max_value=dt.date(2017, 3, 31))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    stays=st.lists(st.tuples(st.integers(1, 3), short_days, short_days), min_size=1, max_size=15),
+    readings=st.lists(st.tuples(st.integers(1, 3), short_days, st.integers(-20, 30)), min_size=1, max_size=40),
+)
+def test_bucketed_interval_join_equals_plain_range_join(spark, stays, readings):
+    s = spark.createDataFrame(
+        [(h, a.isoformat(), b.isoformat()) for h, a, b in stays], "hotel_id bigint, srch_ci string, srch_co string"
+    )
+    r = spark.createDataFrame(
+        [(str(h), d.isoformat(), float(t)) for h, d, t in readings], "id string, wthr_date string, avg_tmpr_c double"
+    )
+    st_ = intervals.distinct_valid_stays(s)
+    rd = intervals.keyed_readings(r)
+    cols = ["hotel_id", "srch_ci", "srch_co", "wthr_date", "avg_tmpr_c"]
+    bucketed = sorted(tuple(x) for x in intervals.interval_join(st_, rd).select(*cols).collect())
+    plain = sorted(
+        (h, a.isoformat(), b.isoformat(), d.isoformat(), float(t))
+        for h, a, b in set(stays)
+        for k, d, t in readings
+        if k == h and a <= d <= b
+    )
+    assert bucketed == plain
