@@ -1,14 +1,15 @@
 """Climate models learned from the weather series: check-out forecasts and climate types.
 
-Both are built from daily usable readings with joins and aggregations only;
-the one learned model, k-means over monthly profiles, is Spark ML's
-distributed implementation.
+Both are built from daily usable readings with joins and aggregations; the
+learned parts (a linear blend of forecast sources, k-means over monthly
+profiles) use Spark ML's distributed implementations.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,16 +109,56 @@ def temperature_estimates(targets: DataFrame, daily: DataFrame, hotels: DataFram
     )
 
 
+SOURCES = ["own_near", "neighbours", "own_season"]
+
+
+def _blend_features(est: DataFrame) -> DataFrame:
+    """The three estimates (a missing one replaced by the first present) and flags of which are present."""
+    first_present = F.coalesce(*[F.col(c) for c in SOURCES])
+    filled = [F.coalesce(F.col(c), first_present).alias(f"x_{c}") for c in SOURCES]
+    flags = [F.col(c).isNotNull().cast("double").alias(f"has_{c}") for c in SOURCES]
+    return est.select("*", *filled, *flags).where(first_present.isNotNull())
+
+
+def _assembler() -> VectorAssembler:
+    cols = [f"x_{c}" for c in SOURCES] + [f"has_{c}" for c in SOURCES]
+    return VectorAssembler(inputCols=cols, outputCol="features")
+
+
+def fit_blend(training: DataFrame):
+    """Least-squares weights of the three estimates, learned on days whose reading is known.
+
+    ``training`` carries the estimates and ``actual``; the model is Spark ML's
+    distributed linear regression, lightly regularised.
+    """
+    data = _assembler().transform(_blend_features(training))
+    return LinearRegression(featuresCol="features", labelCol="actual", regParam=0.01).fit(data)
+
+
+def _known_days(stays: DataFrame, daily: DataFrame) -> DataFrame:
+    """Distinct check-out days of valid stays that have a reading, with that reading."""
+    valid = intervals.distinct_valid_stays(stays)
+    days = valid.select(F.col("hotel_id").alias("hotel_key"), F.col("check_out").alias("day")).distinct()
+    actual = daily.select("hotel_key", F.col("reading_date").alias("day"), F.col("t_mean").alias("actual"))
+    return days.join(actual, ["hotel_key", "day"])
+
+
 def checkout_forecast(stays: DataFrame, weather: DataFrame, hotels: DataFrame) -> DataFrame:
     """Predicted temperature on every distinct (hotel, check-out day) of valid stays lacking a reading.
 
-    Returns ``hotel_id, check_out, stays, predicted_temp, method``; days that
-    no source can estimate keep a NULL prediction.  The daily readings and the
-    target days are each used several times, so both are checkpointed once to
-    the shared folder instead of being recomputed from the raw tables.
+    The prediction blends the three estimates of :func:`temperature_estimates`
+    with weights learned on the check-out days that do have a reading (each
+    estimated without its own reading).  Returns ``hotel_id, check_out,
+    stays, predicted_temp, method``; days that no source can estimate keep a
+    NULL prediction.  The daily readings, target days and training days are
+    each used several times, so they are checkpointed once to the shared
+    folder instead of being recomputed from the raw tables.
     """
     ensure_checkpoint_dir(stays.sparkSession)
     daily = daily_readings(weather).checkpoint(eager=True)
+    known = _known_days(stays, daily).checkpoint(eager=True)
+    training = temperature_estimates(known.select("hotel_key", "day"), daily, hotels).join(known, ["hotel_key", "day"])
+    model = fit_blend(training)
     valid = intervals.distinct_valid_stays(stays)
     targets = valid.groupBy(F.col("hotel_id").alias("hotel_key"), F.col("check_out").alias("day")).agg(
         F.count(F.lit(1)).alias("stays")
@@ -125,34 +166,54 @@ def checkout_forecast(stays: DataFrame, weather: DataFrame, hotels: DataFrame) -
     have = daily.select("hotel_key", F.col("reading_date").alias("day"))
     missing = targets.join(have, ["hotel_key", "day"], "left_anti").checkpoint(eager=True)
     est = temperature_estimates(missing, daily, hotels)
-    return est.select(
+    blended = model.transform(_assembler().transform(_blend_features(est))).select(
+        "hotel_key", "day", F.col("prediction").alias("blend")
+    )
+    out = est.join(blended, ["hotel_key", "day"], "left")
+    return out.select(
         F.col("hotel_key").alias("hotel_id"),
         F.col("day").alias("check_out"),
         "stays",
-        "predicted_temp",
-        "method",
+        F.col("blend").alias("predicted_temp"),
+        F.when(F.col("blend").isNotNull(), F.lit("blend")).alias("method"),
     )
 
 
-def forecast_backtest(stays: DataFrame, weather: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Held-out check: predict check-out days that do have readings, without using them.
+def forecast_backtest(stays: DataFrame, weather: DataFrame, hotels: DataFrame, test_share: int = 5) -> DataFrame:
+    """Held-out check on check-out days that do have readings, each estimated without its reading.
 
-    Returns one row per method with the number of days, the mean absolute
-    error of the prediction and of a naive baseline (the hotel's overall mean).
+    The blend is fitted on most days and scored on the rest (one in
+    ``test_share`` by a hash of hotel and day); the first-available fallback
+    and a naive baseline (the hotel's overall mean) are scored on the same
+    held-out days.  Returns one row per method: days, mean absolute error and
+    the baseline's mean absolute error.
     """
     ensure_checkpoint_dir(stays.sparkSession)
     daily = daily_readings(weather).checkpoint(eager=True)
-    valid = intervals.distinct_valid_stays(stays)
-    days = valid.select(F.col("hotel_id").alias("hotel_key"), F.col("check_out").alias("day")).distinct()
-    actual = daily.select("hotel_key", F.col("reading_date").alias("day"), F.col("t_mean").alias("actual"))
-    held_out = days.join(actual, ["hotel_key", "day"]).checkpoint(eager=True)
-    est = temperature_estimates(held_out.select("hotel_key", "day"), daily, hotels)
+    known = _known_days(stays, daily)
+    scored = (
+        temperature_estimates(known.select("hotel_key", "day"), daily, hotels)
+        .join(known, ["hotel_key", "day"])
+        .withColumn("_test", F.pmod(F.xxhash64("hotel_key", "day"), F.lit(test_share)) == 0)
+        .checkpoint(eager=True)
+    )
+    model = fit_blend(scored.where(~F.col("_test")))
+    held_out = scored.where(F.col("_test"))
+    blended = model.transform(_assembler().transform(_blend_features(held_out)))
     overall = daily.groupBy("hotel_key").agg(F.avg("t_mean").alias("baseline"))
-    scored = est.join(held_out, ["hotel_key", "day"]).join(overall, "hotel_key", "left")
-    return scored.where(F.col("predicted_temp").isNotNull()).groupBy("method").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.avg(F.abs(F.col("predicted_temp") - F.col("actual"))).alias("mae"),
-        F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_mae"),
+    results = blended.select("hotel_key", "actual", F.lit("blend").alias("method"), F.col("prediction").alias("p")).unionByName(
+        held_out.where(F.col("predicted_temp").isNotNull()).select(
+            "hotel_key", "actual", F.concat(F.lit("fallback:"), F.col("method")).alias("method"), F.col("predicted_temp").alias("p")
+        )
+    )
+    return (
+        results.join(overall, "hotel_key", "left")
+        .groupBy("method")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.avg(F.abs(F.col("p") - F.col("actual"))).alias("mae"),
+            F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_mae"),
+        )
     )
 
 

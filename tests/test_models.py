@@ -89,12 +89,13 @@ def test_identity_resolution_matches_brute_force(spark, data_root, folder):
     assert got == expected
 
 
-def test_forecast_beats_naive_baseline_on_held_out_days(spark, data_root):
-    scores = analytics.checkout_forecast_backtest(spark, f"{data_root}/sf0.01").collect()
-    days = sum(r.days for r in scores)
-    mae = sum(r.mae * r.days for r in scores) / days
-    baseline = sum(r.baseline_mae * r.days for r in scores) / days
-    assert days > 100 and mae < 0.8 * baseline
+def test_forecast_blend_beats_baseline_on_held_out_days(spark, data_root):
+    scores = {r.method: r for r in analytics.checkout_forecast_backtest(spark, f"{data_root}/sf0.01").collect()}
+    blend = scores["blend"]
+    assert blend.days > 100 and blend.mae < 0.8 * blend.baseline_mae
+    fallback = [r for m, r in scores.items() if m.startswith("fallback:")]
+    fallback_mae = sum(r.mae * r.days for r in fallback) / sum(r.days for r in fallback)
+    assert blend.mae <= 1.05 * fallback_mae
 
 
 def test_forecast_covers_only_days_without_readings(spark, small_dir):
