@@ -1,4 +1,11 @@
-"""Further monthly reports: profiles, quantiles, distinct users, nights and countries."""
+"""Further reports over stays and weather.
+
+Monthly profiles, quantiles (exact and sketched), distinct users (exact and
+sketched), busiest hotels with their temperatures, countries, booking lead
+times, stay lengths, temperature anomalies and reading gaps; identity
+resolution of hotel spellings; the check-out temperature forecast and its
+backtest; climate types.
+"""
 
 from __future__ import annotations
 
