@@ -127,3 +127,17 @@ def test_sql_month_function_matches_expression(spark):
     via_sql = spark.sql(f"SELECT s, e, {name}(s, e) AS m FROM month_cases").collect()
     via_expr = df.select("s", "e", month_labels("s", "e", "skip").alias("m")).collect()
     assert [r.m for r in via_sql] == [r.m for r in via_expr]
+
+
+def test_pattern_then_cast_equals_strict_date(spark):
+    from pyspark.sql import functions as F
+
+    from staylens.functions import cast_date, has_date_shape
+
+    # Made-up date texts for the test, many deliberately malformed.
+    texts = ["2017-05-08", "2017-02-30", "2016-02-29", "2017-13-01", "2017-00-10", "2017-5-8", " 2017-05-08",
+             "2017-05-08 ", "2017-05-08\n", "2017/05/08", "", None, "9999-12-31", "1900-02-29"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    both = F.when(has_date_shape("t"), cast_date("t"))
+    rows = df.select(strict_date("t").alias("a"), both.alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
