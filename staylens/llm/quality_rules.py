@@ -212,6 +212,12 @@ def decision_list(rules: list[list[Condition]]) -> Column:
     return out
 
 
+def _learn(counted: DataFrame, labels: DataFrame, key: str, label: str) -> list[list[Condition]]:
+    known = labels.where(F.col(label).isNotNull()).groupBy(key).agg((F.avg(label) >= 0.5).cast("int").alias("_label"))
+    labelled = counted.where(~base_failed()).join(known, key)
+    return learn_rules(labelled, "_label", F.crc32(F.col(key).cast("string")))
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
     """Replace ``text`` by its counts, ``base_failed``, ``rejected_by`` (the learned rule) and ``kept``.
 
@@ -220,8 +226,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     rows included.  Without labels only the fixed rule rejects.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    counted = with_counts(docs, text).withColumn("base_failed", base_failed()).checkpoint()
-    known = labels.where(F.col(label).isNotNull()).groupBy(key).agg((F.avg(label) >= 0.5).cast("int").alias("_label"))
-    labelled = counted.where(~F.col("base_failed")).join(known, key)
-    rules = learn_rules(labelled, "_label", F.crc32(F.col(key).cast("string")))
-    return counted.withColumn("rejected_by", decision_list(rules)).withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+    counted = with_counts(docs, text).checkpoint()
+    rules = _learn(counted, labels, key, label)
+    judged = counted.withColumn("base_failed", base_failed()).withColumn("rejected_by", decision_list(rules))
+    return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    known = labels.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
+    rules = _learn(with_counts(docs.select(key, text).join(known, key, "left_semi"), text).checkpoint(), labels, key, label)
+    counted = with_counts(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), "_text")
+    return counted.where(~base_failed() & decision_list(rules).isNull()).select("_row.*")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, quality_model, quality_rules, secret_scan, toxicity
+from staylens.llm import bpe, decontamination, near_duplicates, quality_model, quality_rules, repeated_text, secret_scan, sharding, toxicity, warc
+from staylens.sources.storage import shared_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -74,8 +76,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*columns)
 
 
-def contaminated_documents(spark, data_dir): raise NotImplementedError
-def shards(spark, data_dir): raise NotImplementedError
-def archived_pages(spark, data_dir): raise NotImplementedError
-def near_duplicates(spark, data_dir): raise NotImplementedError
-def repeated_spans(spark, data_dir): raise NotImplementedError
+def shards(spark: SparkSession, data_dir: str, count: int = 40) -> DataFrame:
+    """Every document's place in ``count`` shards of nearly equal bytes; equal texts share a shard."""
+    dealt = sharding.assign_shards(_table(spark, data_dir, "documents").select("doc_id", "text"), count)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives in a new folder of the shared storage, and list the records read back."""
+    path = f"{shared_dir(spark)}/web-archives-{uuid.uuid4()}"
+    warc.write_archives(warc.mark_revisits(_table(spark, data_dir, "pages")), path)
+    return warc.read_archives(spark, path, payloads=False).drop("payload", "target_uri")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they hold."""
+    items = decontamination.split_items(_table(spark, data_dir, "benchmark"))
+    return decontamination.find_contaminated(_table(spark, data_dir, "documents"), items)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of distinct five-word runs and the group of near duplicates it belongs to."""
+    return near_duplicates.join_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in an earlier one, and a digest of the rest."""
+    cleaned = repeated_text.drop_repeats(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -33,6 +33,7 @@ _LOWER[65:91] += 32
 _LOWER_VALUES = _VALUES[_LOWER]
 _SPACE = np.zeros(256, bool)
 _SPACE[list(SPACES)] = True
+_PLAIN = np.array([32 if b < 128 and not chr(b).isalnum() else b for b in range(256)], np.uint8)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -55,6 +56,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def without_marks(data: np.ndarray) -> np.ndarray:
+    """The bytes with every ASCII mark turned into white space, so that a word is the same word before a comma."""
+    return _PLAIN[data]
+
+
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Consecutive rows ``[first, last)`` with their UTF-8 bytes and the offset of each text in them.
 

@@ -21,18 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.llm.text import pieces, word_hashes
+from staylens.llm.text import pieces, without_marks, word_hashes
 from staylens.sources.storage import ensure_checkpoint_dir
 
 BUCKETS = 1 << 18
 
-#: Marks count as white space here, so that a word is the same word before a comma.
-_PLAIN = np.array([32 if b < 128 and not chr(b).isalnum() else b for b in range(256)], np.uint8)
-
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of each word and the text it stands in."""
-    hashes, first = word_hashes(_PLAIN[data], offsets)
+    hashes, first = word_hashes(without_marks(data), offsets)
     return (hashes >> np.uint64(46)).astype(np.int64), np.repeat(np.arange(len(offsets) - 1), np.diff(first))
 
 
