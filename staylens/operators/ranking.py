@@ -56,6 +56,7 @@ def rank_within_groups(
     order: Sequence[Column | str],
     rank_col: str = "rank",
     num_partitions: int | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """Number every row 1, 2, 3 ... within its group by ``order``, ranks never repeating.
 
@@ -97,5 +98,5 @@ def rank_within_groups(
     cond = F.col("_rank_part") == F.col("_o_part")
     for g in group:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
-    rank = (F.col("_rank_before") + F.col("_rank_local") - F.col("_rank_first") + 1).cast("int")
+    rank = (F.col("_rank_before") + F.col("_rank_local") - F.col("_rank_first") + 1).cast(rank_type)
     return numbered.join(offsets, cond, "inner").select(*df.columns, rank.alias(rank_col))
