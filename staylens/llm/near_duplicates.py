@@ -9,14 +9,15 @@ blocks, and only where the documents' sizes allow a link:
    multiplied.  The order puts frequent shingles last, so that passages shared
    by many documents bring few of them together.  Any order gives the same
    links; frequencies only decide the work.
-2. Pairs whose sizes, or places in the order, leave too little to share go.
+2. Pairs whose sizes are too different go, and pairs that share so few of these
+   columns that all the others could not make up for it.
 3. Full overlap counts are made for the remaining pairs, one block of document
    rows against another.
 
 A group of thousands of near copies would make millions of pairs.  So a shingle
-first pairs each document with a few neighbours only.  The links found tie most
-of the group together, and then every pair that is not yet tied is tried.  No
-link between two components can be missed.
+first pairs each document with a few neighbours only, those whose sketches look
+alike.  The links found tie most of the group together, and then every pair that
+is not yet tied is tried.  No link between two components can be missed.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ from staylens.sources.storage import ensure_checkpoint_dir
 _BUCKET_BITS = 20
 _CHUNK = 4096
 _NEAR = 4
+_BITS = np.arange(32, dtype=np.uint64)
+#: Bits in which the sketches of similar sets may differ; unlike ones differ in about 14.
+_APART = 9
 
 #: Rows up to which a table of document numbers is broadcast instead of shuffling the texts.
 BROADCAST_ROWS = 500_000
@@ -77,7 +81,7 @@ def frequency_levels(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Size of each document's shingle set, its first shingles in the common order, and a document of the same task with an equal set."""
+    """Size and a 32-bit sketch of each document's shingle set, its first shingles in the common order, and a document of the same task with an equal set."""
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, text, size))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,31 +92,47 @@ def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
                 hashes, at = _shingles(data, offsets, size)
                 # The level takes the hash's place in the order and leaves 58 bits to tell shingles apart.
                 ordered = levels.value[(hashes >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)] << np.uint64(58) | mix(hashes) >> np.uint64(6)
-                counts, same_as, kept = [], [], []
+                counts, same_as, kept, sketches = [], [], [], []
                 for row in range(last - first):
                     own = _distinct(ordered[at[row] : at[row + 1]])
                     n = len(own)
                     counts.append(n)
+                    bits = np.zeros(32, np.uint64)
+                    # The first shingle of each of 32 kinds gives a bit; going backwards, the first one stays.
+                    bits[(own[::-1] & np.uint64(31)).astype(np.int64)] = own[::-1] >> np.uint64(5) & np.uint64(1)
+                    sketches.append(int((bits << _BITS).sum()))
                     twin = seen.setdefault((n, int(mix(own).sum())), keys[first + row]) if n and keys[first + row] is not None else None
                     new = n and twin == keys[first + row]
                     same_as.append(twin)
                     kept.append(own[: n + percent * n // -100 + 1] if new else own[:0])
-                columns = [pa.array(keys[first:last], pa.int64()), pa.array(counts, pa.int64()), pa.array(same_as, pa.int64())]
+                columns = [pa.array(keys[first:last], pa.int64()), pa.array(counts, pa.int64()), pa.array(same_as, pa.int64()), pa.array(sketches, pa.int64())]
                 ends = np.concatenate([[0], np.cumsum([len(k) for k in kept])])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*columns, lists], names=["doc", "n", "same_as", "first"])
+                yield pa.RecordBatch.from_arrays([*columns, lists], names=["doc", "n", "same_as", "sketch", "first"])
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(measured, "doc long, n long, same_as long, first array<long>")
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(measured, "doc long, n long, same_as long, sketch long, first array<long>")
 
 
-def _possible(n: np.ndarray, at: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Whether documents ``i`` and ``j`` can share enough, given their sizes and where the common shingle stands in each."""
-    low, high = np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
-    needed = -(-percent * (low + high) // (100 + percent))
-    return (100 * low >= percent * high) & (np.minimum(n[i] - at[i], n[j] - at[j]) >= needed)
+def _packed_pairs(doc: np.ndarray, n: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Distinct pairs ``a < b`` of documents whose sizes allow a link, with both sizes and how often the pair stands here."""
+    good = (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])) & (doc[i] != doc[j])
+    i, j, times = i[good], j[good], np.ones(int(good.sum()), np.int64)
+    swap = doc[i] > doc[j]
+    i, j = np.where(swap, j, i), np.where(swap, i, j)
+    return _added_up(np.stack([doc[i], doc[j], n[i], n[j], times]))
 
 
-_LIST = ["shingle", "doc", "n", "at"]
+def _added_up(pairs: np.ndarray) -> np.ndarray:
+    """One column per distinct pair, its last entries summed."""
+    if not pairs.shape[1]:
+        return pairs
+    pairs = pairs[:, np.lexsort(pairs[:4])]
+    new = np.flatnonzero(np.concatenate([[True], (pairs[:4, 1:] != pairs[:4, :-1]).any(axis=0)]))
+    return np.concatenate([pairs[:4, new], np.add.reduceat(pairs[4:], new, axis=1)])
+
+
+_LIST = ["shingle", "doc", "sized"]  # the size stands above the 32 bits of the sketch
+_PAIR = ["a", "b", "n_a", "n_b", "times"]
 
 
 def _columns(batch: pa.RecordBatch) -> np.ndarray:
@@ -120,15 +140,15 @@ def _columns(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _neighbours(percent: int):
-    """From rows sorted by shingle: those whose shingle recurs, and pairs of each with its nearest and the first in its list."""
+    """From rows sorted by shingle: pairs of each document with its nearest and the first in its list, and rows whose shingle recurs."""
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, alone = np.zeros((4, 0), np.int64), False  # the first and the last rows of the list that goes on
+        held, alone = np.zeros((3, 0), np.int64), False  # the first and the last rows of the list that goes on
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = np.concatenate([held, _columns(batch)], axis=1)
-            shingle, doc, n, at = rows
+            shingle, doc, sized = rows
             old, everything = held.shape[1], np.arange(rows.shape[1])
             new_list = np.concatenate([[True], shingle[1:] != shingle[:-1]])
             starts = np.flatnonzero(new_list)
@@ -139,11 +159,12 @@ def _neighbours(percent: int):
             right = np.tile(everything, 2 * _NEAR)
             inside = (left >= start[right]) & (left < right) & (right >= old)
             left, right = left[inside], right[inside]
-            good = _possible(n, at, left, right, percent) & (doc[left] != doc[right])
-            pairs = np.unique(np.stack([np.minimum(doc[left], doc[right])[good], np.maximum(doc[left], doc[right])[good]]), axis=1)
-            none = pa.nulls(pairs.shape[1], pa.int64())
-            yield pa.RecordBatch.from_arrays([*[pa.array(r[out]) for r in rows], pa.nulls(int(out.sum()), pa.int64())], names=[*_LIST, "other"])
-            yield pa.RecordBatch.from_arrays([none, pa.array(pairs[0]), none, none, pa.array(pairs[1])], names=[*_LIST, "other"])
+            alike = np.bitwise_count((sized[left] ^ sized[right]) & 0xFFFFFFFF) <= _APART
+            pairs = _packed_pairs(doc, sized >> 32, left[alike], right[alike], percent)[:2]
+            none = [pa.nulls(int(out.sum()), pa.int64())] * 2
+            yield pa.RecordBatch.from_arrays([*[pa.array(r[out]) for r in rows], *none], names=[*_LIST, "a", "b"])
+            none = [pa.nulls(pairs.shape[1], pa.int64())] * len(_LIST)
+            yield pa.RecordBatch.from_arrays([*none, *map(pa.array, pairs)], names=[*_LIST, "a", "b"])
             last = everything[starts[-1] :]
             held, alone = rows[:, np.unique(np.concatenate([last[:_NEAR], last[-_NEAR:]]))], len(last) == 1
 
@@ -153,11 +174,11 @@ def _neighbours(percent: int):
 def _untied(percent: int):
     """From rows sorted by shingle: every possible pair of documents of different components that share one.
 
-    Holds the list of one shingle at a time, four numbers a document.
+    Holds the list of one shingle at a time, a few numbers a document.
     """
 
     def pairs_of(rows: np.ndarray) -> Iterator[np.ndarray]:
-        _, doc, n, at, component = rows
+        _, doc, sized, component = rows
         kinds, kind, sizes = np.unique(component, return_inverse=True, return_counts=True)
         if len(kinds) < 2:
             return
@@ -166,9 +187,9 @@ def _untied(percent: int):
         for i in np.flatnonzero(outside):
             # Of two documents outside the largest component, the later one looks for the earlier.
             j = everything[(kind != kind[i]) & (~outside | (everything < i))]
-            j = j[_possible(n, at, np.full(len(j), i), j, percent)]
-            if len(j):
-                yield np.stack([np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])])
+            pairs = _packed_pairs(doc, sized >> 32, np.full(len(j), i), j, percent)
+            if pairs.shape[1]:
+                yield pairs
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[np.ndarray] = []
@@ -177,8 +198,7 @@ def _untied(percent: int):
             cuts = np.flatnonzero(rows[0, 1:] != rows[0, :-1]) + 1
             found = [p for one in np.split(rows, cuts, axis=1) for p in pairs_of(one)]
             if found:
-                pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, _added_up(np.concatenate(found, axis=1)))], names=_PAIR)
 
         for batch in batches:
             if not batch.num_rows:
@@ -195,9 +215,15 @@ def _untied(percent: int):
     return paired
 
 
+def _promising(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that share enough of their first shingles to be linked if they shared all others."""
+    needed = F.expr(f"ceil({percent} * (n_a + n_b) / {100 + percent}) - ceil({percent} * greatest(n_a, n_b) / 100) + 1")
+    return pairs.groupBy("a", "b", "n_a", "n_b").agg(F.sum("times").alias("times")).where(F.col("times") >= needed).select("a", "b").distinct()
+
+
 def linked_pairs(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose shingle sets are similar enough, counted block against block."""
-    pairs = pairs.distinct().checkpoint()
+    pairs = pairs.checkpoint()
     blocks = int((pairs.count() / 2000) ** 0.5) + 1
     cell = F.pmod(F.xxhash64("a"), F.lit(blocks)) * blocks + F.pmod(F.xxhash64("b"), F.lit(blocks))
     celled = pairs.withColumn("cell", cell)
@@ -237,17 +263,17 @@ def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = prefixes(docs, key, text, size, percent).checkpoint()
-    rows = measured.select("doc", "n", F.posexplode("first").alias("at", "shingle"))
-    rows = rows.select("shingle", "doc", "n", F.col("at").cast("long")).repartition("shingle").sortWithinPartitions("shingle", "n", "doc")
-    lists = rows.mapInArrow(_neighbours(percent), ", ".join(f"{c} long" for c in [*_LIST, "other"])).checkpoint()
-    near = lists.where("other is not null").select(F.col("doc").alias("a"), F.col("other").alias("b"))
+    sized = F.shiftleft("n", 32).bitwiseOR(F.col("sketch")).alias("sized")
+    rows = measured.select(F.explode("first").alias("shingle"), "doc", sized).repartition("shingle").sortWithinPartitions(*_LIST)
+    lists = rows.mapInArrow(_neighbours(percent), ", ".join(f"{c} long" for c in [*_LIST, "a", "b"])).checkpoint()
+    near = lists.where("a is not null").select("a", "b").distinct()
     copies = measured.where("same_as != doc").select(F.col("doc").alias("a"), F.col("same_as").alias("b"))
     tied = connected_components(linked_pairs(near, docs, key, text, size, percent).union(copies), "a", "b", "doc", "component")
 
-    recurring = lists.where("other is null").drop("other").join(tied, "doc", "left")
+    recurring = lists.where("a is null").select(*_LIST).join(tied, "doc", "left")
     recurring = recurring.select(*_LIST, F.coalesce("component", "doc").alias("component"))
-    recurring = recurring.repartition("shingle").sortWithinPartitions("shingle", "n", "doc")
-    untied = recurring.mapInArrow(_untied(percent), "a long, b long")
+    recurring = recurring.repartition("shingle").sortWithinPartitions(*_LIST)
+    untied = _promising(recurring.mapInArrow(_untied(percent), ", ".join(f"{c} long" for c in _PAIR)), percent)
     more = linked_pairs(untied, docs, key, text, size, percent)
     whole = connected_components(more.union(tied), "a", "b", "doc", "component")
     return measured.join(whole, "doc", "left").select(

@@ -8,8 +8,9 @@ of through every suffix.
 * A trigger is a run of 24 bytes with the smallest hash of all runs in some
   window of 50 bytes.  So every window holds a trigger, and equal windows hold
   the same one at the same place.
-* Only triggers that two documents share can lie in a repeated window.  They are
-  found from hashes alone, packed by batch.
+* Copies of a whole text are settled by its digest; only the first goes on.
+* Only triggers that two different texts share can lie in a repeated window.
+  They are found from hashes alone, packed by batch.
 * For those, the bytes that a window around the trigger can reach are sorted by
   trigger and document.  In this order each window is looked up among those of
   smaller documents, and equal pieces are settled as one.
@@ -58,7 +59,7 @@ def triggers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _shared_triggers(docs: DataFrame, parts: int) -> DataFrame:
-    """For each document ``doc``, the hashes ``shared`` of its triggers that another document has too."""
+    """For each text, named by its hash ``owner``, the hashes ``shared`` of its triggers that another text has too."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,14 +77,14 @@ def _shared_triggers(docs: DataFrame, parts: int) -> DataFrame:
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p for p, _ in rows], pa.int32()), pa.array([found[o].tobytes() for _, o in rows]), pa.array([owner[o].tobytes() for _, o in rows])],
+                [pa.array([p for p, _ in rows], pa.int32()), pa.array([found[o].astype(np.uint32).tobytes() for _, o in rows]), pa.array([owner[o].tobytes() for _, o in rows])],
                 names=["part", "hashes", "owners"],
             )
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, owners = [], []
         for batch in batches:
-            hashes += [np.frombuffer(b, np.uint64) for b in batch.column(1).to_pylist()]
+            hashes += [np.frombuffer(b, np.uint32) for b in batch.column(1).to_pylist()]
             owners += [np.frombuffer(b, np.int64) for b in batch.column(2).to_pylist()]
         if not hashes:
             return
@@ -102,11 +103,11 @@ def _shared_triggers(docs: DataFrame, parts: int) -> DataFrame:
         docs_at = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])[: len(owner)])
         for a in range(0, len(docs_at), 10_000):
             some = np.append(docs_at, len(owner))[a : a + 10_001]
-            lists = pa.ListArray.from_arrays(pa.array(some - some[0], pa.int32()), pa.array(found[some[0] : some[-1]].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(owner[some[:-1]]), lists], names=["doc", "shared"])
+            lists = pa.ListArray.from_arrays(pa.array(some - some[0], pa.int32()), pa.array(found[some[0] : some[-1]].view(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(owner[some[:-1]]), lists], names=["owner", "shared"])
 
-    rows = docs.where("doc is not null").mapInArrow(packed, "part int, hashes binary, owners binary").repartition(parts, "part")
-    return rows.mapInArrow(matched, "doc long, shared array<long>").groupBy("doc").agg(F.flatten(F.collect_list("shared")).alias("shared"))
+    rows = docs.select(F.xxhash64("body"), "body").mapInArrow(packed, "part int, hashes binary, owners binary").repartition(parts, "part")
+    return rows.mapInArrow(matched, "owner long, shared array<int>").groupBy("owner").agg(F.flatten(F.collect_list("shared")).alias("shared"))
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +121,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             rows = []
             for row in range(last - first):
                 own = slice(cuts[row], cuts[row + 1])
-                hit = np.isin(hashes[own], shared[first + row].values.to_numpy().view(np.uint64))
+                hit = np.isin(hashes[own].astype(np.uint32), shared[first + row].values.to_numpy().view(np.uint32))
                 rows.append(np.flatnonzero(hit) + cuts[row])
             counts = [len(r) for r in rows]
             which = np.concatenate(rows)
@@ -130,7 +131,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [
                     pa.array(hashes[which].view(np.int64)),
                     pa.array(np.repeat(keys[first:last], counts)),
-                    pa.array(begin - np.repeat(offsets[:-1], counts)),
+                    pa.array(begin - np.repeat(offsets[:-1], counts), pa.int32()),
                     pa.array([whole[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
                 ],
                 names=["trigger", "doc", "start", "bytes"],
@@ -183,11 +184,18 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    plain = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    shared = _shared_triggers(plain, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    near = plain.join(shared, "doc").select("doc", "text", "shared").mapInArrow(_surroundings, "trigger long, doc long, start long, bytes binary")
+    plain = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
+    known = plain.where("doc is not null")
+    digests = known.select("doc", F.md5(F.col("body").cast("binary")).alias("digest"), F.xxhash64("body").alias("owner"), F.octet_length("body").alias("size"))
+    digests = digests.checkpoint()
+    firsts = digests.groupBy("digest").agg(F.min("doc").alias("doc"), F.min("owner").alias("owner"))
+    copies = digests.where(F.col("size") >= LEAST).join(firsts.select("digest", F.col("doc").alias("first")), "digest").where("doc > first")
+    shared = _shared_triggers(known, int(spark.conf.get("spark.sql.shuffle.partitions"))).join(firsts, "owner").select("doc", "shared")
+    # Both joins with the texts shuffle them alike, so Spark does it once.
+    near = known.join(shared, "doc").select("doc", "body", "shared").mapInArrow(_surroundings, "trigger long, doc long, start int, bytes binary")
     ordered = near.repartition("trigger").sortWithinPartitions("trigger", "doc")
-    ranges = ordered.mapInArrow(_repeats, "doc long, start int, end int").groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = ordered.mapInArrow(_repeats, "doc long, start int, end int").union(copies.select("doc", F.lit(0), "size"))
+    ranges = ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,4 +216,5 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             yield pa.RecordBatch.from_arrays([batch.column(0), *counts], names=[key, "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = T.StructType([T.StructField(key, T.LongType()), *[T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")], T.StructField("kept", T.BinaryType())])
-    return plain.join(ranges, "doc", "left").select("doc", "text", "ranges").mapInArrow(cut, schema)
+    unknown = plain.where("doc is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    return known.join(ranges, "doc", "left").select("doc", "body", "ranges").union(unknown).mapInArrow(cut, schema)
