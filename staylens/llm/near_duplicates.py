@@ -102,7 +102,7 @@ def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
                     bits[(own[::-1] & np.uint64(31)).astype(np.int64)] = own[::-1] >> np.uint64(5) & np.uint64(1)
                     sketches.append(int((bits << _BITS).sum()))
                     twin = seen.setdefault((n, int(mix(own).sum())), keys[first + row]) if n and keys[first + row] is not None else None
-                    new = n and twin == keys[first + row]
+                    new = twin is not None and twin == keys[first + row]
                     same_as.append(twin)
                     kept.append(own[: n + percent * n // -100 + 1] if new else own[:0])
                 columns = [pa.array(keys[first:last], pa.int64()), pa.array(counts, pa.int64()), pa.array(same_as, pa.int64()), pa.array(sketches, pa.int64())]

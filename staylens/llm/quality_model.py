@@ -111,6 +111,8 @@ class QualityModel:
         return self.features(rows) @ self.weights
 
     def score(self, rows: np.ndarray) -> np.ndarray:
+        if not len(self.centre):  # nothing was learned
+            return np.full(len(rows), 0.5)
         return np.clip(np.interp(self.raw(rows), *self.curve), 0.0, 1.0)
 
 

@@ -32,6 +32,7 @@ from staylens.sources.storage import ensure_checkpoint_dir
 LEAST = 50
 _TRIGGER = 24
 _REACH = LEAST - _TRIGGER
+_PARTS = 64  # least number of parts that triggers are matched in
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -190,7 +191,7 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     digests = digests.checkpoint()
     firsts = digests.groupBy("digest").agg(F.min("doc").alias("doc"), F.min("owner").alias("owner"))
     copies = digests.where(F.col("size") >= LEAST).join(firsts.select("digest", F.col("doc").alias("first")), "digest").where("doc > first")
-    shared = _shared_triggers(known, int(spark.conf.get("spark.sql.shuffle.partitions"))).join(firsts, "owner").select("doc", "shared")
+    shared = _shared_triggers(known, max(_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))).join(firsts, "owner").select("doc", "shared")
     # Both joins with the texts shuffle them alike, so Spark does it once.
     near = known.join(shared, "doc").select("doc", "body", "shared").mapInArrow(_surroundings, "trigger long, doc long, start int, bytes binary")
     ordered = near.repartition("trigger").sortWithinPartitions("trigger", "doc")
