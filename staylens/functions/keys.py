@@ -22,10 +22,10 @@ def hotel_key(id_text: Column | str) -> Column:
 
 
 def is_canonical_key(id_text: Column | str) -> Column:
-    """True exactly when the text is the plain decimal form of a usable key."""
+    """True exactly when the text is the plain decimal form of a usable key, without a sign."""
     t = _col(id_text)
     k = hotel_key(t)
-    return F.coalesce(k.isNotNull() & (t == k.cast("string")), F.lit(False))
+    return F.coalesce((k >= 0) & (t == k.cast("string")), F.lit(False))
 
 
 def normalized_text(text: Column | str) -> Column:

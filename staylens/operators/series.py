@@ -147,22 +147,20 @@ def approx_monthly_quantiles(weather: DataFrame, accuracy: int = 1000) -> DataFr
     )
 
 
-def temperature_anomalies(weather: DataFrame, threshold: float = 3.0, min_readings: int = 5) -> DataFrame:
+def temperature_anomalies(weather: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Usable readings more than ``threshold`` sample standard deviations from their hotel-month mean.
 
-    Only hotel-months with at least ``min_readings`` usable readings and a
-    non-zero spread are scored.  Group statistics are one row per
+    Only hotel-months with a non-zero spread are scored.  Group statistics are one row per
     hotel-month, so joining them back never gathers a hotel's readings.
     """
     u = usable_readings(weather)
     stats = (
         u.groupBy("hotel_key", "month")
         .agg(
-            F.count(F.lit(1)).alias("n"),
             F.avg("avg_tmpr_c").alias("mean_temp"),
             F.stddev_samp("avg_tmpr_c").alias("stddev_temp"),
         )
-        .where((F.col("n") >= min_readings) & (F.col("stddev_temp") > 0))
+        .where(F.col("stddev_temp") > 0)
     )
     z = (F.col("avg_tmpr_c") - F.col("mean_temp")) / F.col("stddev_temp")
     return (

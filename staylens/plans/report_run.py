@@ -3,12 +3,14 @@
 ``ingest_raw_data`` copies both raw datasets whole into table storage and
 registers them; ``full_report_run`` ingests and then builds the three report
 marts in order, each from the registered tables, and shows the final reads.
-Every step overwrites its location and replaces its binding, so running again,
-or again after a stop at any point, leaves the same five tables.
+Ingest writes new folders and then switches the table bindings to them; each
+mart overwrites its location and replaces its binding.  Running again, or again
+after a stop at any point, leaves the same five tables.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -49,7 +51,8 @@ def ingest(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     names = []
     for name, df in ((STAYS, inputs.stays()), (WEATHER, inputs.weather())):
-        path = mart_location(storage_root, database, name)
+        # Every run writes a folder of its own, so a reader or another run never loses the files it uses.
+        path = f"{mart_location(storage_root, database, name)}/run-{uuid.uuid4()}"
         overwrite_sink(df, path)
         replace_table(spark, name, path, database=database)
         names.append(name)

@@ -14,6 +14,6 @@ WITH r AS (
 ), z AS (
   SELECT u.hotel_key, u.month, u.reading_date, u.avg_tmpr_c, g.mean_temp, g.stddev_temp,
     (u.avg_tmpr_c - g.mean_temp) / g.stddev_temp AS z_score
-  FROM u JOIN g USING (hotel_key, month) WHERE g.n >= 5 AND g.stddev_temp > 0
+  FROM u JOIN g USING (hotel_key, month) WHERE g.stddev_temp > 0
 )
 SELECT * FROM z WHERE abs(z_score) > 3

@@ -155,7 +155,7 @@ def running_monthly_extremes(
 
 
 def daily_bookings(
-    stays_stream: DataFrame, target: str, checkpoint: str, lateness: str = "7 days", available_now: bool = True, interval: str | None = None
+    stays_stream: DataFrame, target: str, checkpoint: str, lateness: str = "45 days", available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Bookings per day of booking time, each day closed once the watermark passes it.
 
