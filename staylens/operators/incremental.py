@@ -12,7 +12,9 @@ write never reads the partition it replaces.
   any earlier attempt); a month's totals are the sum over recorded batches,
   so replaying a batch after a restart counts it once.
 * :class:`ExtendedStayMart` recomputes only the long stays that a batch of
-  late readings touches, from every reading recorded so far.
+  late readings touches, from every reading recorded so far.  Each merge writes
+  a new version and then switches the name to it, so a stopped merge can be
+  repeated.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import intervals, ranking, series
-from staylens.sources.storage import ensure_checkpoint_dir, register_table, replace_table
+from staylens.sources.storage import ensure_checkpoint_dir, new_version, replace_table
 
 EXTREMES_SCHEMA = (
     "id string, name string, address string, max_temp double, min_temp double, year int, month int"
@@ -208,8 +210,9 @@ class ExtendedStayMart:
         qualifying = intervals.distinct_valid_stays(stays, self.min_nights)
         qualifying.write.mode("overwrite").parquet(self.stays_path)
         readings = self._record(batch_id, weather)
-        self._compute(self._stays(), readings).write.mode("overwrite").parquet(self.path)
-        replace_table(self.spark, self.name, self.path, database=self.database)
+        version = new_version(self.path)
+        self._compute(self._stays(), readings).write.parquet(version)
+        replace_table(self.spark, self.name, version, database=self.database)
 
     def apply(self, batch_id: str, batch: DataFrame) -> None:
         """Record a batch of readings and recompute only the stays it touches."""
@@ -221,9 +224,9 @@ class ExtendedStayMart:
             .distinct()
         )
         recomputed = self._compute(stays.join(affected, intervals.STAY_KEY, "left_semi"), readings)
-        current = self.spark.read.parquet(self.path)
-        kept = current.join(affected, intervals.STAY_KEY, "left_anti")
-        merged = kept.unionByName(recomputed.select(*STAY_WEATHER_COLUMNS)).checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(self.path)
-        register_table(self.spark, self.name, self.path, database=self.database)
+        kept = self.read().join(affected, intervals.STAY_KEY, "left_anti")
+        version = new_version(self.path)
+        kept.unionByName(recomputed.select(*STAY_WEATHER_COLUMNS)).write.parquet(version)
+        # One catalog update, so there is no moment without the table.
+        self.spark.sql(f"ALTER TABLE {self.database}.{self.name} SET LOCATION '{version}'")
         self.spark.catalog.refreshTable(f"{self.database}.{self.name}")

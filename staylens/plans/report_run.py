@@ -3,14 +3,12 @@
 ``ingest_raw_data`` copies both raw datasets whole into table storage and
 registers them; ``full_report_run`` ingests and then builds the three report
 marts in order, each from the registered tables, and shows the final reads.
-Ingest writes new folders and then switches the table bindings to them; each
-mart overwrites its location and replaces its binding.  Running again, or again
-after a stop at any point, leaves the same five tables.
+Every table is written to a new folder, and then its binding is switched to it.
+Running again, or again after a stop at any point, leaves the same five tables.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,6 +22,7 @@ from staylens.sources.storage import (
     default_storage_root,
     mart_location,
     materialize,
+    new_version,
     overwrite_sink,
     replace_table,
     table_scan,
@@ -52,7 +51,7 @@ def ingest(
     names = []
     for name, df in ((STAYS, inputs.stays()), (WEATHER, inputs.weather())):
         # Every run writes a folder of its own, so a reader or another run never loses the files it uses.
-        path = f"{mart_location(storage_root, database, name)}/run-{uuid.uuid4()}"
+        path = new_version(mart_location(storage_root, database, name))
         overwrite_sink(df, path)
         replace_table(spark, name, path, database=database)
         names.append(name)

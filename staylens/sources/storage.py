@@ -1,15 +1,16 @@
 """Table storage: overwrite sinks, databases, table bindings and marts.
 
-A mart is a query result written whole to a location and bound to a catalog
-name, so later queries read it by name.  Writes replace the location's
-contents, so a rerun leaves the same table.  The default format is Parquet;
+A mart is a query result written whole and bound to a catalog name, so later
+queries read it by name.  Every version gets a new folder below the mart's
+location, and the name is switched to it once it is complete: a write that stops
+midway leaves the earlier version readable.  The default format is Parquet;
 ``fmt="delta"`` is passed through for sessions that have Delta installed.
 """
 
 from __future__ import annotations
 
 import re
-from urllib.parse import urlparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +24,11 @@ def _check_name(name: str) -> str:
     return name
 
 
-def _norm(path: str) -> str:
-    parsed = urlparse(path)
-    p = parsed.path if parsed.scheme in ("", "file") else f"{parsed.scheme}://{parsed.netloc}{parsed.path}"
-    return p.rstrip("/")
+def _folder(spark: SparkSession, path) -> str:
+    """A path as the file system names it: absolute, unencoded and ending in a slash."""
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    uri = files.makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath().rstrip('/')}/"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -51,12 +53,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
-    """True when any file the plan of ``df`` reads lies at or below ``path``."""
-    target = _norm(path)
-    for f in df.inputFiles():
-        src = _norm(f)
-        if src == target or src.startswith(target + "/"):
-            return True
+    """True when a file source in the plan of ``df`` lies at, below or above ``path``."""
+    spark = df.sparkSession
+    target = _folder(spark, spark._jvm.org.apache.hadoop.fs.Path(path))
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() != "LogicalRelation" or leaf.relation().getClass().getSimpleName() != "HadoopFsRelation":
+            continue
+        roots = leaf.relation().location().rootPaths()
+        for source in (_folder(spark, roots.apply(i)) for i in range(roots.size())):
+            if source.startswith(target) or target.startswith(source):
+                return True
     return False
 
 
@@ -146,19 +153,29 @@ def materialize(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Store ``df`` whole as mart ``database.name`` at ``path`` and read it back by name.
+    """Store ``df`` whole as mart ``database.name`` below ``path`` and read it back by name.
 
-    The database is created if absent, the location's contents and the name's
-    binding are both replaced, and the returned DataFrame reads the stored
-    table, so later queries start from the mart rather than the raw inputs.
+    The database is created if absent, and the name is bound to the new version
+    once it is written.  Earlier versions stay until someone removes them, so
+    queries that still read them finish.  Refuses a ``path`` that ``df`` itself
+    reads.  The returned DataFrame reads the stored table, so later queries
+    start from the mart rather than the raw inputs.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(database)}")
-    overwrite_sink(df, path, fmt, partition_by)
-    full = replace_table(spark, name, path, fmt, database, partitioned=bool(partition_by))
+    if reads_from(df, path):
+        raise ValueError(f"refusing to store {name} at {path}: the result reads from it")
+    version = new_version(path)
+    overwrite_sink(df, version, fmt, partition_by)
+    full = replace_table(spark, name, version, fmt, database, partitioned=bool(partition_by))
     return spark.table(full)
 
 
+def new_version(path: str) -> str:
+    """A folder below ``path`` that no other write uses."""
+    return f"{path.rstrip('/')}/run-{uuid.uuid4()}"
+
+
 def mart_location(root: str, database: str, name: str) -> str:
     """Conventional location of mart ``database.name`` below a storage root."""
     return f"{root.rstrip('/')}/{_check_name(database)}/{_check_name(name)}"

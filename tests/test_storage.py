@@ -47,6 +47,29 @@ def test_overwrite_refuses_own_input_and_keeps_data(spark, scratch):
     assert spark.read.parquet(path).count() == 5
 
 
+@pytest.mark.parametrize("folder", ["with space", "50%25 off", "größe"])
+def test_own_input_is_recognised_however_its_path_is_spelled(spark, scratch, folder):
+    path = os.path.join(scratch, folder)
+    spark.range(5).write.parquet(path)
+    df = spark.read.parquet(path)
+    for spelled in (path, os.path.relpath(path), f"{path}/", os.path.dirname(path)):
+        with pytest.raises(ValueError, match="refusing"):
+            overwrite_sink(df, spelled)
+        with pytest.raises(ValueError, match="refusing"):
+            materialize(df, "own_input", spelled, "mart_db")
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_stopped_write_leaves_the_earlier_mart(spark, scratch):
+    path = os.path.join(scratch, "mart")
+    materialize(spark.range(5), "stopped", path, "mart_db")
+    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        materialize(failing, "stopped", path, "mart_db")
+    assert spark.table("mart_db.stopped").count() == 5
+    assert materialize(spark.range(9), "stopped", path, "mart_db").count() == 9
+
+
 def test_register_keeps_and_replace_rebinds(spark, scratch):
     a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
     spark.range(3).write.parquet(a)
