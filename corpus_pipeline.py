@@ -32,7 +32,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def leave_out_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold an item of the benchmark."""
     items = decontamination.split_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return decontamination.drop_contaminated(docs, items)
+    return decontamination.drop_contaminated(docs, items, own_answers=False)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ knows its largest weight in each block, and only blocks whose largest weights
 could add up to the threshold are scored item by item.  For a whole batch of
 passages at once, each of these steps is a few array operations.
 
-A retrieved item counts only if runs of its words stand near the passage, for
-its question and for its answer.
+A retrieved item counts only if runs of its words stand near the passage: of its
+question and of its answer, or of both as one text where the benchmark has no
+answers of its own.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ class Index:
     entry_postings: np.ndarray  # first posting of each entry
     items: np.ndarray  # item of each posting
     weights: np.ndarray
-    passage: int  # words per passage
+    step: int  # words from one passage's start to the next; a passage has twice as many
     keys: list
     parts: list[list[np.ndarray]]  # word hashes of each item's question and answer
 
@@ -127,23 +128,31 @@ def overlap(part: np.ndarray, near: np.ndarray, run: int = 3) -> float:
     return len(wanted & runs(near)) / len(wanted)
 
 
-def search(index: Index, data: np.ndarray, offsets: np.ndarray, threshold: float, least: float) -> dict[tuple[int, int], tuple[float, float, float]]:
+def search(
+    index: Index, data: np.ndarray, offsets: np.ndarray, threshold: float, least: float, own_answers: bool
+) -> dict[tuple[int, int], tuple[float, float, float]]:
     """Best verified score, question and answer overlap of each text and item that match."""
     words, first = word_hashes(without_marks(data), offsets)
     counts = np.diff(first)
     text = np.repeat(np.arange(len(counts)), counts)
-    per_text = -(-counts // index.passage)
+    step = index.step
+    per_text = np.where(counts > 0, np.maximum(-(-counts // step) - 1, 1), 0)
     before = np.cumsum(per_text) - per_text
-    passage = before[text] + (np.arange(len(words)) - first[text]) // index.passage
+    # Passages overlap by half, so a word is in the one that starts in its own step and in the one before.
+    at_step = (np.arange(len(words)) - first[text]) // step
+    own, earlier = at_step < per_text[text], at_step > 0
+    passage = np.concatenate([(before[text] + at_step)[own], (before[text] + at_step - 1)[earlier]])
+    in_passages = np.concatenate([words[own], words[earlier]])
     out: dict[tuple[int, int], tuple[float, float, float]] = {}
-    for p, item, score in zip(*(x.tolist() for x in retrieve(index, words, passage, threshold)), strict=True):
+    for p, item, score in zip(*(x.tolist() for x in retrieve(index, in_passages, passage, threshold)), strict=True):
         row = int(np.searchsorted(before, p, "right")) - 1
         while not per_text[row]:
             row -= 1
-        at = first[row] + (p - before[row]) * index.passage
-        near = words[max(first[row], at - index.passage) : min(first[row + 1], at + 2 * index.passage)]
-        question, answer = (overlap(part, near) for part in index.parts[item])
-        if question >= least and answer >= least:
+        at = first[row] + (p - before[row]) * step
+        near = words[max(first[row], at - step) : min(first[row + 1], at + 3 * step)]
+        parts = index.parts[item]
+        if all(overlap(part, near) >= least for part in (parts if own_answers else [np.concatenate(parts)])):
+            question, answer = (overlap(part, near) for part in parts)
             out[row, item] = max(out.get((row, item), (0.0, 0.0, 0.0)), (score, question, answer))
     return out
 
@@ -176,15 +185,16 @@ def _indexes(items: DataFrame, key: str, question: str, answer: str) -> Iterator
 
 def find_contaminated(
     docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
-    question: str = "question", answer: str = "answer", threshold: float = 0.4, least: float = 0.6,
+    question: str = "question", answer: str = "answer", threshold: float = 0.4, least: float = 0.6, own_answers: bool = True,
 ) -> DataFrame:
     """One row per document and benchmark item found in it: ``key``, ``item_key``, ``score`` and both overlaps.
 
     ``threshold`` is the least part of an item's weight that one passage must
-    cover; since a passage is as long as the longest item, an item that is cut
-    by a passage's end still has half its weight on one side.  ``least`` is the
-    least share of the three-word runs of question and of answer that must
-    stand there.  A NULL or empty answer or question counts as covered; items
+    cover; passages are twice as long as the longest item and overlap by half,
+    so a copy lies whole in one of them.  ``least`` is the least share of the
+    three-word runs of question and of answer that must stand there.  Without
+    ``own_answers``, for items from :func:`split_items`, it is the share of the
+    runs of both together, since a last sentence may have only a few.  A NULL or empty answer or question counts as covered; items
     and documents without words match nothing.  Repeated documents are listed
     as often as they occur.
     """
@@ -197,7 +207,7 @@ def find_contaminated(
         def searched(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first, _, data, offsets in pieces(batch.column(1)):
-                    hits = search(shared.value, data, offsets, threshold, least)
+                    hits = search(shared.value, data, offsets, threshold, least, own_answers)
                     if hits:
                         rows = pa.array([first + row for row, _ in hits])
                         keys = pa.array([shared.value.keys[item] for _, item in hits])
@@ -210,7 +220,7 @@ def find_contaminated(
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id",
-    question: str = "question", answer: str = "answer", threshold: float = 0.4, least: float = 0.6,
+    question: str = "question", answer: str = "answer", threshold: float = 0.4, least: float = 0.6, own_answers: bool = True,
 ) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, as :func:`find_contaminated` finds them, with all their columns."""
     at = docs.columns.index(text)
@@ -221,7 +231,7 @@ def drop_contaminated(
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
                 for first, _, data, offsets in pieces(batch.column(at)):
-                    clean[[first + row for row, _ in search(shared.value, data, offsets, threshold, least)]] = False
+                    clean[[first + row for row, _ in search(shared.value, data, offsets, threshold, least, own_answers)]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(cleaned, docs.schema)

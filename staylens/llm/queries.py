@@ -92,7 +92,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they hold."""
     items = decontamination.split_items(_table(spark, data_dir, "benchmark"))
-    return decontamination.find_contaminated(_table(spark, data_dir, "documents"), items)
+    return decontamination.find_contaminated(_table(spark, data_dir, "documents"), items, own_answers=False)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
