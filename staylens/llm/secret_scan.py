@@ -37,11 +37,21 @@ class Rule:
 
 _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 
+# A private key reaches to its END line.  Where that is missing, it reaches to the end of the base64 text: lines of 16
+# or more characters, however they are quoted or escaped, and the padding or one shorter line after them.
+_BREAK = r"""(?:\\[nrt]|[\s\\"',;>#*|()-]|[+/]+(?=\s)|<br\x20?/?>)+"""
+_PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    "[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+    rf"""|(?:{_BREAK}(?:Proc-Type|DEK-Info):\x20?[^\s\\"'<]+)*"""
+    rf"(?:(?:{_BREAK}[A-Za-z0-9+/]{{16,}})+(?:=+|{_BREAK}[A-Za-z0-9+/]+=*)?|{_BREAK}[A-Za-z0-9+/]+=*\Z)?)"
+)
+
 RULES = (
     Rule("assign", _ASSIGNED + "([A-Za-z0-9+/_.=-]+)", _ASSIGNED + "[A-Za-z0-9+/_.=-]{8}", 8, 1),
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{12}", 16),
     Rule("hex", "[0-9a-f]+", "[0-9a-f]{32}", 32),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN "),
+    Rule("private_key", _PRIVATE_KEY, "-----BEGIN "),
     Rule("code_host", "gh[opsru]_[A-Za-z0-9]{36,}", "gh[opsru]_"),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]{10,}", "xox[abprs]-"),
 )
