@@ -284,9 +284,21 @@ def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 def keep_representatives(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """The document with the smallest key of every group that :func:`join_near_duplicates` finds, with all its columns.
 
-    Of rows that repeat a key one stays; rows with a NULL key all stay.
+    Here, different texts of one key count as documents of their own, so a text
+    is left out only for a copy of itself.  Of rows that repeat key and text one
+    stays; rows with a NULL key all stay.
     """
-    grouped = join_near_duplicates(docs, key, text, size, percent)
-    others = grouped.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_other")).distinct()
-    known = docs.where(F.col(key).isNotNull()).dropDuplicates([key])
-    return known.join(others, F.col(key) == F.col("_other"), "left_anti").union(docs.where(F.col(key).isNull()))
+    ensure_checkpoint_dir(docs.sparkSession)
+    known = docs.where(F.col(key).isNotNull())
+    hashes = known.groupBy(F.col(key).alias("_several")).agg(F.min(F.xxhash64(text)).alias("least"), F.max(F.xxhash64(text)).alias("most"))
+    several = hashes.where("least != most").select("_several").checkpoint()
+    own = F.col(key).cast("long")
+    if not several.isEmpty():
+        known = known.join(several, F.col(key) == F.col("_several"), "left")
+        own = F.when(F.col("_several").isNull(), own).otherwise(F.xxhash64(key, text))
+    known = known.withColumn("_own", own)
+    grouped = join_near_duplicates(known.select("_own", text), "_own", text, size, percent).select("_own", "component_id")
+    members = grouped.join(known.select("_own", F.col(key).alias("_key")).distinct(), "_own")
+    firsts = members.groupBy("component_id").agg(F.min(F.struct("_key", "_own")).alias("first")).select("first._own")
+    kept = known.join(firsts, "_own", "left_semi").dropDuplicates(["_own"]).select(*docs.columns)
+    return kept.union(docs.where(F.col(key).isNull()))

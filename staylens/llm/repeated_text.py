@@ -114,8 +114,8 @@ def _shared_triggers(docs: DataFrame, parts: int) -> DataFrame:
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around each shared trigger that windows with it can reach."""
     for batch in batches:
-        keys, shared = batch.column(0).to_numpy(), batch.column(2)
-        for first, last, data, offsets in pieces(batch.column(1)):
+        keys, owners, shared = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
+        for first, last, data, offsets in pieces(batch.column(2)):
             at, hashes = triggers(data, offsets)
             cuts = np.searchsorted(at, offsets)
             whole = data.tobytes()
@@ -132,10 +132,11 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [
                     pa.array(hashes[which].view(np.int64)),
                     pa.array(np.repeat(keys[first:last], counts)),
+                    pa.array(np.repeat(owners[first:last], counts)),
                     pa.array(begin - np.repeat(offsets[:-1], counts), pa.int32()),
                     pa.array([whole[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
                 ],
-                names=["trigger", "doc", "start", "bytes"],
+                names=["trigger", "doc", "owner", "start", "bytes"],
             )
 
 
@@ -146,8 +147,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     windows: set[bytes] = set()  # their windows
     waiting: set[bytes] = set()  # surroundings of the current document
     for batch in batches:
-        out: list[tuple[int, int, int]] = []
-        for t, d, start, near in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        out: list[tuple[int, int, int, int]] = []
+        for t, d, owner, start, near in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if t != trigger:
                 trigger, doc = t, d
                 known, windows, waiting = set(), set(), set()
@@ -159,19 +160,19 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 waiting = set()
             waiting.add(near)
             if near in known:
-                out.append((d, start, start + len(near)))
+                out.append((d, owner, start, start + len(near)))
             elif windows:
                 end = -1
                 for i in range(len(near) - LEAST + 1):
                     if near[i : i + LEAST] in windows:
                         if i > end:
-                            out.append((d, start + i, start + i + LEAST))
+                            out.append((d, owner, start + i, start + i + LEAST))
                         else:
-                            out[-1] = (d, out[-1][1], start + i + LEAST)
+                            out[-1] = (d, owner, out[-1][2], start + i + LEAST)
                         end = i + LEAST
         if out:
             columns = [pa.array(c, pa.int64()) for c in zip(*out, strict=True)]
-            yield pa.RecordBatch.from_arrays([columns[0], columns[1].cast(pa.int32()), columns[2].cast(pa.int32())], names=["doc", "start", "end"])
+            yield pa.RecordBatch.from_arrays([*columns[:2], columns[2].cast(pa.int32()), columns[3].cast(pa.int32())], names=["doc", "owner", "start", "end"])
 
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -186,17 +187,18 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     plain = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
-    known = plain.where("doc is not null")
-    digests = known.select("doc", F.md5(F.col("body").cast("binary")).alias("digest"), F.xxhash64("body").alias("owner"), F.octet_length("body").alias("size"))
+    # A document may have several texts, so each text goes by its hash as well.
+    known = plain.where("doc is not null").withColumn("owner", F.xxhash64("body"))
+    digests = known.select("doc", F.md5(F.col("body").cast("binary")).alias("digest"), "owner", F.octet_length("body").alias("size"))
     digests = digests.checkpoint()
     firsts = digests.groupBy("digest").agg(F.min("doc").alias("doc"), F.min("owner").alias("owner"))
     copies = digests.where(F.col("size") >= LEAST).join(firsts.select("digest", F.col("doc").alias("first")), "digest").where("doc > first")
-    shared = _shared_triggers(known, max(_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))).join(firsts, "owner").select("doc", "shared")
+    shared = _shared_triggers(known, max(_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))).join(firsts, "owner").select("doc", "owner", "shared")
     # Both joins with the texts shuffle them alike, so Spark does it once.
-    near = known.join(shared, "doc").select("doc", "body", "shared").mapInArrow(_surroundings, "trigger long, doc long, start int, bytes binary")
+    near = known.join(shared, ["doc", "owner"]).select("doc", "owner", "body", "shared").mapInArrow(_surroundings, "trigger long, doc long, owner long, start int, bytes binary")
     ordered = near.repartition("trigger").sortWithinPartitions("trigger", "doc")
-    ranges = ordered.mapInArrow(_repeats, "doc long, start int, end int").union(copies.select("doc", F.lit(0), "size"))
-    ranges = ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = ordered.mapInArrow(_repeats, "doc long, owner long, start int, end int").union(copies.select("doc", "owner", F.lit(0), "size"))
+    ranges = ranges.groupBy("doc", "owner").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,4 +220,4 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     schema = T.StructType([T.StructField(key, T.LongType()), *[T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")], T.StructField("kept", T.BinaryType())])
     unknown = plain.where("doc is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
-    return known.join(ranges, "doc", "left").select("doc", "body", "ranges").union(unknown).mapInArrow(cut, schema)
+    return known.join(ranges, ["doc", "owner"], "left").select("doc", "body", "ranges").union(unknown).mapInArrow(cut, schema)
