@@ -131,7 +131,7 @@ def _all(conditions: list[Column]) -> Column:
 
 
 def learn_rules(
-    labelled: DataFrame, label: str, fold: Column, cuts: int = 24, precision: float = 0.97, longest: int = 3, most: int = 8
+    labelled: DataFrame, label: str, fold: Column, cuts: int = 24, precision: float = 0.97, longest: int = 3
 ) -> list[list[Condition]]:
     """Rules that reject documents labelled 0, each a list of conditions that all hold.
 
@@ -162,7 +162,7 @@ def learn_rules(
     )
     rules: list[list[Condition]] = []
     rest = counts
-    while len(rules) < most:
+    while True:
         rule: list[Condition] = []
         covered = rest.where(~F.col("prunes"))
         best = (0.0, 0.0)
