@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, decontamination, near_duplicates, quality_model, quality_rules, repeated_text, secret_scan, sharding, toxicity, warc
+from staylens.llm import bpe, decontamination, fill_in_middle, near_duplicates, quality_model, quality_rules, repeated_text, secret_scan, sharding, toxicity, warc
 from staylens.sources.storage import shared_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -104,3 +104,18 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands in an earlier one, and a digest of the rest."""
     cleaned = repeated_text.drop_repeats(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for filling gaps, with digests of what is written and of the text rebuilt from it."""
+    moved = fill_in_middle.rearrange(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(F.col("rearranged"), F.col("form"))
+    return moved.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("rearranged").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
