@@ -38,17 +38,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser.add_argument("data_dir", help="folder holding stays, hotel_weather and hotels")
     parser.add_argument("--storage-root", help="where marts are stored (default: the warehouse folder)")
     parser.add_argument("--database", help="database the marts are bound in")
+    parser.add_argument("--stays-path", help="the stays feed, where it lies outside data_dir")
+    parser.add_argument("--stays-format", help="format of the stays feed (default: parquet)")
+    parser.add_argument("--weather-path", help="the weather feed, where it lies outside data_dir")
+    parser.add_argument("--weather-format", help="format of the weather feed (default: parquet)")
+    parser.add_argument("--storage-format", help="format of every table that the job stores (default: parquet)")
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
     args = parser.parse_args(argv)
     session = spark or SparkSession.builder.appName(f"staylens-{args.job}").getOrCreate()
     fn = all_jobs[args.job]
     accepted = inspect.signature(fn).parameters
-    kwargs = {}
-    if args.storage_root and "storage_root" in accepted:
-        kwargs["storage_root"] = args.storage_root
-    if args.database and "database" in accepted:
-        kwargs["database"] = args.database
+    places = ["storage_root", "database", "stays_path", "stays_format", "weather_path", "weather_format", "storage_format"]
+    kwargs = {name: value for name in places if name in accepted and (value := getattr(args, name))}
     result = fn(session, args.data_dir, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

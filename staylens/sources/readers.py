@@ -39,31 +39,27 @@ def dataset_path(root: str, name: str, suffix: str = ".parquet") -> str:
 
 @dataclass(frozen=True)
 class RawInputs:
-    """Lazy handles on the three raw datasets found under one root folder."""
+    """Lazy handles on the three raw datasets.
+
+    They lie under one root folder, save for feeds that are delivered to a
+    place of their own, given by ``stays_path`` and ``weather_path``.
+    """
 
     spark: SparkSession
     root: str
     stays_format: str = "parquet"
     weather_format: str = "parquet"
     suffix: str = ".parquet"
-
-    @property
-    def stays_path(self) -> str:
-        return dataset_path(self.root, STAYS, self.suffix)
-
-    @property
-    def weather_path(self) -> str:
-        return dataset_path(self.root, WEATHER, self.suffix)
-
-    @property
-    def hotels_path(self) -> str:
-        return dataset_path(self.root, HOTELS, self.suffix)
+    stays_path: str | None = None
+    weather_path: str | None = None
 
     def stays(self) -> DataFrame:
-        return read_files(self.spark, self.stays_path, self.stays_format)
+        path = self.stays_path or dataset_path(self.root, STAYS, self.suffix)
+        return read_files(self.spark, path, self.stays_format)
 
     def weather(self) -> DataFrame:
-        return read_files(self.spark, self.weather_path, self.weather_format)
+        path = self.weather_path or dataset_path(self.root, WEATHER, self.suffix)
+        return read_files(self.spark, path, self.weather_format)
 
     def hotels(self) -> DataFrame:
-        return read_files(self.spark, self.hotels_path, "parquet")
+        return read_files(self.spark, dataset_path(self.root, HOTELS, self.suffix), "parquet")

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_VERSION = re.compile(r"^run-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
 
 
 def _check_name(name: str) -> str:
@@ -24,6 +25,12 @@ def _check_name(name: str) -> str:
     return name
 
 
+def _sql_text(value: str) -> str:
+    """A text as a SQL literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _folder(spark: SparkSession, path) -> str:
     """A path as the file system names it: absolute, unencoded and ending in a slash."""
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -53,11 +60,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
-    """True when a file source in the plan of ``df`` lies at, below or above ``path``."""
+    """True when a file source in the plan of ``df``, subqueries included, lies at, below or above ``path``."""
     spark = df.sparkSession
     target = _folder(spark, spark._jvm.org.apache.hadoop.fs.Path(path))
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+    plan = df._jdf.queryExecution().analyzed()
+    inner = plan.subqueriesAll()
+    leaves = [found.apply(i) for part in (plan, *(inner.apply(i) for i in range(inner.size()))) for found in [part.collectLeaves()] for i in range(found.size())]
+    for leaf in leaves:
         if leaf.getClass().getSimpleName() != "LogicalRelation" or leaf.relation().getClass().getSimpleName() != "HadoopFsRelation":
             continue
         roots = leaf.relation().location().rootPaths()
@@ -111,13 +120,34 @@ def register_table(
     full = _qualified(name, database)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(database)}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING {fmt} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING {fmt} LOCATION {_sql_text(path)}")
     if partitioned:
         spark.catalog.recoverPartitions(full)
     spark.catalog.refreshTable(full)
     return full
 
 
+def _details(spark: SparkSession, full: str) -> dict[str, str]:
+    """What the catalog knows of a table besides its columns."""
+    return {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
+
+
+def table_format(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """Format of a table's stored files, in lower case."""
+    return _details(spark, _qualified(name, database))["Provider"].lower()
+
+
+def _can_move(spark: SparkSession, full: str, path: str, fmt: str) -> bool:
+    """True when the table could hold the data at ``path`` as it is declared."""
+    if not spark.catalog.tableExists(full):
+        return False
+    details = _details(spark, full)
+    if details.get("Type") != "EXTERNAL" or details["Provider"].lower() != fmt.lower() or "# Partition Information" in details:
+        return False
+    declared = spark.table(full).schema
+    return declared == spark.read.format(fmt).load(path).schema
+
+
 def replace_table(
     spark: SparkSession,
     name: str,
@@ -128,13 +158,19 @@ def replace_table(
 ) -> str:
     """Bind ``name`` to the data at ``path``, replacing any earlier binding.
 
-    Dropping an external table keeps its files, so only the binding changes.
+    Only the binding changes; files of an external table are kept.  Where format
+    and columns stay the same it is a single catalog update, so the name is
+    never without a table.
     """
     full = _qualified(name, database)
     if fmt == "delta":
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(database)}")
-        spark.sql(f"CREATE OR REPLACE TABLE {full} USING delta LOCATION '{path}'")
+        spark.sql(f"CREATE OR REPLACE TABLE {full} USING delta LOCATION {_sql_text(path)}")
+        return full
+    if not partitioned and _can_move(spark, full, path, fmt):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION {_sql_text(path)}")
+        spark.catalog.refreshTable(full)
         return full
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     return register_table(spark, name, path, fmt, database, partitioned)
@@ -176,6 +212,24 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/run-{uuid.uuid4()}"
 
 
+def empty_earlier_versions(spark: SparkSession, name: str, path: str, database: str | None = None) -> int:
+    """Overwrite every version of a table below ``path`` but the one its name is bound to with no rows.
+
+    Versions of writes that were stopped count too.  Queries that still read an
+    earlier version fail or miss rows.  Returns the number of such versions.
+    """
+    full = _qualified(name, database)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    current = _folder(spark, hadoop.Path(hadoop.Path(_details(spark, full)["Location"]).toUri()))
+    folder = hadoop.Path(path)
+    found = [f.getPath() for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder) if f.isDirectory()]
+    earlier = [f for f in found if _VERSION.match(f.getName()) and _folder(spark, f) != current]
+    nothing = spark.createDataFrame([], spark.table(full).schema)
+    for version in earlier:
+        overwrite_sink(nothing, f"{path.rstrip('/')}/{version.getName()}", table_format(spark, full))
+    return len(earlier)
+
+
 def mart_location(root: str, database: str, name: str) -> str:
     """Conventional location of mart ``database.name`` below a storage root."""
     return f"{root.rstrip('/')}/{_check_name(database)}/{_check_name(name)}"

@@ -47,6 +47,18 @@ def test_overwrite_refuses_own_input_and_keeps_data(spark, scratch):
     assert spark.read.parquet(path).count() == 5
 
 
+def test_overwrite_refuses_a_target_that_a_subquery_reads(spark, scratch):
+    path = os.path.join(scratch, "listed")
+    spark.range(5).write.parquet(path)
+    spark.read.parquet(path).createOrReplaceTempView("listed_ids")
+    df = spark.sql("SELECT id FROM range(9) WHERE id IN (SELECT id FROM listed_ids WHERE id > (SELECT min(id) FROM listed_ids))")
+    with pytest.raises(ValueError, match="refusing"):
+        overwrite_sink(df, path)
+    with pytest.raises(ValueError, match="refusing"):
+        materialize(df, "listed", path, "mart_db")
+    assert df.count() == 4
+
+
 @pytest.mark.parametrize("folder", ["with space", "50%25 off", "größe"])
 def test_own_input_is_recognised_however_its_path_is_spelled(spark, scratch, folder):
     path = os.path.join(scratch, folder)
