@@ -29,36 +29,42 @@ from staylens.llm.text import mix, pieces, word_hashes
 
 SAMPLES = 128
 
-_SEEDS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (3, SAMPLES), dtype=np.uint64)
-_ROWS = 2048  # rows of SAMPLES numbers handled at once, so that they stay in the processor's cache
+_SEEDS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (3, SAMPLES), dtype=np.uint64) | np.uint64(1)
+_ROWS = 256  # rows of SAMPLES numbers handled at once, so that they stay in the processor's cache
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def _halves(words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 32-bit numbers per word and draw."""
-    h = mix(words[:, None] * (seeds | np.uint64(1)) + seeds)
-    return h >> _HALF, h & _LOW
+def _halves(words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Two independent 32-bit numbers (signed) per word and draw."""
+    h = words[:, None] * seeds
+    h ^= h >> _HALF
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    h ^= h >> _HALF
+    return h.view(np.int32).reshape(*h.shape, 2)
 
 
 def _uniform(bits: np.ndarray) -> np.ndarray:
     """Numbers in the open interval from 0 to 1."""
-    return (bits.astype(np.float64) + 0.5) * 2.0**-32
+    return (bits + (2.0**31 + 0.5)) * 2.0**-32
+
+
+def _gamma(bits: np.ndarray) -> np.ndarray:
+    """Numbers with the distribution Gamma(2, 1)."""
+    return -np.log(_uniform(bits[..., 0]) * _uniform(bits[..., 1]))
 
 
 def _draws(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Score (high half) and identity (low half) of each word with its count, one column per draw."""
-    u1, u2 = _halves(words, _SEEDS[0])
-    r = -np.log(_uniform(u1) * _uniform(u2))
-    u3, u4 = _halves(words, _SEEDS[1])
-    c = -np.log(_uniform(u3) * _uniform(u4))
-    u5, own = _halves(words, _SEEDS[2])
-    b = _uniform(u5)
+    r, c = (_gamma(_halves(words, seeds)) for seeds in _SEEDS[:2])
+    last = _halves(words, _SEEDS[2])
+    b = _uniform(last[..., 0])
     t = np.floor(np.log(counts)[:, None] / r + b)
-    score = (c * np.exp(-r * (t - b + 1))).astype(np.float32)
-    identity = (own + t.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B1)) & _LOW
+    out = np.empty((*r.shape, 2), np.uint32)
     # Positive floats order like their bits, so one minimum finds the lowest score and says whose it is.
-    return score.view(np.uint32).astype(np.uint64) << _HALF | identity
+    out[..., 1] = (c * np.exp(r * (b - t - 1))).astype(np.float32).view(np.uint32)
+    out[..., 0] = last[..., 1] + t.astype(np.int32) * np.int32(0x1E3779B1)
+    return out.view(np.uint64)[..., 0]
 
 
 def sample_terms(words: np.ndarray, first: np.ndarray) -> np.ndarray:
