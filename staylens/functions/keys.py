@@ -28,6 +28,11 @@ def is_canonical_key(id_text: Column | str) -> Column:
     return F.coalesce((k >= 0) & (t == k.cast("string")), F.lit(False))
 
 
+def stripped_text(text: Column | str) -> Column:
+    """Text without white space at both ends."""
+    return F.regexp_replace(_col(text), r"^\p{javaWhitespace}+|\p{javaWhitespace}+\z", "")
+
+
 def normalized_text(text: Column | str) -> Column:
     """Text with white space at both ends removed and lower-cased, for loose matching."""
-    return F.lower(F.regexp_replace(_col(text), r"^\p{javaWhitespace}+|\p{javaWhitespace}+\z", ""))
+    return F.lower(stripped_text(text))

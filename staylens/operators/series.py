@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import cast_date, days_in_month, has_date_shape, lenient_date, month_label, strict_date
-from staylens.functions.keys import hotel_key
+from staylens.functions.keys import hotel_key, stripped_text
 
 IDENTITY = ["id", "name", "address"]
 EXTREMES_KEY = [*IDENTITY, "year", "month"]
@@ -189,3 +189,54 @@ def reading_gaps(weather: DataFrame) -> DataFrame:
         F.coalesce(F.max("missing_before"), F.lit(0)).alias("longest_gap_days"),
         F.count_if(F.col("missing_before") > 0).alias("gaps"),
     )
+
+
+def daily_series(weather: DataFrame) -> DataFrame:
+    """One temperature for every day from a hotel's first usable reading to its last.
+
+    A day with readings has the highest of them and ``gap_days`` 0.  Other days
+    lie on the straight line between the nearest days with readings, and
+    ``gap_days`` is the number of such days in a row.  Each known day generates
+    the gap that follows it, so a window over a hotel sorts only known days
+    however long its span is.
+    """
+    known = usable_readings(weather).groupBy("hotel_key", "reading_date").agg(F.max("avg_tmpr_c").alias("t"))
+    order = Window.partitionBy("hotel_key").orderBy("reading_date")
+    known = known.select("*", F.lead("reading_date").over(order).alias("next_day"), F.lead("t").over(order).alias("next_t"))
+    steps = F.datediff("next_day", "reading_date")
+    filled = known.select("*", steps.alias("steps"), F.explode(F.sequence(F.lit(0), F.coalesce(steps, F.lit(1)) - 1)).alias("step"))
+    between = F.col("t") + (F.col("next_t") - F.col("t")) * F.col("step") / F.col("steps")
+    gap = F.col("step") > 0
+    return filled.select(
+        "hotel_key",
+        F.date_add("reading_date", F.col("step")).alias("day"),
+        F.when(gap, between).otherwise(F.col("t")).alias("temperature"),
+        F.when(gap, F.col("steps") - 1).otherwise(0).alias("gap_days"),
+    )
+
+
+def name_history(weather: DataFrame) -> DataFrame:
+    """Every name that a hotel's readings carried, with the days it was valid.
+
+    Readings count if they have a numeric key, a strict date and a name that is
+    not blank, with or without a temperature.  Of several names on one day the
+    first in binary order holds.  A period starts where the name differs from
+    that of the hotel's previous day with readings, so a name that returns
+    starts a new one; it ends the day before the next, the latest never.
+    """
+    days = (
+        weather.where(has_date_shape("wthr_date"))
+        .select(hotel_key("id").alias("hotel_key"), cast_date("wthr_date").alias("day"), stripped_text("name").alias("name"))
+        .where("hotel_key is not null and day is not null and name != ''")
+        .groupBy("hotel_key", "day")
+        .agg(F.min("name").alias("name"))
+    )
+    order = Window.partitionBy("hotel_key").orderBy("day")
+    changes = days.withColumn("before", F.lag("name").over(order)).where(~F.col("before").eqNullSafe(F.col("name")))
+    return changes.select(
+        "hotel_key",
+        F.row_number().over(order).alias("version"),
+        "name",
+        F.col("day").alias("valid_from"),
+        F.date_sub(F.lead("day").over(order), 1).alias("valid_to"),
+    )

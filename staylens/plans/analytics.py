@@ -2,9 +2,10 @@
 
 Monthly profiles, quantiles (exact and sketched), distinct users (exact and
 sketched), busiest hotels with their temperatures, countries, booking lead
-times, stay lengths, temperature anomalies and reading gaps; identity
-resolution of hotel spellings; the check-out temperature forecast and its
-backtest; climate types.
+times, stay lengths, temperature anomalies and reading gaps; daily temperatures
+without gaps; names over time; hotels nearby and hotels booked together;
+identity resolution of hotel spellings; the check-out temperature forecast and
+its backtest; climate types.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import month_index_label
-from staylens.operators import climate, identity, intervals, series, sketches
+from staylens.operators import alike, climate, identity, intervals, nearest, series, sketches
 from staylens.plans import reports
 from staylens.sources.readers import RawInputs
+from staylens.sources.storage import default_storage_root, mart_location, materialize
+
+DAILY_SERIES_MART = "hotel_daily_temperature"
 
 
 def monthly_temperature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +151,30 @@ def stay_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_gaps_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span, covered days, missing days and longest gap of each hotel's usable readings."""
     return series.reading_gaps(RawInputs(spark, data_dir).weather())
+
+
+def daily_temperature_series(
+    spark: SparkSession, data_dir: str, storage_root: str | None = None, database: str = reports.DEFAULT_DATABASE
+) -> DataFrame:
+    """A temperature for every day of each hotel's span, gaps filled in, stored as ``hotel_daily_temperature``."""
+    path = mart_location(default_storage_root(spark, storage_root), database, DAILY_SERIES_MART)
+    return materialize(series.daily_series(RawInputs(spark, data_dir).weather()), DAILY_SERIES_MART, path, database)
+
+
+def hotel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name the weather feed has used for a hotel, with the days it was valid."""
+    return series.name_history(RawInputs(spark, data_dir).weather())
+
+
+def nearest_hotels(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The five nearest other hotels of every register hotel, to borrow weather from or to send guests to."""
+    near = nearest.nearest_places(RawInputs(spark, data_dir).hotels(), "id", "latitude", "longitude", k)
+    return near.select(F.col("place").alias("hotel_id"), "rank", F.col("neighbour").alias("neighbour_id"), "distance_km")
+
+
+def hotels_booked_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten hotels that share the largest part of their users with each hotel."""
+    similar = alike.most_alike(RawInputs(spark, data_dir).stays(), "hotel_id", "user_id", k)
+    return similar.select(
+        F.col("item").alias("hotel_id"), "rank", F.col("other").alias("other_hotel_id"), F.col("common").alias("common_users"), "similarity"
+    )
