@@ -106,7 +106,7 @@ def fingerprint(docs: DataFrame, text: str = "text", out: str = "fingerprint") -
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in pieces(batch.column(at), 2 << 20):
+            for first, last, data, offsets in pieces(batch.column(at)):
                 samples = sample_terms(*word_hashes(data, offsets))
                 ends = pa.array(np.arange(0, samples.size + 1, SAMPLES, dtype=np.int32))
                 column = pa.ListArray.from_arrays(ends, pa.array(samples.ravel()))
