@@ -1,31 +1,29 @@
 """Marts kept current by merging new batches instead of rebuilding them.
 
-Each mart is stored partitioned by month and rewritten with dynamic partition
-overwrite, so a batch only rewrites the month partitions it touches.  Merged
-rows are checkpointed to the shared folder before they are written back, so a
-write never reads the partition it replaces.
+Each mart is a :class:`~staylens.sources.months.MonthlyTable`: a batch reads and
+rewrites only the months it touches, and all of them change in one step.  A
+merge that was stopped at any point can be repeated.
 
 * :class:`MonthlyExtremesMart` folds late readings into the monthly extremes:
   max and min are idempotent, so merging a batch twice changes nothing.
 * :class:`VisitRanksMart` adds batch visit counts.  Counts are not idempotent,
-  so each batch's counts are first recorded under its batch id (overwriting
-  any earlier attempt); a month's totals are the sum over recorded batches,
-  so replaying a batch after a restart counts it once.
-* :class:`ExtendedStayMart` recomputes only the long stays that a batch of
-  late readings touches, from every reading recorded so far.  Each merge writes
-  a new version and then switches the name to it, so a stopped merge can be
-  repeated.
+  so each batch's counts are first recorded under its batch id (replacing any
+  earlier attempt); a month's totals are the sum over recorded batches, so
+  replaying a batch after a restart counts it once.
+* :class:`ExtendedStayMart` records the long stays and readings of each batch
+  by month and recomputes only the stays that are new or that new readings
+  touch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import month_index
 from staylens.operators import intervals, ranking, series
-from staylens.sources.storage import ensure_checkpoint_dir, new_version, replace_table
+from staylens.sources.months import MonthlyTable, months_of
+from staylens.sources.storage import ensure_checkpoint_dir
 
 EXTREMES_SCHEMA = (
     "id string, name string, address string, max_temp double, min_temp double, year int, month int"
@@ -33,7 +31,10 @@ EXTREMES_SCHEMA = (
 EXTREMES_COLUMNS = ["id", "name", "address", "year", "month", "max_temp", "min_temp"]
 RANKS_SCHEMA = "hotel_id bigint, visit_count bigint, rank int, month_visited string"
 RANKS_COLUMNS = ["hotel_id", "month_visited", "visit_count", "rank"]
-CONTRIBUTIONS_SCHEMA = "hotel_id bigint, month_visited string, visit_count bigint, batch_id string"
+STAY_WEATHER_SCHEMA = (
+    "hotel_id bigint, srch_ci string, srch_co string, avg_temperature decimal(3,2), weather_trend decimal(3,2), "
+    "check_in_temperature double, check_out_temperature double, check_in_month int"
+)
 STAY_WEATHER_COLUMNS = [
     "hotel_id",
     "srch_ci",
@@ -45,188 +46,128 @@ STAY_WEATHER_COLUMNS = [
 ]
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
+class _Mart:
+    """A monthly table that is also bound to a name, where it has one."""
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-class _PartitionedMart:
-    def __init__(self, spark: SparkSession, path: str, name: str, database: str, schema: str, columns: list[str]):
+    def __init__(self, spark: SparkSession, path: str, name: str | None, database: str, schema: str, by: list[str], columns: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name
         self.database = database
-        self.schema = schema
+        self.table = MonthlyTable(spark, path, schema, by)
         self.columns = columns
         ensure_checkpoint_dir(spark)
 
-    def stored(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def _bind(self, partition_by: Sequence[str]) -> None:
-        full = f"{self.database}.{self.name}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        self.spark.sql(
-            f"CREATE TABLE {full} ({self.schema}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
-            f"LOCATION '{self.path}'"
-        )
-        self.spark.catalog.recoverPartitions(full)
-        self.spark.catalog.refreshTable(full)
+    def _replace(self, df: DataFrame, months: list[tuple] = (), whole: bool = False) -> None:
+        self.table.replace(df, months, whole)
+        if self.name:
+            self.table.bind(self.name, self.database)
 
     def read(self) -> DataFrame:
-        """The mart as read through its name."""
-        return self.spark.table(f"{self.database}.{self.name}").select(*self.columns)
+        """The mart as read through its name, or from its files where it has none."""
+        stored = self.spark.table(f"{self.database}.{self.name}") if self.name else self.table.current()
+        return stored.select(*self.columns)
 
 
-class MonthlyExtremesMart(_PartitionedMart):
-    """Monthly extremes per hotel identity, partitioned by (year, month)."""
+class MonthlyExtremesMart(_Mart):
+    """Monthly extremes per hotel identity, stored by (year, month)."""
 
-    PARTITIONS = ("year", "month")
-
-    def __init__(self, spark: SparkSession, path: str, name: str = "hotel_weather_temp", database: str = "hotel_reports"):
-        super().__init__(spark, path, name, database, EXTREMES_SCHEMA, EXTREMES_COLUMNS)
+    def __init__(self, spark: SparkSession, path: str, name: str | None = "hotel_weather_temp", database: str = "hotel_reports"):
+        super().__init__(spark, path, name, database, EXTREMES_SCHEMA, ["year", "month"], EXTREMES_COLUMNS)
 
     def build(self, weather: DataFrame) -> None:
         """Replace the mart with the extremes of ``weather``."""
-        series.monthly_extremes(weather).write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(self.path)
-        self._bind(self.PARTITIONS)
+        self._replace(series.monthly_extremes(weather), whole=True)
 
     def merge(self, batch: DataFrame) -> None:
-        """Fold a batch of readings into the groups it touches; other months are not rewritten."""
-        incoming = series.monthly_extremes(batch)
-        touched = incoming.select(*self.PARTITIONS).distinct()
-        current = self.stored()
-        current = current.join(touched, _null_safe_match(current, touched, self.PARTITIONS), "left_semi")
-        merged = (
-            current.select(*EXTREMES_COLUMNS)
-            .unionByName(incoming.select(*EXTREMES_COLUMNS))
-            .groupBy(*series.EXTREMES_KEY)
-            .agg(F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp"))
-            .checkpoint(eager=True)
-        )
-        overwrite_partitions(merged, self.path, self.PARTITIONS)
-        self._bind(self.PARTITIONS)
-
-
-class VisitRanksMart(_PartitionedMart):
-    """Visit counts and ranks per hotel and month, partitioned by month, merged per batch."""
-
-    PARTITIONS = ("month_visited",)
-
-    def __init__(self, spark: SparkSession, path: str, name: str = "hotel_months_count", database: str = "hotel_reports"):
-        super().__init__(spark, path, name, database, RANKS_SCHEMA, RANKS_COLUMNS)
-        self.contributions_path = f"{self.path}__batches"
-
-    def _record(self, batch_id: str, stays: DataFrame) -> DataFrame:
-        counts = intervals.monthly_visit_counts(stays).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(counts, self.contributions_path, ["batch_id"])
-        return self.spark.read.schema(CONTRIBUTIONS_SCHEMA).parquet(self.contributions_path)
+        """Fold a batch of readings into the groups it touches; other months are neither read nor rewritten."""
+        incoming = series.monthly_extremes(batch).checkpoint()
+        current = self.table.current(months_of(incoming, self.table.by))
+        merged = current.unionByName(incoming).groupBy(*series.EXTREMES_KEY)
+        self._replace(merged.agg(F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp")))
+
+
+class VisitRanksMart(_Mart):
+    """Visit counts and ranks per hotel and month, stored by month, merged per batch."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = "hotel_months_count", database: str = "hotel_reports"):
+        super().__init__(spark, path, name, database, RANKS_SCHEMA, ["month_visited"], RANKS_COLUMNS)
+        recorded = "hotel_id bigint, visit_count bigint, month_visited string, batch_id string"
+        self.recorded = MonthlyTable(spark, f"{self.path}__batches", recorded, ["month_visited", "batch_id"])
 
     def applied_batches(self) -> list[str]:
         """Batch ids whose counts are recorded."""
-        rows = self.spark.read.schema(CONTRIBUTIONS_SCHEMA).parquet(self.contributions_path).select("batch_id").distinct()
-        return sorted(r.batch_id for r in rows.collect())
+        return sorted(r.batch_id for r in self.recorded.current().select("batch_id").distinct().collect())
+
+    def _apply(self, batch_id: str, stays: DataFrame, whole: bool) -> None:
+        counts = intervals.monthly_visit_counts(stays).withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        self.recorded.replace(counts, whole=whole)
+        recorded = self.recorded.current(months_of(counts, self.table.by))
+        totals = recorded.groupBy("hotel_id", "month_visited").agg(F.sum("visit_count").cast("long").alias("visit_count"))
+        order = [F.col("visit_count").desc(), F.col("hotel_id").asc_nulls_last()]
+        self._replace(ranking.rank_within_groups(totals, ["month_visited"], order), whole=whole)
 
     def apply(self, batch_id: str, stays: DataFrame) -> None:
         """Record a batch's counts under its id and re-rank the months it touches."""
-        recorded = self._record(batch_id, stays)
-        touched = recorded.where(F.col("batch_id") == batch_id).select("month_visited").distinct()
-        totals = (
-            recorded.join(touched, "month_visited", "left_semi")
-            .groupBy("hotel_id", "month_visited")
-            .agg(F.sum("visit_count").cast("long").alias("visit_count"))
-        )
-        order = [F.col("visit_count").desc(), F.col("hotel_id").asc_nulls_last()]
-        ranked = ranking.rank_within_groups(totals, ["month_visited"], order)
-        overwrite_partitions(ranked.select(*RANKS_COLUMNS), self.path, self.PARTITIONS)
-        self._bind(self.PARTITIONS)
+        self._apply(batch_id, stays, whole=False)
 
     def build(self, stays: DataFrame, batch_id: str = "initial") -> None:
-        """Start the mart from an initial load, recorded as its own batch."""
-        self.apply(batch_id, stays)
+        """Start the mart anew from an initial load, recorded as its own batch; earlier batches no longer count."""
+        self._apply(batch_id, stays, whole=True)
 
 
-class ExtendedStayMart:
-    """Extended-stay weather mart kept current as late weather readings arrive.
+class ExtendedStayMart(_Mart):
+    """Extended-stay weather mart kept current as stays and weather readings arrive, in any order.
 
-    The qualifying long stays are stored once when the mart is built; each
-    batch then only joins its own readings against them to find the stays it
-    touches, and recomputes those from every reading recorded so far.
+    Long stays are recorded in every month they touch and readings in theirs.
+    A batch finds the stays it touches in the months of its own readings and
+    recomputes them from the readings of the months they span; no other month
+    is read.
     """
 
-    READINGS_SCHEMA = "id string, wthr_date string, avg_tmpr_c double, batch_id string"
-    STAYS_SCHEMA = "hotel_id bigint, srch_ci string, srch_co string, check_in date, check_out date"
-
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        name: str = "hotel_weather_and_trend",
+        name: str | None = "hotel_weather_and_trend",
         database: str = "hotel_reports",
         min_nights: int = 7,
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.readings_path = f"{self.path}__readings"
-        self.stays_path = f"{self.path}__stays"
-        self.name = name
-        self.database = database
+        super().__init__(spark, path, name, database, STAY_WEATHER_SCHEMA, ["check_in_month"], STAY_WEATHER_COLUMNS)
+        stays = "hotel_id bigint, srch_ci string, srch_co string, check_in date, check_out date, month int, batch_id string"
+        readings = "hotel_key bigint, reading_date date, wthr_date string, avg_tmpr_c double, month int, batch_id string"
+        self.stays = MonthlyTable(spark, f"{self.path}__stays", stays, ["month", "batch_id"])
+        self.readings = MonthlyTable(spark, f"{self.path}__readings", readings, ["month", "batch_id"])
         self.min_nights = min_nights
-        ensure_checkpoint_dir(spark)
-
-    def _record(self, batch_id: str, weather: DataFrame) -> DataFrame:
-        cols = ["id", "wthr_date", "avg_tmpr_c"]
-        overwrite_partitions(weather.select(*cols).withColumn("batch_id", F.lit(batch_id)), self.readings_path, ["batch_id"])
-        return self.spark.read.schema(self.READINGS_SCHEMA).parquet(self.readings_path)
-
-    def _stays(self) -> DataFrame:
-        return self.spark.read.schema(self.STAYS_SCHEMA).parquet(self.stays_path)
 
-    def _compute(self, stays: DataFrame, readings: DataFrame) -> DataFrame:
-        summary = intervals.stay_weather_summary(
-            intervals.interval_join(stays, intervals.keyed_readings(readings, with_temperature_only=True))
-        )
-        return intervals.extended_stay_columns(summary)
-
-    def read(self) -> DataFrame:
-        return self.spark.table(f"{self.database}.{self.name}").select(*STAY_WEATHER_COLUMNS)
+    def _apply(self, batch_id: str, stays: DataFrame | None, weather: DataFrame, whole: bool) -> None:
+        batch = F.lit(batch_id).alias("batch_id")
+        readings = intervals.keyed_readings(weather, with_temperature_only=True)
+        readings = readings.select("*", month_index("reading_date").alias("month"), batch).checkpoint()
+        self.readings.replace(readings, whole=whole)
+        # Stays that are already recorded: those with a new reading of their hotel between their dates.
+        stay = [*intervals.STAY_KEY, "check_in", "check_out"]
+        known = self.stays.current([] if whole else months_of(readings, ["month"])).drop("batch_id")
+        touched = known.join(readings, (F.col("hotel_id") == F.col("hotel_key")) & (known["month"] == readings["month"]) & F.col("reading_date").between(F.col("check_in"), F.col("check_out")))
+        touched = touched.select(*stay)
+        if stays is not None:
+            new = intervals.distinct_valid_stays(stays, self.min_nights).checkpoint()
+            span = F.explode(F.sequence(month_index("check_in"), month_index("check_out"))).alias("month")
+            self.stays.replace(new.select(*stay, span, batch), whole=whole)
+            touched = touched.unionByName(new.select(*stay))
+        touched = touched.distinct().checkpoint()
+        months = touched.select(F.explode(F.sequence(month_index("check_in"), month_index("check_out"))).alias("month"))
+        summary = intervals.stay_weather_summary(intervals.interval_join(touched, self.readings.current(months_of(months, ["month"])).drop("month")))
+        check_in_month = month_index(F.to_date("srch_ci")).alias("check_in_month")
+        recomputed = intervals.extended_stay_columns(summary).select("*", check_in_month)
+        rewritten = months_of(touched.select(check_in_month), ["check_in_month"])
+        kept = self.table.current([] if whole else rewritten).join(touched, intervals.STAY_KEY, "left_anti")
+        self._replace(kept.unionByName(recomputed), rewritten, whole)
 
     def build(self, stays: DataFrame, weather: DataFrame, batch_id: str = "initial") -> None:
-        """Store the qualifying long stays once and build the mart from them and the initial readings."""
-        qualifying = intervals.distinct_valid_stays(stays, self.min_nights)
-        qualifying.write.mode("overwrite").parquet(self.stays_path)
-        readings = self._record(batch_id, weather)
-        version = new_version(self.path)
-        self._compute(self._stays(), readings).write.parquet(version)
-        replace_table(self.spark, self.name, version, database=self.database)
-
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
-        """Record a batch of readings and recompute only the stays it touches."""
-        readings = self._record(batch_id, batch)
-        stays = self._stays()
-        affected = (
-            intervals.interval_join(stays, intervals.keyed_readings(batch))
-            .select(*intervals.STAY_KEY)
-            .distinct()
-        )
-        recomputed = self._compute(stays.join(affected, intervals.STAY_KEY, "left_semi"), readings)
-        kept = self.read().join(affected, intervals.STAY_KEY, "left_anti")
-        version = new_version(self.path)
-        kept.unionByName(recomputed.select(*STAY_WEATHER_COLUMNS)).write.parquet(version)
-        # One catalog update, so there is no moment without the table.
-        self.spark.sql(f"ALTER TABLE {self.database}.{self.name} SET LOCATION '{version}'")
-        self.spark.catalog.refreshTable(f"{self.database}.{self.name}")
+        """Start the mart anew from these stays and readings; earlier batches no longer count."""
+        self._apply(batch_id, stays, weather, whole=True)
+
+    def apply(self, batch_id: str, weather: DataFrame, stays: DataFrame | None = None) -> None:
+        """Record a batch of readings, and of stays if there are any, and recompute only the stays it touches."""
+        self._apply(batch_id, stays, weather, whole=False)

@@ -25,7 +25,7 @@ def _check_name(name: str) -> str:
     return name
 
 
-def _sql_text(value: str) -> str:
+def sql_text(value: str) -> str:
     """A text as a SQL literal."""
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
@@ -120,7 +120,7 @@ def register_table(
     full = _qualified(name, database)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(database)}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING {fmt} LOCATION {_sql_text(path)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING {fmt} LOCATION {sql_text(path)}")
     if partitioned:
         spark.catalog.recoverPartitions(full)
     spark.catalog.refreshTable(full)
@@ -166,10 +166,10 @@ def replace_table(
     if fmt == "delta":
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(database)}")
-        spark.sql(f"CREATE OR REPLACE TABLE {full} USING delta LOCATION {_sql_text(path)}")
+        spark.sql(f"CREATE OR REPLACE TABLE {full} USING delta LOCATION {sql_text(path)}")
         return full
     if not partitioned and _can_move(spark, full, path, fmt):
-        spark.sql(f"ALTER TABLE {full} SET LOCATION {_sql_text(path)}")
+        spark.sql(f"ALTER TABLE {full} SET LOCATION {sql_text(path)}")
         spark.catalog.refreshTable(full)
         return full
     spark.sql(f"DROP TABLE IF EXISTS {full}")

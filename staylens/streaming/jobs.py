@@ -7,8 +7,10 @@ writes through an exactly-once path:
 * plain appends use the file sink, whose commit log records each micro-batch;
 * running aggregates use ``update`` mode and ``foreachBatch``: the updated
   groups carry absolute values from the state store, and they are merged into
-  a month-partitioned table by rewriting only the touched month partitions,
-  so replaying a micro-batch after a restart rewrites the same rows.
+  a :class:`~staylens.sources.months.MonthlyTable`, where a micro-batch reads
+  and rewrites only the months it touches.  They change in one step, so a stop
+  loses nothing, and replaying the micro-batch after a restart writes the same
+  rows again.
 
 Jobs drain what has landed and stop (``available_now``) or run continuously
 every ``interval``.  No job sets a watermark except the daily bookings
@@ -18,15 +20,16 @@ late rows always count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.dates import lenient_date, month_index_label
-from staylens.operators import intervals, ranking
-from staylens.operators.incremental import STAY_WEATHER_COLUMNS, overwrite_partitions
+from staylens.functions.dates import month_index_label
+from staylens.operators import intervals, ranking, series
+from staylens.operators.incremental import ExtendedStayMart
+from staylens.sources.months import MonthlyTable, months_of
 from staylens.sources.storage import ensure_checkpoint_dir
 
 
@@ -56,42 +59,32 @@ def append_files(
     return _run(writer.outputMode("append"), available_now, interval)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
-    """Create an empty Parquet table at ``path`` unless one is there, so merges can always read it."""
-    writer = spark.createDataFrame([], schema).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def visit_counts(spark: SparkSession, path: str) -> MonthlyTable:
+    """The table that :func:`running_visit_counts` keeps at ``path``."""
+    return MonthlyTable(spark, path, "hotel_id bigint, month_visited string, visit_count bigint", ["month_visited"])
 
 
-def _upsert_months(target: str, keys: Sequence[str], month_cols: Sequence[str], schema: str) -> Callable:
-    """foreachBatch function merging updated groups into a month-partitioned table.
+def busiest_hotels(spark: SparkSession, path: str) -> MonthlyTable:
+    """The table that :func:`running_busiest_hotels` keeps at ``path``."""
+    return MonthlyTable(spark, path, "hotel_id bigint, month_visited string, visit_count bigint, rank int", ["month_visited"])
 
-    The target must exist (see :func:`ensure_table`).
-    """
 
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        ensure_checkpoint_dir(spark)
-        updates = updates.checkpoint(eager=True)
-        if updates.isEmpty():
-            return
-        touched = updates.select(*month_cols).distinct()
-        current = spark.read.schema(schema).parquet(target)
-        cond = None
-        for c in month_cols:
-            t = current[c].eqNullSafe(touched[c])
-            cond = t if cond is None else cond & t
-        current = current.join(touched, cond, "left_semi")
-        kcond = None
-        for c in keys:
-            t = current[c].eqNullSafe(updates[c])
-            kcond = t if kcond is None else kcond & t
-        kept = current.join(updates, kcond, "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-        overwrite_partitions(merged.checkpoint(eager=True), target, month_cols)
-
-    return upsert
+def monthly_extremes(spark: SparkSession, path: str) -> MonthlyTable:
+    """The table that :func:`running_monthly_extremes` keeps at ``path``."""
+    schema = "id string, name string, address string, year int, month int, max_temp double, min_temp double"
+    return MonthlyTable(spark, path, schema, ["year", "month"])
+
+
+def _upsert(table: MonthlyTable, updates: DataFrame, keys: list[str]) -> list[tuple]:
+    """Merge updated groups into the months they lie in, and return those months."""
+    ensure_checkpoint_dir(table.spark)
+    updates = updates.checkpoint()
+    months = months_of(updates, table.by)
+    if months:
+        current = table.current(months)
+        same = reduce(Column.__and__, [current[k].eqNullSafe(updates[k]) for k in keys])
+        table.replace(current.join(updates, same, "left_anti").unionByName(updates))
+    return months
 
 
 def _running_counts(stays_stream: DataFrame) -> DataFrame:
@@ -107,50 +100,43 @@ def _running_counts(stays_stream: DataFrame) -> DataFrame:
 def running_visit_counts(
     stays_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep visits per (hotel_id, month_visited) seen so far in a month-partitioned table."""
-    counts = _running_counts(stays_stream)
-    schema = "hotel_id bigint, visit_count bigint, month_visited string"
-    ensure_table(stays_stream.sparkSession, target, schema, ["month_visited"])
-    upsert = _upsert_months(target, ["hotel_id", "month_visited"], ["month_visited"], schema)
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    """Keep visits per (hotel_id, month_visited) seen so far; read them with :func:`visit_counts`."""
+    table = visit_counts(stays_stream.sparkSession, target)
+
+    def step(updates: DataFrame, batch_id: int) -> None:
+        _upsert(table, updates, ["hotel_id", "month_visited"])
+
+    writer = _running_counts(stays_stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(step)
     return _run(writer, available_now, interval)
 
 
 def running_busiest_hotels(
     stays_stream: DataFrame, counts_target: str, top_target: str, checkpoint: str, k: int = 10, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep running visit counts and, after each micro-batch, the top ``k`` hotels of touched months."""
-    counts = _running_counts(stays_stream)
-    counts_schema = "hotel_id bigint, visit_count bigint, month_visited string"
-    ensure_table(stays_stream.sparkSession, counts_target, counts_schema, ["month_visited"])
-    upsert = _upsert_months(counts_target, ["hotel_id", "month_visited"], ["month_visited"], counts_schema)
+    """Keep running visit counts and the top ``k`` hotels of every month; read them with :func:`busiest_hotels`."""
+    counts = visit_counts(stays_stream.sparkSession, counts_target)
+    busiest = busiest_hotels(stays_stream.sparkSession, top_target)
 
     def step(updates: DataFrame, batch_id: int) -> None:
-        upsert(updates, batch_id)
-        spark = updates.sparkSession
-        months = updates.select("month_visited").distinct()
-        totals = spark.read.schema(counts_schema).parquet(counts_target).join(months, "month_visited", "left_semi")
-        order = [F.col("visit_count").desc(), F.col("hotel_id").asc_nulls_last()]
-        top = ranking.top_k_per_group(totals, ["month_visited"], order, k)
-        cols = ["hotel_id", "visit_count", "rank", "month_visited"]
-        overwrite_partitions(top.select(*cols).checkpoint(eager=True), top_target, ["month_visited"])
-
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(step)
+        months = _upsert(counts, updates, ["hotel_id", "month_visited"])
+        if months:
+            order = [F.col("visit_count").desc(), F.col("hotel_id").asc_nulls_last()]
+            busiest.replace(ranking.top_k_per_group(counts.current(months), ["month_visited"], order, k))
+
+    writer = _running_counts(stays_stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(step)
     return _run(writer, available_now, interval)
 
 
 def running_monthly_extremes(
     weather_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the highest and lowest reading per identity and month seen so far."""
-    day = lenient_date("wthr_date")
-    extremes = weather_stream.groupBy(
-        "id", "name", "address", F.year(day).alias("year"), F.month(day).alias("month")
-    ).agg(F.max("avg_tmpr_c").alias("max_temp"), F.min("avg_tmpr_c").alias("min_temp"))
-    schema = "id string, name string, address string, max_temp double, min_temp double, year int, month int"
-    ensure_table(weather_stream.sparkSession, target, schema, ["year", "month"])
-    upsert = _upsert_months(target, ["id", "name", "address", "year", "month"], ["year", "month"], schema)
-    writer = extremes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    """Keep the highest and lowest reading per identity and month seen so far; read them with :func:`monthly_extremes`."""
+    table = monthly_extremes(weather_stream.sparkSession, target)
+
+    def step(updates: DataFrame, batch_id: int) -> None:
+        _upsert(table, updates, series.EXTREMES_KEY)
+
+    writer = series.monthly_extremes(weather_stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(step)
     return _run(writer, available_now, interval)
 
 
@@ -193,6 +179,11 @@ def deduplicated_stays(
     return _run(writer.outputMode("append"), available_now, interval)
 
 
+def extended_stay_mart(spark: SparkSession, store: str, min_nights: int = 7) -> ExtendedStayMart:
+    """The mart that :func:`extended_stay_weather_stream` keeps at ``store``."""
+    return ExtendedStayMart(spark, f"{store}/mart", name=None, min_nights=min_nights)
+
+
 def extended_stay_weather_stream(
     stays_stream: DataFrame,
     weather_stream: DataFrame,
@@ -204,10 +195,9 @@ def extended_stay_weather_stream(
     """Keep the extended-stay weather mart current while stays and readings both stream in.
 
     Both streams are unioned into one stream of events, so a single writer
-    owns the mart.  Each micro-batch records its new long stays and readings
-    under its batch id (a replay overwrites the same record), then recomputes
-    only the stays that are new or touched by new readings, from everything
-    recorded so far.  Nothing is dropped as late.
+    owns the mart.  Each micro-batch is merged into an
+    :class:`~staylens.operators.incremental.ExtendedStayMart` without a name at
+    ``store`` (a replay replaces the same record).  Nothing is dropped as late.
     """
     stay_events = stays_stream.select(
         F.lit("stay").alias("kind"),
@@ -228,39 +218,11 @@ def extended_stay_weather_stream(
         "avg_tmpr_c",
     )
     events = stay_events.unionByName(reading_events)
-    stays_path, readings_path, mart_path = f"{store}/stays", f"{store}/readings", f"{store}/mart"
-    stay_schema = "hotel_id bigint, srch_ci string, srch_co string, batch string"
-    reading_schema = "id string, wthr_date string, avg_tmpr_c double, batch string"
-    mart_schema = (
-        "hotel_id bigint, srch_ci string, srch_co string, avg_temperature decimal(3,2), "
-        "weather_trend decimal(3,2), check_in_temperature double, check_out_temperature double"
-    )
-    ensure_table(stays_stream.sparkSession, mart_path, mart_schema)
+    mart = extended_stay_mart(stays_stream.sparkSession, store, min_nights)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        batch = batch.checkpoint(eager=True)
-        tag = f"{batch_id:012d}"
-        new_stays = intervals.distinct_valid_stays(batch.where(F.col("kind") == "stay"), min_nights).select(
-            *intervals.STAY_KEY
-        )
-        new_readings = batch.where(F.col("kind") == "reading").select("id", "wthr_date", "avg_tmpr_c")
-        overwrite_partitions(new_stays.withColumn("batch", F.lit(tag)), stays_path, ["batch"])
-        overwrite_partitions(new_readings.withColumn("batch", F.lit(tag)), readings_path, ["batch"])
-        all_stays = spark.read.schema(stay_schema).parquet(stays_path).select(*intervals.STAY_KEY).distinct()
-        all_readings = spark.read.schema(reading_schema).parquet(readings_path)
-        touched_by_readings = intervals.interval_join(
-            intervals.distinct_valid_stays(all_stays, min_nights), intervals.keyed_readings(new_readings)
-        ).select(*intervals.STAY_KEY)
-        affected = new_stays.unionByName(touched_by_readings).distinct().checkpoint(eager=True)
-        recomputed = intervals.extended_stay_weather(
-            all_stays.join(affected, intervals.STAY_KEY, "left_semi"), all_readings, min_nights
-        ).select(*STAY_WEATHER_COLUMNS)
-        current = spark.read.schema(mart_schema).parquet(mart_path)
-        kept = current.join(affected, intervals.STAY_KEY, "left_anti").select(*STAY_WEATHER_COLUMNS)
-        merged = kept.unionByName(recomputed)
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(mart_path)
+        batch = batch.checkpoint()
+        mart.apply(f"{batch_id:012d}", batch.where("kind = 'reading'"), batch.where("kind = 'stay'"))
 
     writer = events.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(step)
     return _run(writer, available_now, interval)

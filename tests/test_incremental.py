@@ -36,10 +36,11 @@ def test_extremes_merge_rewrites_only_touched_months(spark, scratch):
     path = os.path.join(scratch, "touch")
     mart = MonthlyExtremesMart(spark, path, database="inc_test")
     mart.build(w)
-    feb = os.path.join(path, "year=2017", "month=2")
-    before = sorted(os.listdir(feb))
+    feb = mart.table.folders([(2017, 2)])
+    before = [sorted(os.listdir(folder)) for folder in feb.values()]
     mart.merge(w.where(F.col("wthr_date") == "2017-01-05").withColumn("avg_tmpr_c", F.lit(-3.0)))
-    assert sorted(os.listdir(feb)) == before
+    assert mart.table.folders([(2017, 2)]) == feb and len(feb) == 1
+    assert [sorted(os.listdir(folder)) for folder in feb.values()] == before
     got = {(r.month, r.min_temp, r.max_temp) for r in mart.read().collect()}
     assert got == {(1, -3.0, 1.0), (2, 2.0, 2.0)}
 
@@ -68,3 +69,39 @@ def test_extended_stay_merge_equals_rebuild(spark, odd_dir, scratch):
     for i, batch in enumerate(later):
         mart.apply(f"b{i}", batch)
     assert_same_rows(mart.read().collect(), intervals.extended_stay_weather(stays, weather).collect())
+
+
+def test_building_anew_forgets_earlier_batches(spark, odd_dir, scratch):
+    inputs = RawInputs(spark, odd_dir)
+    stays, weather = inputs.stays().limit(500), inputs.weather()
+    ranks = VisitRanksMart(spark, os.path.join(scratch, "ranks"), database="inc_test")
+    trend = ExtendedStayMart(spark, os.path.join(scratch, "trend"), database="inc_test")
+    for batch in ("first", "second"):
+        ranks.build(stays, batch)
+        trend.build(stays, weather, batch)
+    ranks.apply("third", stays.where("false"))
+    assert ranks.applied_batches() == ["second"]
+    counts = {(r.hotel_id, r.month_visited): r.visit_count for r in ranks.read().collect()}
+    assert counts == {(r.hotel_id, r.month_visited): r.visit_count for r in intervals.monthly_visit_counts(stays).collect()}
+    assert_same_rows(trend.read().collect(), intervals.extended_stay_weather(stays, weather).collect())
+
+
+def test_a_batch_of_readings_opens_only_the_months_it_touches(spark, scratch):
+    """Files of other months are made unreadable, which a merge would stumble over."""
+    stays = [(h, f"2017-{m:02d}-02", f"2017-{m:02d}-20") for h in (1, 2) for m in (1, 3, 5)]
+    weather = [(str(h), f"2017-{m:02d}-{d:02d}", 1.0) for h in (1, 2) for m in (1, 3, 5) for d in (2, 20)]
+    mart = ExtendedStayMart(spark, os.path.join(scratch, "trend"), name=None)
+    mart.build(
+        spark.createDataFrame(stays, "hotel_id long, srch_ci string, srch_co string"),
+        spark.createDataFrame(weather, "id string, wthr_date string, avg_tmpr_c double"),
+    )
+    march = 2017 * 12 + 2
+    for table in (mart.stays, mart.readings, mart.table):
+        for part, folder in table.folders().items():
+            if f"={march}/" not in part:
+                for name in os.listdir(folder):
+                    with open(os.path.join(folder, name), "w") as file:
+                        file.write("not readable")
+    mart.apply("late", spark.createDataFrame([("1", "2017-03-05", 4.0)], "id string, wthr_date string, avg_tmpr_c double"))
+    found = {(r.hotel_id, r.srch_ci): float(r.avg_temperature) for r in mart.table.current([(march,)]).collect()}
+    assert found == {(1, "2017-03-02"): 2.0, (2, "2017-03-02"): 1.0}

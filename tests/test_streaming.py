@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 
-from staylens.operators import intervals
+from staylens.operators import intervals, series
+from staylens.sources.months import MonthlyTable
 from staylens.streaming import jobs
 from tests.comparison import assert_same_rows
 
@@ -63,7 +65,7 @@ def test_running_visit_counts_equal_batch_counts(spark, scratch):
         jobs.running_visit_counts(jobs.landed_stream(spark, src, max_files_per_trigger=1), out, ckpt).awaitTermination()
         if i == 1:
             jobs.running_visit_counts(jobs.landed_stream(spark, src), out, ckpt).awaitTermination()
-    got = spark.read.parquet(out).select("hotel_id", "month_visited", "visit_count")
+    got = jobs.visit_counts(spark, out).current()
     expected = intervals.monthly_visit_counts(_all(spark, STAY_FILES, STAY_SCHEMA))
     assert_same_rows(got.collect(), expected.collect())
 
@@ -95,7 +97,7 @@ def test_extended_stay_stream_equals_batch(spark, scratch):
     expected = intervals.extended_stay_weather(
         _all(spark, STAY_FILES, STAY_SCHEMA), _all(spark, WEATHER_FILES, WEATHER_SCHEMA)
     )
-    got = spark.read.parquet(os.path.join(store, "mart"))
+    got = jobs.extended_stay_mart(spark, store).read()
     assert expected.count() > 0
     assert_same_rows(got.collect(), expected.collect())
 
@@ -129,20 +131,66 @@ def test_running_busiest_hotels_equal_batch_top_ten(spark, scratch):
     for rows in STAY_FILES:
         _land(spark, rows, STAY_SCHEMA, src)
         jobs.running_busiest_hotels(jobs.landed_stream(spark, src), counts, top, ckpt, k=1).awaitTermination()
-    got = spark.read.parquet(top).select("hotel_id", "month_visited", "visit_count", "rank")
+    got = jobs.busiest_hotels(spark, top).current()
     expected = reports.busiest_per_month(intervals.monthly_visit_counts(_all(spark, STAY_FILES, STAY_SCHEMA)), k=1)
     assert_same_rows(got.collect(), expected.collect())
 
 
 def test_running_monthly_extremes_take_late_readings(spark, scratch):
-    from staylens.operators import series
-
     src, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "extremes", "ckpt"))
     # The last file carries a reading for an old month, arriving late.
     files = WEATHER_FILES + [[("5", "A", "a", "2017-01-31", -9.0), ("5", "A", "a", " 2017-1-31 ", 40.0)]]
     for rows in files:
         _land(spark, rows, WEATHER_SCHEMA, src)
         jobs.running_monthly_extremes(jobs.landed_stream(spark, src), out, ckpt).awaitTermination()
-    got = spark.read.parquet(out).select("id", "name", "address", "year", "month", "max_temp", "min_temp")
+    got = jobs.monthly_extremes(spark, out).current().select("id", "name", "address", "year", "month", "max_temp", "min_temp")
     expected = series.monthly_extremes(_all(spark, files, WEATHER_SCHEMA))
     assert_same_rows(got.collect(), expected.collect())
+
+
+@pytest.mark.parametrize("stopped_write", [2, 6])
+def test_streams_stopped_during_a_write_lose_and_double_nothing(spark, scratch, monkeypatch, stopped_write):
+    """Each stream is stopped in the middle of its n-th write, started again, and then equals the batch job."""
+    s_src, w_src = os.path.join(scratch, "stays"), os.path.join(scratch, "weather")
+    for stays, weather in zip(STAY_FILES, WEATHER_FILES, strict=True):
+        _land(spark, stays, STAY_SCHEMA, s_src)
+        _land(spark, weather, WEATHER_SCHEMA, w_src)
+
+    def stays():
+        return jobs.landed_stream(spark, s_src, max_files_per_trigger=1)
+
+    def weather():
+        return jobs.landed_stream(spark, w_src, max_files_per_trigger=1)
+
+    at = {n: os.path.join(scratch, n) for n in ("counts", "top", "extremes", "store", "c1", "c2", "c3")}
+    streams = [
+        lambda: jobs.running_busiest_hotels(stays(), at["counts"], at["top"], at["c1"]),
+        lambda: jobs.running_monthly_extremes(weather(), at["extremes"], at["c2"]),
+        lambda: jobs.extended_stay_weather_stream(stays(), weather(), at["store"], at["c3"]),
+    ]
+    whole = MonthlyTable.replace
+    writes = 0
+
+    def stopping(table, *args, **kwargs):
+        nonlocal writes
+        writes += 1
+        whole(table, *args, **kwargs)
+        if writes == stopped_write:
+            # The files are there, but Spark had not marked the write complete.
+            os.remove(os.path.join(table.path, table._versions()[-1], "_SUCCESS"))
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(MonthlyTable, "replace", stopping)
+    for start in streams:
+        writes = 0
+        try:
+            start().awaitTermination()
+            assert writes < stopped_write
+        except Exception as error:
+            assert "stopped" in str(error)
+        start().awaitTermination()
+    all_stays, all_weather = _all(spark, STAY_FILES, STAY_SCHEMA), _all(spark, WEATHER_FILES, WEATHER_SCHEMA)
+    assert_same_rows(jobs.visit_counts(spark, at["counts"]).current().collect(), intervals.monthly_visit_counts(all_stays).collect())
+    extremes = series.monthly_extremes(all_weather)
+    assert_same_rows(jobs.monthly_extremes(spark, at["extremes"]).current().select(*extremes.columns).collect(), extremes.collect())
+    assert_same_rows(jobs.extended_stay_mart(spark, at["store"]).read().collect(), intervals.extended_stay_weather(all_stays, all_weather).collect())
