@@ -10,11 +10,13 @@ its backtest; climate types.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import month_index_label
-from staylens.operators import alike, climate, identity, intervals, nearest, series, sketches
+from staylens.operators import alike, checkins, climate, identity, intervals, nearest, series, sketches
 from staylens.plans import reports
 from staylens.sources.readers import RawInputs
 from staylens.sources.storage import default_storage_root, mart_location, materialize
@@ -178,3 +180,8 @@ def hotels_booked_together(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return similar.select(
         F.col("item").alias("hotel_id"), "rank", F.col("other").alias("other_hotel_id"), F.col("common").alias("common_users"), "similarity"
     )
+
+
+def monthly_checkins_forecast(spark: SparkSession, data_dir: str, last_known: datetime.date = datetime.date(2017, 10, 31)) -> DataFrame:
+    """Expected check-ins of every hotel in the next three months, and the same replayed over the last three."""
+    return checkins.forecast_checkins(RawInputs(spark, data_dir).stays(), last_known)
