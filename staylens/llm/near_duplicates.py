@@ -9,8 +9,10 @@ blocks, and only where the documents' sizes allow a link:
    multiplied.  The order puts frequent shingles last, so that passages shared
    by many documents bring few of them together.  Any order gives the same
    links; frequencies only decide the work.
-2. Pairs whose sizes are too different go, and pairs that share so few of these
-   columns that all the others could not make up for it.
+2. Pairs whose sizes are too different go.  So do pairs that meet too late in
+   the order: no shingle before the first that two documents share counts, so
+   those from there on must suffice.  This spares documents that share only a
+   frequent passage, and loose copies of a large group.
 3. Full overlap counts are made for the remaining pairs, one block of document
    rows against another.
 
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,26 +115,22 @@ def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
     return docs.select(F.col(key).cast("long"), text).mapInArrow(measured, "doc long, n long, same_as long, sketch long, first array<long>")
 
 
-def _packed_pairs(doc: np.ndarray, n: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Distinct pairs ``a < b`` of documents whose sizes allow a link, with both sizes and how often the pair stands here."""
-    good = (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])) & (doc[i] != doc[j])
-    i, j, times = i[good], j[good], np.ones(int(good.sum()), np.int64)
-    swap = doc[i] > doc[j]
-    i, j = np.where(swap, j, i), np.where(swap, i, j)
-    return _added_up(np.stack([doc[i], doc[j], n[i], n[j], times]))
+def _possible_pairs(rows: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Distinct pairs ``a < b`` of documents that can be linked if the shingle they stand here for is the first they share."""
+    _, doc, sized, at = rows[:4]
+    n = sized >> 32
+    left = np.minimum(n[i] - at[i], n[j] - at[j])
+    good = ((100 + percent) * left >= percent * (n[i] + n[j])) & (doc[i] != doc[j])
+    i, j = doc[i[good]], doc[j[good]]
+    return _distinct_pairs(np.stack([np.minimum(i, j), np.maximum(i, j)]))
 
 
-def _added_up(pairs: np.ndarray) -> np.ndarray:
-    """One column per distinct pair, its last entries summed."""
-    if not pairs.shape[1]:
-        return pairs
-    pairs = pairs[:, np.lexsort(pairs[:4])]
-    new = np.flatnonzero(np.concatenate([[True], (pairs[:4, 1:] != pairs[:4, :-1]).any(axis=0)]))
-    return np.concatenate([pairs[:4, new], np.add.reduceat(pairs[4:], new, axis=1)])
+def _distinct_pairs(pairs: np.ndarray) -> np.ndarray:
+    pairs = pairs[:, np.lexsort(pairs)]
+    return pairs[:, np.concatenate([[True], (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)])] if pairs.shape[1] else pairs
 
 
-_LIST = ["shingle", "doc", "sized"]  # the size stands above the 32 bits of the sketch
-_PAIR = ["a", "b", "n_a", "n_b", "times"]
+_LIST = ["shingle", "doc", "sized", "at"]  # the size stands above the 32 bits of the sketch, and the shingle's place in its document's order follows
 
 
 def _columns(batch: pa.RecordBatch) -> np.ndarray:
@@ -143,12 +141,12 @@ def _neighbours(percent: int):
     """From rows sorted by shingle: pairs of each document with its nearest and the first in its list, and rows whose shingle recurs."""
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, alone = np.zeros((3, 0), np.int64), False  # the first and the last rows of the list that goes on
+        held, alone = np.zeros((len(_LIST), 0), np.int64), False  # the first and the last rows of the list that goes on
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = np.concatenate([held, _columns(batch)], axis=1)
-            shingle, doc, sized = rows
+            shingle, _, sized, _ = rows
             old, everything = held.shape[1], np.arange(rows.shape[1])
             new_list = np.concatenate([[True], shingle[1:] != shingle[:-1]])
             starts = np.flatnonzero(new_list)
@@ -160,7 +158,7 @@ def _neighbours(percent: int):
             inside = (left >= start[right]) & (left < right) & (right >= old)
             left, right = left[inside], right[inside]
             alike = np.bitwise_count((sized[left] ^ sized[right]) & 0xFFFFFFFF) <= _APART
-            pairs = _packed_pairs(doc, sized >> 32, left[alike], right[alike], percent)[:2]
+            pairs = _possible_pairs(rows, left[alike], right[alike], percent)
             none = [pa.nulls(int(out.sum()), pa.int64())] * 2
             yield pa.RecordBatch.from_arrays([*[pa.array(r[out]) for r in rows], *none], names=[*_LIST, "a", "b"])
             none = [pa.nulls(pairs.shape[1], pa.int64())] * len(_LIST)
@@ -178,16 +176,15 @@ def _untied(percent: int):
     """
 
     def pairs_of(rows: np.ndarray) -> Iterator[np.ndarray]:
-        _, doc, sized, component = rows
-        kinds, kind, sizes = np.unique(component, return_inverse=True, return_counts=True)
+        kinds, kind, sizes = np.unique(rows[4], return_inverse=True, return_counts=True)
         if len(kinds) < 2:
             return
-        everything = np.arange(len(doc))
+        everything = np.arange(rows.shape[1])
         outside = kind != np.argmax(sizes)
         for i in np.flatnonzero(outside):
             # Of two documents outside the largest component, the later one looks for the earlier.
             j = everything[(kind != kind[i]) & (~outside | (everything < i))]
-            pairs = _packed_pairs(doc, sized >> 32, np.full(len(j), i), j, percent)
+            pairs = _possible_pairs(rows, np.full(len(j), i), j, percent)
             if pairs.shape[1]:
                 yield pairs
 
@@ -198,7 +195,7 @@ def _untied(percent: int):
             cuts = np.flatnonzero(rows[0, 1:] != rows[0, :-1]) + 1
             found = [p for one in np.split(rows, cuts, axis=1) for p in pairs_of(one)]
             if found:
-                yield pa.RecordBatch.from_arrays([*map(pa.array, _added_up(np.concatenate(found, axis=1)))], names=_PAIR)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, _distinct_pairs(np.concatenate(found, axis=1)))], names=["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -215,12 +212,6 @@ def _untied(percent: int):
     return paired
 
 
-def _promising(pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that share enough of their first shingles to be linked if they shared all others."""
-    needed = F.expr(f"ceil({percent} * (n_a + n_b) / {100 + percent}) - ceil({percent} * greatest(n_a, n_b) / 100) + 1")
-    return pairs.groupBy("a", "b", "n_a", "n_b").agg(F.sum("times").alias("times")).where(F.col("times") >= needed).select("a", "b").distinct()
-
-
 def linked_pairs(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose shingle sets are similar enough, counted block against block."""
     pairs = pairs.checkpoint()
@@ -251,6 +242,13 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: i
     return texts.groupBy("cell").cogroup(celled.groupBy("cell")).applyInArrow(counted, "a long, b long").checkpoint()
 
 
+def _number(docs: DataFrame, key: str) -> Column:
+    """The key as a number: itself, or a hash of it where it is a text."""
+    if isinstance(docs.schema[key].dataType, T.IntegralType):
+        return F.col(key).cast("long")
+    return F.when(F.col(key).isNotNull(), F.xxhash64(key))
+
+
 def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -259,12 +257,18 @@ def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     one run.  ``component_id`` is the smallest key reachable by links, the own
     one included.  Texts without words, NULL texts and rows with a NULL key are
     linked with nothing.  Rows that repeat a key are one document, linked by
-    any of its texts.
+    any of its texts.  Keys may be numbers or texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    if not isinstance(docs.schema[key].dataType, T.IntegralType):
+        numbered = docs.select(_number(docs, key).alias("_own"), F.col(key), F.col(text))
+        grouped = join_near_duplicates(numbered.select("_own", text), "_own", text, size, percent)
+        named = grouped.join(numbered.select("_own", key).distinct(), "_own", "left")
+        smallest = named.groupBy("component_id").agg(F.min(key).alias("_first"))
+        return named.join(smallest, "component_id", "left").select(key, "n_shingles", F.col("_first").alias("component_id"))
     measured = prefixes(docs, key, text, size, percent).checkpoint()
     sized = F.shiftleft("n", 32).bitwiseOR(F.col("sketch")).alias("sized")
-    rows = measured.select(F.explode("first").alias("shingle"), "doc", sized).repartition("shingle").sortWithinPartitions(*_LIST)
+    rows = measured.select(F.posexplode("first").alias("at", "shingle"), "doc", sized).withColumn("at", F.col("at").cast("long")).select(*_LIST).repartition("shingle").sortWithinPartitions(*_LIST)
     lists = rows.mapInArrow(_neighbours(percent), ", ".join(f"{c} long" for c in [*_LIST, "a", "b"])).checkpoint()
     near = lists.where("a is not null").select("a", "b").distinct()
     copies = measured.where("same_as != doc").select(F.col("doc").alias("a"), F.col("same_as").alias("b"))
@@ -273,7 +277,7 @@ def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     recurring = lists.where("a is null").select(*_LIST).join(tied, "doc", "left")
     recurring = recurring.select(*_LIST, F.coalesce("component", "doc").alias("component"))
     recurring = recurring.repartition("shingle").sortWithinPartitions(*_LIST)
-    untied = _promising(recurring.mapInArrow(_untied(percent), ", ".join(f"{c} long" for c in _PAIR)), percent)
+    untied = recurring.mapInArrow(_untied(percent), "a long, b long").distinct()
     more = linked_pairs(untied, docs, key, text, size, percent)
     whole = connected_components(more.union(tied), "a", "b", "doc", "component")
     return measured.join(whole, "doc", "left").select(
@@ -292,7 +296,7 @@ def keep_representatives(docs: DataFrame, key: str = "doc_id", text: str = "text
     known = docs.where(F.col(key).isNotNull())
     hashes = known.groupBy(F.col(key).alias("_several")).agg(F.min(F.xxhash64(text)).alias("least"), F.max(F.xxhash64(text)).alias("most"))
     several = hashes.where("least != most").select("_several").checkpoint()
-    own = F.col(key).cast("long")
+    own = _number(docs, key)
     if not several.isEmpty():
         known = known.join(several, F.col(key) == F.col("_several"), "left")
         own = F.when(F.col("_several").isNull(), own).otherwise(F.xxhash64(key, text))
