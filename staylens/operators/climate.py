@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import cast_date, has_date_shape
 from staylens.operators import intervals, series
 from staylens.sources.storage import ensure_checkpoint_dir
 
@@ -261,3 +262,27 @@ def climate_clusters(weather: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
         *months,
     )
 
+
+
+def demand_by_temperature(stays: DataFrame, weather: DataFrame, hotels: DataFrame) -> DataFrame:
+    """How many check-ins hotels have at each temperature, against their usual number, by country.
+
+    Every hotel-day with a usable reading counts, at the highest of its
+    temperatures, with the distinct stay ids that check in on it.  A hotel's
+    usual number is its mean over all those days.  Bands are five degrees wide
+    and named by their lower end.  ``demand_index`` is check-ins divided by
+    expected ones, NULL where none are expected; ``country`` is NULL for hotels
+    outside the register.
+    """
+    finite = F.abs("avg_tmpr_c") < float("inf")
+    days = series.usable_readings(weather).where(finite).groupBy("hotel_key", "reading_date").agg(F.max("avg_tmpr_c").alias("t"))
+    arrived = stays.where(has_date_shape("srch_ci")).select("id", F.col("hotel_id").alias("hotel_key"), cast_date("srch_ci").alias("reading_date"))
+    counts = arrived.distinct().groupBy("hotel_key", "reading_date").agg(F.count("*").alias("checkins"))
+    band = (F.floor(F.col("t") / 5) * 5).cast("int").alias("band_from")
+    known = days.join(counts, ["hotel_key", "reading_date"], "left").groupBy("hotel_key", band)
+    bands = known.agg(F.count("*").alias("hotel_days"), F.coalesce(F.sum("checkins"), F.lit(0)).alias("checkins"))
+    usual = bands.groupBy("hotel_key").agg((F.sum("checkins") / F.sum("hotel_days")).alias("usual"))
+    register = hotels.select(F.col("id").alias("hotel_key"), "country")
+    sums = bands.join(usual, "hotel_key").join(register, "hotel_key", "left").groupBy("country", "band_from")
+    totals = sums.agg(F.sum("hotel_days").alias("hotel_days"), F.sum("checkins").alias("checkins"), F.sum(F.col("hotel_days") * F.col("usual")).alias("expected_checkins"))
+    return totals.withColumn("demand_index", F.when(F.col("expected_checkins") > 0, F.col("checkins") / F.col("expected_checkins")))

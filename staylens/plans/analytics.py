@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import month_index_label
-from staylens.operators import alike, checkins, climate, identity, intervals, nearest, series, sketches
+from staylens.operators import alike, checkins, climate, identity, intervals, nearest, series, sketches, timelines
 from staylens.plans import reports
 from staylens.sources.readers import RawInputs
 from staylens.sources.storage import default_storage_root, mart_location, materialize
@@ -185,3 +185,19 @@ def hotels_booked_together(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def monthly_checkins_forecast(spark: SparkSession, data_dir: str, last_known: datetime.date = datetime.date(2017, 10, 31)) -> DataFrame:
     """Expected check-ins of every hotel in the next three months, and the same replayed over the last three."""
     return checkins.forecast_checkins(RawInputs(spark, data_dir).stays(), last_known)
+
+
+def user_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's adjoining and overlapping stays joined into trips."""
+    return timelines.user_trips(RawInputs(spark, data_dir).stays())
+
+
+def hotel_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rooms each hotel had taken for one night, and when."""
+    return timelines.peak_occupancy(RawInputs(spark, data_dir).stays())
+
+
+def checkins_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much busier or quieter than usual hotels are at each temperature, by country."""
+    inputs = RawInputs(spark, data_dir)
+    return climate.demand_by_temperature(inputs.stays(), inputs.weather(), inputs.hotels())

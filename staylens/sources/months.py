@@ -39,10 +39,10 @@ class MonthlyTable:
 
     MOST_VERSIONS = 50
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType, by: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = T.StructType.fromDDL(schema)
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.by = by
 
     def _part(self, month: tuple) -> str:

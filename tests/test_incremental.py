@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import strict_date
 from staylens.operators import intervals, ranking, series
-from staylens.operators.incremental import ExtendedStayMart, MonthlyExtremesMart, VisitRanksMart
+from staylens.operators.incremental import CorrectedWeather, ExtendedStayMart, MonthlyExtremesMart, VisitRanksMart
 from staylens.sources.readers import RawInputs
 from tests.comparison import assert_same_rows
 
@@ -105,3 +107,26 @@ def test_a_batch_of_readings_opens_only_the_months_it_touches(spark, scratch):
     mart.apply("late", spark.createDataFrame([("1", "2017-03-05", 4.0)], "id string, wthr_date string, avg_tmpr_c double"))
     found = {(r.hotel_id, r.srch_ci): float(r.avg_temperature) for r in mart.table.current([(march,)]).collect()}
     assert found == {(1, "2017-03-02"): 2.0, (2, "2017-03-02"): 1.0}
+
+
+@pytest.mark.parametrize("stopped_after", [None, "readings", "extremes"])
+def test_corrected_months_reach_both_marts(spark, odd_dir, scratch, monkeypatch, stopped_after):
+    inputs = RawInputs(spark, odd_dir)
+    stays, weather = inputs.stays(), inputs.weather()
+    store = CorrectedWeather(spark, scratch, weather.schema, database="correct_test")
+    store.build(stays, weather)
+    in_month = F.coalesce(F.month(strict_date("wthr_date")) == 1, F.lit(False)) & (F.year(strict_date("wthr_date")) == 2017)
+    delivery = weather.where(in_month & (F.col("avg_tmpr_c") < 5)).withColumn("avg_tmpr_c", F.col("avg_tmpr_c") - 3)
+    if stopped_after:
+        with monkeypatch.context() as stopped:
+            stopped.setattr(store.extremes if stopped_after == "readings" else store.trend, "correct", None)
+            with pytest.raises(TypeError):
+                store.correct(delivery, ["2017-01"])
+    for _ in range(2):
+        store.correct(delivery, ["2017-01"])
+        expected = weather.where(~F.coalesce(in_month, F.lit(False))).unionByName(delivery)
+        assert store.readings.read().exceptAll(expected).isEmpty() and expected.exceptAll(store.readings.read()).isEmpty()
+        assert_same_rows(store.extremes.read().collect(), series.monthly_extremes(expected).select(*store.extremes.columns).collect())
+        assert_same_rows(store.trend.read().collect(), intervals.extended_stay_weather(stays, expected).collect())
+        if stopped_after:
+            break
