@@ -9,10 +9,12 @@ blocks, and only where the documents' sizes allow a link:
    multiplied.  The order puts frequent shingles last, so that passages shared
    by many documents bring few of them together.  Any order gives the same
    links; frequencies only decide the work.
-2. Pairs whose sizes are too different go.  So do pairs that meet too late in
-   the order: no shingle before the first that two documents share counts, so
-   those from there on must suffice.  This spares documents that share only a
-   frequent passage, and loose copies of a large group.
+2. Pairs whose sizes are too different go.  So do pairs that meet too late or
+   too seldom: before their ``k``-th common shingle linked documents have shared
+   ``k - 1``, so those from there on must make up the rest.  Each of the first
+   few common shingles then stands early enough in both documents.  This spares
+   documents that share only a frequent passage, and loose copies of a large
+   group.
 3. Full overlap counts are made for the remaining pairs, one block of document
    rows against another.
 
@@ -116,18 +118,23 @@ def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
 
 
 def _possible_pairs(rows: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Distinct pairs ``a < b`` of documents that can be linked if the shingle they stand here for is the first they share."""
+    """Distinct pairs ``a < b`` of documents that share one of their first common shingles here, how many such they need to be linked, and how many stand here."""
     _, doc, sized, at = rows[:4]
-    n = sized >> 32
-    left = np.minimum(n[i] - at[i], n[j] - at[j])
-    good = ((100 + percent) * left >= percent * (n[i] + n[j])) & (doc[i] != doc[j])
+    n_i, n_j = sized[i] >> 32, sized[j] >> 32
+    shared = -(-percent * (n_i + n_j) // (100 + percent))  # for a link
+    spare = shared + percent * np.maximum(n_i, n_j) // -100  # negative where the sizes are too different
+    good = (np.minimum(n_i - at[i], n_j - at[j]) >= shared - spare) & (spare >= 0) & (doc[i] != doc[j])
     i, j = doc[i[good]], doc[j[good]]
-    return _distinct_pairs(np.stack([np.minimum(i, j), np.maximum(i, j)]))
+    return _added_up(np.stack([np.minimum(i, j), np.maximum(i, j), spare[good] + 1, np.ones(len(i), np.int64)]))
 
 
-def _distinct_pairs(pairs: np.ndarray) -> np.ndarray:
-    pairs = pairs[:, np.lexsort(pairs)]
-    return pairs[:, np.concatenate([[True], (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)])] if pairs.shape[1] else pairs
+def _added_up(pairs: np.ndarray) -> np.ndarray:
+    """One column per distinct pair and need, its last entries summed."""
+    if not pairs.shape[1]:
+        return pairs
+    pairs = pairs[:, np.lexsort(pairs[:3])]
+    new = np.flatnonzero(np.concatenate([[True], (pairs[:3, 1:] != pairs[:3, :-1]).any(axis=0)]))
+    return np.concatenate([pairs[:3, new], np.add.reduceat(pairs[3:], new, axis=1)])
 
 
 _LIST = ["shingle", "doc", "sized", "at"]  # the size stands above the 32 bits of the sketch, and the shingle's place in its document's order follows
@@ -158,7 +165,7 @@ def _neighbours(percent: int):
             inside = (left >= start[right]) & (left < right) & (right >= old)
             left, right = left[inside], right[inside]
             alike = np.bitwise_count((sized[left] ^ sized[right]) & 0xFFFFFFFF) <= _APART
-            pairs = _possible_pairs(rows, left[alike], right[alike], percent)
+            pairs = _possible_pairs(rows, left[alike], right[alike], percent)[:2]
             none = [pa.nulls(int(out.sum()), pa.int64())] * 2
             yield pa.RecordBatch.from_arrays([*[pa.array(r[out]) for r in rows], *none], names=[*_LIST, "a", "b"])
             none = [pa.nulls(pairs.shape[1], pa.int64())] * len(_LIST)
@@ -195,7 +202,7 @@ def _untied(percent: int):
             cuts = np.flatnonzero(rows[0, 1:] != rows[0, :-1]) + 1
             found = [p for one in np.split(rows, cuts, axis=1) for p in pairs_of(one)]
             if found:
-                yield pa.RecordBatch.from_arrays([*map(pa.array, _distinct_pairs(np.concatenate(found, axis=1)))], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, _added_up(np.concatenate(found, axis=1)))], names=["a", "b", "needed", "times"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -277,7 +284,8 @@ def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     recurring = lists.where("a is null").select(*_LIST).join(tied, "doc", "left")
     recurring = recurring.select(*_LIST, F.coalesce("component", "doc").alias("component"))
     recurring = recurring.repartition("shingle").sortWithinPartitions(*_LIST)
-    untied = recurring.mapInArrow(_untied(percent), "a long, b long").distinct()
+    untied = recurring.mapInArrow(_untied(percent), "a long, b long, needed long, times long")
+    untied = untied.groupBy("a", "b", "needed").agg(F.sum("times").alias("times")).where("times >= needed").select("a", "b").distinct()
     more = linked_pairs(untied, docs, key, text, size, percent)
     whole = connected_components(more.union(tied), "a", "b", "doc", "component")
     return measured.join(whole, "doc", "left").select(
