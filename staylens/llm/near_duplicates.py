@@ -15,13 +15,14 @@ blocks, and only where the documents' sizes allow a link:
    few common shingles then stands early enough in both documents.  This spares
    documents that share only a frequent passage, and loose copies of a large
    group.
-3. Full overlap counts are made for the remaining pairs, one block of document
-   rows against another.
+3. Full overlap counts are made for the remaining pairs, block by block.
 
 A group of thousands of near copies would make millions of pairs.  So a shingle
 first pairs each document with a few neighbours only, those whose sketches look
-alike.  The links found tie most of the group together, and then every pair that
-is not yet tied is tried.  No link between two components can be missed.
+alike.  The links found tie most of the group together.  From then on whole
+components are paired: two of them that share an early shingle are listed once,
+however many documents they have, and one link between them is enough.  No link
+between two components can be missed.
 """
 
 from __future__ import annotations
@@ -45,6 +46,10 @@ _NEAR = 4
 _BITS = np.arange(32, dtype=np.uint64)
 #: Bits in which the sketches of similar sets may differ; unlike ones differ in about 14.
 _APART = 9
+#: Pairs that a task gathers before it sums them up.
+_PAIRS_HELD = 1_000_000
+#: Documents of a large cluster that are compared with as many others at a time.
+_BLOCK_DOCS = 500
 
 #: Rows up to which a table of document numbers is broadcast instead of shuffling the texts.
 BROADCAST_ROWS = 500_000
@@ -117,24 +122,13 @@ def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
     return docs.select(F.col(key).cast("long"), text).mapInArrow(measured, "doc long, n long, same_as long, sketch long, first array<long>")
 
 
-def _possible_pairs(rows: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Distinct pairs ``a < b`` of documents that share one of their first common shingles here, how many such they need to be linked, and how many stand here."""
-    _, doc, sized, at = rows[:4]
-    n_i, n_j = sized[i] >> 32, sized[j] >> 32
+def _needed(n_i: np.ndarray, at_i: np.ndarray, n_j: np.ndarray, at_j: np.ndarray, percent: int) -> np.ndarray:
+    """How many common shingles that stand as early as this one two documents have at least, if they are linked; 0 where this one stands too late or the sizes are too different."""
     shared = -(-percent * (n_i + n_j) // (100 + percent))  # for a link
     spare = shared + percent * np.maximum(n_i, n_j) // -100  # negative where the sizes are too different
-    good = (np.minimum(n_i - at[i], n_j - at[j]) >= shared - spare) & (spare >= 0) & (doc[i] != doc[j])
-    i, j = doc[i[good]], doc[j[good]]
-    return _added_up(np.stack([np.minimum(i, j), np.maximum(i, j), spare[good] + 1, np.ones(len(i), np.int64)]))
-
-
-def _added_up(pairs: np.ndarray) -> np.ndarray:
-    """One column per distinct pair and need, its last entries summed."""
-    if not pairs.shape[1]:
-        return pairs
-    pairs = pairs[:, np.lexsort(pairs[:3])]
-    new = np.flatnonzero(np.concatenate([[True], (pairs[:3, 1:] != pairs[:3, :-1]).any(axis=0)]))
-    return np.concatenate([pairs[:3, new], np.add.reduceat(pairs[3:], new, axis=1)])
+    # All of ``spare`` could be asked for.  A quarter lists far fewer pairs and leaves only a few more to be counted in full.
+    missed = spare // 4
+    return np.where((spare >= 0) & (np.minimum(n_i - at_i, n_j - at_j) >= shared - missed), missed + 1, 0)
 
 
 _LIST = ["shingle", "doc", "sized", "at"]  # the size stands above the 32 bits of the sketch, and the shingle's place in its document's order follows
@@ -153,7 +147,7 @@ def _neighbours(percent: int):
             if not batch.num_rows:
                 continue
             rows = np.concatenate([held, _columns(batch)], axis=1)
-            shingle, _, sized, _ = rows
+            shingle, doc, sized, at = rows
             old, everything = held.shape[1], np.arange(rows.shape[1])
             new_list = np.concatenate([[True], shingle[1:] != shingle[:-1]])
             starts = np.flatnonzero(new_list)
@@ -165,7 +159,10 @@ def _neighbours(percent: int):
             inside = (left >= start[right]) & (left < right) & (right >= old)
             left, right = left[inside], right[inside]
             alike = np.bitwise_count((sized[left] ^ sized[right]) & 0xFFFFFFFF) <= _APART
-            pairs = _possible_pairs(rows, left[alike], right[alike], percent)[:2]
+            left, right = left[alike], right[alike]
+            good = (_needed(sized[left] >> 32, at[left], sized[right] >> 32, at[right], percent) > 0) & (doc[left] != doc[right])
+            left, right = doc[left[good]], doc[right[good]]
+            pairs = np.unique(np.stack([np.minimum(left, right), np.maximum(left, right)]), axis=1)
             none = [pa.nulls(int(out.sum()), pa.int64())] * 2
             yield pa.RecordBatch.from_arrays([*[pa.array(r[out]) for r in rows], *none], names=[*_LIST, "a", "b"])
             none = [pa.nulls(pairs.shape[1], pa.int64())] * len(_LIST)
@@ -176,77 +173,136 @@ def _neighbours(percent: int):
     return paired
 
 
-def _untied(percent: int):
-    """From rows sorted by shingle: every possible pair of documents of different components that share one.
-
-    Holds the list of one shingle at a time, a few numbers a document.
-    """
-
-    def pairs_of(rows: np.ndarray) -> Iterator[np.ndarray]:
-        kinds, kind, sizes = np.unique(rows[4], return_inverse=True, return_counts=True)
-        if len(kinds) < 2:
-            return
-        everything = np.arange(rows.shape[1])
-        outside = kind != np.argmax(sizes)
-        for i in np.flatnonzero(outside):
-            # Of two documents outside the largest component, the later one looks for the earlier.
-            j = everything[(kind != kind[i]) & (~outside | (everything < i))]
-            pairs = _possible_pairs(rows, np.full(len(j), i), j, percent)
-            if pairs.shape[1]:
-                yield pairs
+def _meetings(percent: int):
+    """From rows ``shingle, component, n, at`` sorted by shingle: pairs of components that may be linked, how many early common shingles they need and how many stand here."""
+
+    def summed(found: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = np.concatenate(found, axis=1)
+        pairs = pairs[:, np.lexsort(pairs[::-1])]  # by components, then shingle, then need
+        new = np.concatenate([[True], (pairs[:3, 1:] != pairs[:3, :-1]).any(axis=0)]) if pairs.shape[1] else np.zeros(0, bool)
+        pairs = pairs[:, new]  # a shingle counts once for two components
+        first = np.flatnonzero(np.concatenate([[True], (pairs[:2, 1:] != pairs[:2, :-1]).any(axis=0)])) if pairs.shape[1] else np.zeros(0, np.int64)
+        times = np.diff(np.append(first, pairs.shape[1]))
+        needed = np.minimum.reduceat(pairs[3], first) if len(first) else pairs[3]
+        return pa.RecordBatch.from_arrays([*map(pa.array, [*pairs[:2, first], needed, times])], names=["a", "b", "needed", "times"])
+
+    def met(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        shingle, component, n, at = rows
+        end = np.searchsorted(shingle, shingle, "right")
+        found, size, step, i = [], 0, 1, np.arange(len(shingle))
+        while len(i := i[i + step < end[i]]):
+            j = i + step
+            needed = _needed(n[i], at[i], n[j], at[j], percent)
+            good = (needed > 0) & (component[i] != component[j])
+            a, b = component[i[good]], component[j[good]]
+            found.append(np.stack([np.minimum(a, b), np.maximum(a, b), shingle[i[good]], needed[good]]))
+            size, step = size + len(a), step + 1
+            if size > _PAIRS_HELD:
+                yield summed(found)
+                found, size = [], 0
+        if size:
+            yield summed(found)
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[np.ndarray] = []
-
-        def flush(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-            cuts = np.flatnonzero(rows[0, 1:] != rows[0, :-1]) + 1
-            found = [p for one in np.split(rows, cuts, axis=1) for p in pairs_of(one)]
-            if found:
-                yield pa.RecordBatch.from_arrays([*map(pa.array, _added_up(np.concatenate(found, axis=1)))], names=["a", "b", "needed", "times"])
-
+        held: list[np.ndarray] = []  # the list that goes on, and whole ones before it
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = _columns(batch)
             cut = int(np.searchsorted(rows[0], rows[0, -1]))
-            if cut or (parts and parts[-1][0, -1] != rows[0, 0]):
-                yield from flush(np.concatenate([*parts, rows[:, :cut]], axis=1))
-                parts = []
-            parts.append(rows[:, cut:])
-        if parts:
-            yield from flush(np.concatenate(parts, axis=1))
+            if cut or (held and held[-1][0, -1] != rows[0, 0]):
+                yield from met(np.concatenate([*held, rows[:, :cut]], axis=1))
+                held = []
+            held.append(rows[:, cut:])
+        if held:
+            yield from met(np.concatenate(held, axis=1))
 
     return paired
 
 
-def linked_pairs(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose shingle sets are similar enough, counted block against block."""
-    pairs = pairs.checkpoint()
-    blocks = int((pairs.count() / 2000) ** 0.5) + 1
-    cell = F.pmod(F.xxhash64("a"), F.lit(blocks)) * blocks + F.pmod(F.xxhash64("b"), F.lit(blocks))
-    celled = pairs.withColumn("cell", cell)
-    wanted = celled.select("cell", F.explode(F.array("a", "b")).alias("doc")).distinct().checkpoint()
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).join(wanted, "doc").select("cell", "doc", "text")
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _cells(pairs: DataFrame, tied: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Where pairs of components are counted: each pair with its cells, and each document with its component and cells.
+
+    Components that are paired, directly or through others, form a cluster.  A
+    cluster is one cell, so each of its texts is sent once.  The documents of a
+    large cluster are dealt into blocks, and two blocks that hold a pair make a cell.
+    """
+    clusters = connected_components(pairs, "a", "b", "component", "cluster")
+    places = pairs.select(F.explode(F.array("a", "b")).alias("component")).distinct().join(clusters, "component", "left")
+    places = places.withColumn("cluster", F.coalesce("cluster", "component"))
+    # A component is named after its smallest document, which has no row in ``tied``.
+    sizes = F.lit(1) if tied is None else F.coalesce("others", F.lit(0)) + 1
+    if tied is not None:
+        places = places.join(tied.groupBy("component").agg(F.count("*").alias("others")), "component", "left")
+    blocks = places.groupBy("cluster").agg(F.ceil(F.sum(sizes) / _BLOCK_DOCS).alias("blocks"))
+    places = _broadcast_if_small(places.join(blocks, "cluster").select("component", "cluster", "blocks"))
+    members = places.select(F.col("component").alias("doc"), "component", "cluster", "blocks")
+    if tied is not None:
+        members = members.union(tied.join(places, "component").select("doc", "component", "cluster", "blocks"))
+    members = members.select("doc", "component", "cluster", F.pmod(F.xxhash64("doc"), "blocks").alias("block")).checkpoint()
+
+    spots = members.select("component", "cluster", "block").distinct()
+    one = spots.select(F.col("component").alias("a"), "cluster", F.col("block").alias("block_a"))
+    other = spots.select(F.col("component").alias("b"), F.col("block").alias("block_b"))
+    met = pairs.join(one, "a").join(other, "b")
+    met = met.withColumn("cell", F.struct("cluster", F.least("block_a", "block_b").alias("low"), F.greatest("block_a", "block_b").alias("high"))).checkpoint()
+    sides = F.explode(F.array(F.struct(F.col("a").alias("component"), F.col("block_a").alias("block")), F.struct(F.col("b").alias("component"), F.col("block_b").alias("block"))))
+    wanted = met.select("cell", sides.alias("side")).select("cell", "side.*").distinct().join(members, ["component", "block"])
+    return met.select("cell", "a", "b").distinct(), wanted.select(F.col("cell").alias("place"), "doc", "component")
+
+
+def linked_components(pairs: DataFrame, tied: DataFrame | None, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of components that a link joins, from the overlap counts of all their documents.
+
+    ``tied`` has the component of each document that is not its component's
+    smallest; without it every document is a component of its own.
+    """
+    met, wanted = _cells(pairs.checkpoint(), tied)
+    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).join(_broadcast_if_small(wanted), "doc").select("place", "component", "text")
 
     def counted(own: pa.Table, of: pa.Table) -> pa.Table:
         sets: dict[int, list[np.ndarray]] = {}
-        numbers = own["doc"].to_pylist()
+        components = own["component"].to_pylist()
         for first, last, data, offsets in pieces(own["text"]):
             hashes, at = _shingles(data, offsets, size)
             for row in range(last - first):
-                sets.setdefault(numbers[first + row], []).append(_distinct(hashes[at[row] : at[row + 1]]))
-
-        def similar(x: np.ndarray, y: np.ndarray) -> bool:
-            if not len(x) or not len(y):
+                values = _distinct(hashes[at[row] : at[row + 1]])
+                if len(values):
+                    sets.setdefault(components[first + row], []).append(values)
+        columns: dict[int, tuple[np.ndarray, ...]] = {}
+
+        def incidence(component: int) -> tuple[np.ndarray, ...]:
+            """The component's shingles in order, the document of each, and the documents' sizes."""
+            if component not in columns:
+                sizes = np.array([len(s) for s in sets[component]])
+                values, owner = np.concatenate(sets[component]), np.repeat(np.arange(len(sizes)), sizes)
+                order = np.argsort(values, kind="stable")
+                columns[component] = values[order], owner[order], sizes
+            return columns[component]
+
+        def joined(a: int, b: int) -> bool:
+            if a not in sets or b not in sets:
                 return False
-            shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-            return 100 * shared >= percent * (len(x) + len(y) - shared)
-
-        keep = [any(similar(x, y) for x in sets.get(a, []) for y in sets.get(b, [])) for a, b in zip(of["a"].to_pylist(), of["b"].to_pylist(), strict=True)]
+            few, many = sorted((a, b), key=lambda c: len(sets[c]))
+            values, owner, sizes = incidence(many)
+            for one in sets[few]:
+                low, high = np.searchsorted(values, one), np.searchsorted(values, one, "right")
+                counts = high - low
+                at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+                shared = np.bincount(owner[at], minlength=len(sizes))
+                if (100 * shared >= percent * (len(one) + sizes - shared)).any():
+                    return True
+            return False
+
+        keep = [joined(a, b) for a, b in zip(of["a"].to_pylist(), of["b"].to_pylist(), strict=True)]
         return of.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return texts.groupBy("cell").cogroup(celled.groupBy("cell")).applyInArrow(counted, "a long, b long").checkpoint()
+    return texts.groupBy("place").cogroup(met.groupBy("cell")).applyInArrow(counted, "a long, b long").checkpoint()
 
 
 def _number(docs: DataFrame, key: str) -> Column:
@@ -279,14 +335,15 @@ def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     lists = rows.mapInArrow(_neighbours(percent), ", ".join(f"{c} long" for c in [*_LIST, "a", "b"])).checkpoint()
     near = lists.where("a is not null").select("a", "b").distinct()
     copies = measured.where("same_as != doc").select(F.col("doc").alias("a"), F.col("same_as").alias("b"))
-    tied = connected_components(linked_pairs(near, docs, key, text, size, percent).union(copies), "a", "b", "doc", "component")
-
-    recurring = lists.where("a is null").select(*_LIST).join(tied, "doc", "left")
-    recurring = recurring.select(*_LIST, F.coalesce("component", "doc").alias("component"))
-    recurring = recurring.repartition("shingle").sortWithinPartitions(*_LIST)
-    untied = recurring.mapInArrow(_untied(percent), "a long, b long, needed long, times long")
-    untied = untied.groupBy("a", "b", "needed").agg(F.sum("times").alias("times")).where("times >= needed").select("a", "b").distinct()
-    more = linked_pairs(untied, docs, key, text, size, percent)
+    tied = connected_components(linked_components(near, None, docs, key, text, size, percent).union(copies), "a", "b", "doc", "component")
+
+    recurring = lists.where("a is null").select("shingle", "doc", F.shiftright("sized", 32).alias("n"), "at").join(tied, "doc", "left")
+    recurring = recurring.select("shingle", F.coalesce("component", "doc").alias("component"), "n", "at").repartition("shingle")
+    # Of a component's documents of one size, the one in which the shingle stands first decides.
+    recurring = recurring.groupBy("shingle", "component", "n").agg(F.min("at").alias("at")).sortWithinPartitions("shingle")
+    met = recurring.mapInArrow(_meetings(percent), "a long, b long, needed long, times long")
+    met = met.groupBy("a", "b").agg(F.min("needed").alias("needed"), F.sum("times").alias("times")).where("times >= needed").select("a", "b")
+    more = linked_components(met, tied, docs, key, text, size, percent)
     whole = connected_components(more.union(tied), "a", "b", "doc", "component")
     return measured.join(whole, "doc", "left").select(
         F.col("doc").cast(T.LongType()).alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
