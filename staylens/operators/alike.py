@@ -1,56 +1,82 @@
 """Items that share the largest part of their members, such as hotels that share users.
 
-Counting common members by pairing all items of each member costs the square of
-that member's items, which a few members with very many items would dominate.
-:func:`most_alike` counts that way only over members with few items, and finds
-out with bounds where the busy members can still change a result:
-
-1. Common members with few items are counted for every pair that has any.
-2. Every busy member ties its items to the smallest of them.  An item that
-   shares one busy member and nothing else can rank no higher than those.
-3. Both give each item ``k`` partners and a similarity that others must reach.
-   Pairs that share two busy members or more are looked up if their sizes still
-   allow it; a pair's most frequent busy member is not needed to find it.
-4. Only pairs that can reach the similarity get their busy members compared.
-
-No pair that belongs to a result is missed, and nothing is estimated.
+Counting common members needs every pair of items of every member, and a few
+members with very many items dominate their number.  :func:`most_alike` never
+shuffles these pairs.  It sends each member's list of items, once, to every block
+of items that has some of them.  There all common members of an item are counted
+in one place, and only its best partners leave.
+
+An item with very many members would fill its block.  Its members are dealt over
+several places instead, whose counts are added up.  Nothing is estimated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.ranking import top_k_per_group
+from staylens.operators.ranking import rank_within_groups, top_k_per_group
 from staylens.sources.storage import ensure_checkpoint_dir
 
-_PAIR = ["a", "n", "h", "b", "n_b", "h_b"]
-
-
-def _share(common: Column) -> Column:
-    """Common members as a part of the members of either item."""
-    return common / (F.col("n") + F.col("n_b") - common)
-
-
-def _partners(sets: DataFrame) -> DataFrame:
-    """The same rows as the other side of a pair."""
-    return sets.select("m", F.col("a").alias("b"), F.col("n").alias("n_b"), F.col("h").alias("h_b"))
-
-
-def _size_class(n: Column) -> Column:
-    return F.floor(F.log2(n)).cast("int")
-
-
-def _busy_in_common(pairs: DataFrame, busy: DataFrame) -> DataFrame:
-    """Add to ``common`` the busy members that both items of each pair have."""
-    fewer = F.col("h") <= F.col("h_b")
-    sides = pairs.select("*", F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("x"), F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("y"))
-    listed = sides.join(busy.select(F.col("a").alias("x"), "m"), "x")
-    both = listed.join(busy.select(F.col("a").alias("y"), "m", F.lit(1).alias("shared")), ["y", "m"], "left")
-    return both.groupBy(*_PAIR, "common").agg(F.count("shared").alias("busy")).select(*_PAIR, (F.col("common") + F.col("busy")).alias("common"))
-
-
-def most_alike(members: DataFrame, item: str, member: str, k: int = 10, busy_from: int = 500) -> DataFrame:
+_BLOCKS = 64
+_ENTRIES = 4_000_000  # entries of lists that are counted at once
+
+
+def _best_partners(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Count the common members of a place's own items; where ``sizes`` are given, keep the ``k`` most alike."""
+
+    def common_counts(own: pa.ListArray, everyone: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each item in ``own``: the item, its partners in ascending order and in how many lists they are with it."""
+        starts, items = everyone.offsets.to_numpy(), everyone.values.to_numpy()
+        lengths, width = np.diff(starts), int(items.max()) + 1
+        owner = np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy()))
+        mine = own.flatten().to_numpy()
+        order = np.argsort(mine, kind="stable")
+        firsts = np.flatnonzero(np.diff(mine[order], prepend=-1))
+        for rows in np.split(order, firsts[1:]):
+            item, lists = int(mine[rows[0]]), owner[rows]
+            ends = np.cumsum(lengths[lists])
+
+            def together(part: np.ndarray) -> np.ndarray:
+                n = lengths[part]
+                return items[np.arange(n.sum()) + np.repeat(starts[part] - np.cumsum(n) + n, n)]
+
+            if ends[-1] < width // 8:
+                partners, common = np.unique(together(lists), return_counts=True)
+            else:
+                counts = np.zeros(width, np.int64)
+                for part in np.split(lists, np.searchsorted(ends, np.arange(_ENTRIES, ends[-1], _ENTRIES))):
+                    counts += np.bincount(together(part), minlength=width)
+                partners = np.flatnonzero(counts)
+                common = counts[partners]
+            other = partners != item
+            yield item, partners[other], common[other]
+
+    def best(lists: pa.Table, sizes: pa.Table) -> pa.Table:
+        columns = [[np.empty(0, np.int64)] for _ in range(3)]
+        if lists.num_rows:
+            own, everyone = (pa.concat_arrays(lists[c].chunks) for c in ("own", "everyone"))
+            if sizes.num_rows:
+                n = np.zeros(sizes.num_rows + 1, np.int64)
+                n[sizes["i"].to_numpy()] = sizes["n"].to_numpy()
+            for one, partners, common in common_counts(own, everyone):
+                if sizes.num_rows and len(partners) > k:
+                    similarity = common / (n[one] + n[partners] - common)
+                    near = np.flatnonzero(similarity >= np.partition(similarity, -k)[-k])
+                    near = near[np.argsort(-similarity[near], kind="stable")][:k]
+                    partners, common = partners[near], common[near]
+                for column, values in zip(columns, (np.full(len(partners), one), partners, common), strict=True):
+                    column.append(values)
+        return pa.table([pa.array(np.concatenate(c).astype(np.int64)) for c in columns], ["i", "j", "common"])
+
+    return best
+
+
+def most_alike(members: DataFrame, item: str, member: str, k: int = 10, busy_from: int = 1_000_000) -> DataFrame:
     """The ``k`` items that share the largest part of their members with each item.
 
     ``members`` has a row for each member of each item; repeated rows change
@@ -60,39 +86,30 @@ def most_alike(members: DataFrame, item: str, member: str, k: int = 10, busy_fro
     (1, 2, 3 ... by similarity, ties by ``other``); fewer than ``k`` rows for an
     item that shares members with fewer others, none if with none.
 
-    Members with more than ``busy_from`` items are settled by bounds; the
-    result does not depend on it.
+    Items with more than ``busy_from`` members are counted in several places;
+    the result does not depend on it.
     """
     ensure_checkpoint_dir(members.sparkSession)
-    sets = members.select(F.col(item).alias("a"), F.col(member).alias("m")).where("a is not null and m is not null").distinct()
-    frequent = sets.groupBy("m").agg(F.count("*").alias("d")).where(F.col("d") > busy_from)
-    sets = sets.join(frequent, "m", "left")
-    sizes = sets.groupBy("a").agg(F.count("*").alias("n"), F.count("d").alias("h"), F.max_by("m", "d").alias("busiest"))
-    sets = sets.join(sizes, "a").checkpoint()
-    few, busy = sets.where("d is null"), sets.where("d is not null")
-
-    counted = few.join(_partners(few), "m").where("a < b").groupBy(*_PAIR).agg(F.count("*").alias("common"))
-    turned = counted.select(F.col("b").alias("a"), F.col("n_b").alias("n"), F.col("h_b").alias("h"), F.col("a").alias("b"), F.col("n").alias("n_b"), F.col("h").alias("h_b"), "common")
-    counted = counted.union(turned).checkpoint()
-    smallest = top_k_per_group(busy, ["m"], ["n", "a"], k + 1)
-    tied = busy.join(_partners(smallest), "m").where("a != b").select(*_PAIR).distinct()
-
-    # With common members counted in full or not at all, these similarities are reached for sure.
-    reached = counted.unionByName(tied.withColumn("common", F.lit(1))).groupBy(*_PAIR).agg(F.max("common").alias("common"))
-    best = top_k_per_group(reached.select("a", "b", _share(F.col("common")).alias("reached")), ["a"], [F.desc("reached"), "b"], k)
-    least = best.groupBy("a").agg(F.when(F.count("*") == k, F.min("reached")).otherwise(0.0).alias("least"))
-
-    # Similarity of at least ``least`` with ``h`` common members bounds the other item's size.
-    largest = F.col("h") * (1 + 1 / F.col("least")) - F.col("n")
-    searching = busy.where("h > 1 and m != busiest").join(least, "a").where(F.col("least") > 0).where(largest >= 2)
-    searching = searching.select("a", "n", "h", "m", "least", F.explode(F.sequence(F.lit(1), _size_class(largest + 0.5))).alias("size"))
-    possible = F.least("h", "h_b")
-    found = searching.join(_partners(busy.where("h > 1")).withColumn("size", _size_class(F.col("n_b"))), ["m", "size"])
-    found = found.where((F.col("a") != F.col("b")) & (_share(possible) >= F.col("least"))).select(*_PAIR).distinct()
-
-    pairs = counted.unionByName(tied.unionByName(found).withColumn("common", F.lit(0))).groupBy(*_PAIR).agg(F.max("common").alias("common"))
-    pairs = pairs.join(least, "a").where(_share(F.col("common") + possible) >= F.col("least")).drop("least")
-    settled = pairs.where(possible == 0).unionByName(_busy_in_common(pairs.where(possible > 0), busy))
-    similar = settled.withColumn("similarity", _share(F.col("common")))
-    ranked = top_k_per_group(similar, ["a"], [F.desc("similarity"), "b"], k)
-    return ranked.select(F.col("a").alias("item"), F.col("b").alias("other"), "common", "similarity", "rank")
+    sets = members.select(F.col(item).alias("a"), F.col(member).alias("m")).where("a is not null and m is not null").distinct().checkpoint()
+    items = rank_within_groups(sets.groupBy("a").agg(F.count("*").alias("n")), [], ["a"], "i").checkpoint()
+
+    # Block and piece name a place; piece 0 has all members of its items.
+    busy = F.col("n") > busy_from
+    piece = F.when(busy, 1 + F.pmod(F.xxhash64("m"), F.ceil(F.col("n") / busy_from))).otherwise(0).cast("int")
+    placed = sets.join(items, "a").select("m", F.struct("i", F.when(busy, F.col("i")).otherwise(F.col("i") % _BLOCKS).alias("block"), piece.alias("piece")).alias("at"))
+    lists = placed.groupBy("m").agg(F.collect_list("at").alias("all")).where(F.size("all") > 1)
+    places = F.array_distinct(F.transform("all", lambda x: F.struct(x["block"].alias("block"), x["piece"].alias("piece"))))
+    sent = lists.select("all", F.explode(places).alias("to")).select(
+        "to.block",
+        "to.piece",
+        F.transform(F.filter("all", lambda x: (x["block"] == F.col("to.block")) & (x["piece"] == F.col("to.piece"))), lambda x: x["i"]).alias("own"),
+        F.col("all.i").alias("everyone"),
+    )
+    sizes = items.select(F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))).alias("block"), F.lit(0).alias("piece"), "i", "n")
+
+    place = ["block", "piece"]
+    found = sent.groupBy(*place).cogroup(sizes.groupBy(*place)).applyInArrow(_best_partners(k), "i long, j long, common long")
+    pairs = found.groupBy("i", "j").agg(F.sum("common").alias("common"))
+    pairs = pairs.join(items.select("i", F.col("a").alias("item"), "n"), "i").join(items.select(F.col("i").alias("j"), F.col("a").alias("other"), F.col("n").alias("n_b")), "j")
+    similar = pairs.withColumn("similarity", F.col("common") / (F.col("n") + F.col("n_b") - F.col("common")))
+    return top_k_per_group(similar, ["item"], [F.desc("similarity"), "other"], k).select("item", "other", "common", "similarity", "rank")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from itertools import permutations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -37,3 +39,17 @@ def test_equals_counting_every_pair(spark, seed, busy_from):
 
 def test_no_members_give_no_rows(spark):
     assert most_alike(spark.createDataFrame([], "item int, member int"), "item", "member").count() == 0
+
+
+def test_stores_members_but_no_pairs_of_items(spark):
+    """Every pair of the 400 items has members in common: 160,000 pairs from 12,000 members."""
+    rng = random.Random(6)
+    rows = [(i, m) for m in range(60) for i in rng.sample(range(400), 200)]
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def stored():
+        return sum(f.stat().st_size for f in checkpoints.rglob("*") if f.is_file())
+
+    before = stored()
+    assert most_alike(spark.createDataFrame(rows, "item int, member int"), "item", "member").count() == 4000
+    assert stored() - before < 20 * len(rows)
