@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import cast_date, has_date_shape
@@ -34,8 +34,9 @@ def daily_readings(weather: DataFrame) -> DataFrame:
 def temperature_estimates(targets: DataFrame, daily: DataFrame, hotels: DataFrame, near_days: int = NEAR_DAYS) -> DataFrame:
     """Estimate each target (hotel_key, day) from three sources, without using that day's own reading.
 
-    ``daily`` is :func:`daily_readings` of the weather; it is used four times,
-    so callers pass it materialized once.
+    ``daily`` is :func:`daily_readings` of the weather; it is used three times,
+    so callers pass it materialized once.  ``targets`` are distinct; the result
+    adds the day's own mean reading to them as ``actual``, NULL where it has none.
 
     * ``own_near``: mean of the hotel's daily means within ``near_days`` days
       either side of the day;
@@ -46,15 +47,13 @@ def temperature_estimates(targets: DataFrame, daily: DataFrame, hotels: DataFram
 
     The prediction takes the first available of these, in that order.
     """
-    offsets = F.sequence(F.lit(-near_days), F.lit(near_days))
-    near = (
-        targets.select("hotel_key", "day", F.explode(offsets).alias("offset"))
-        .where(F.col("offset") != 0)
-        .withColumn("reading_date", F.date_add("day", F.col("offset")))
-        .join(daily, ["hotel_key", "reading_date"])
-        .groupBy("hotel_key", "day")
-        .agg(F.avg("t_mean").alias("own_near"))
-    )
+    own_day = daily.select("hotel_key", F.col("reading_date").alias("day"), "t_sum", "t_n", F.col("t_mean").alias("actual"))
+    days = own_day.join(targets.withColumn("is_target", F.lit(True)), ["hotel_key", "day"], "full")
+    by_day = Window.partitionBy("hotel_key").orderBy(F.unix_date("day"))
+    around = [by_day.rangeBetween(-near_days, -1), by_day.rangeBetween(1, near_days)]
+    near_sum = sum(F.coalesce(F.sum("actual").over(w), F.lit(0.0)) for w in around)
+    near_n = sum(F.count("actual").over(w) for w in around)
+    near = days.withColumn("near_sum", near_sum).withColumn("near_n", near_n).where("is_target")
     area = hotels.select(
         F.col("id").alias("hotel_key"), F.substring("geohash", 1, GEOHASH_PREFIX).alias("area")
     ).where(F.length("area") == GEOHASH_PREFIX)
@@ -63,40 +62,26 @@ def temperature_estimates(targets: DataFrame, daily: DataFrame, hotels: DataFram
         .groupBy("area", F.col("reading_date").alias("day"))
         .agg(F.sum("t_sum").alias("a_sum"), F.sum("t_n").alias("a_n"))
     )
-    own_day = daily.select("hotel_key", F.col("reading_date").alias("day"), "t_sum", "t_n")
-    neighbours = (
-        targets.join(area, "hotel_key")
-        .join(area_daily, ["area", "day"])
-        .join(own_day, ["hotel_key", "day"], "left")
-        .select(
-            "hotel_key",
-            "day",
-            (F.col("a_sum") - F.coalesce("t_sum", F.lit(0.0))).alias("n_sum"),
-            (F.col("a_n") - F.coalesce("t_n", F.lit(0))).alias("n_n"),
-        )
-        .where(F.col("n_n") > 0)
-        .select("hotel_key", "day", (F.col("n_sum") / F.col("n_n")).alias("neighbours"))
-    )
-    season_all = daily.groupBy("hotel_key", F.month("reading_date").alias("moy")).agg(
+    season = daily.groupBy("hotel_key", F.month("reading_date").alias("moy")).agg(
         F.sum("t_sum").alias("s_sum"), F.sum("t_n").alias("s_n")
     )
-    season = (
-        targets.withColumn("moy", F.month("day"))
-        .join(season_all, ["hotel_key", "moy"])
-        .join(own_day, ["hotel_key", "day"], "left")
+
+    def without_own_day(total: str, n: str) -> Column:
+        others = F.col(n) - F.coalesce("t_n", F.lit(0))
+        return F.when(others > 0, (F.col(total) - F.coalesce("t_sum", F.lit(0.0))) / others)
+
+    est = (
+        near.withColumn("moy", F.month("day"))
+        .join(season, ["hotel_key", "moy"], "left")
+        .join(area, "hotel_key", "left")
+        .join(area_daily, ["area", "day"], "left")
         .select(
-            "hotel_key",
-            "day",
-            (F.col("s_sum") - F.coalesce("t_sum", F.lit(0.0))).alias("x_sum"),
-            (F.col("s_n") - F.coalesce("t_n", F.lit(0))).alias("x_n"),
+            *targets.columns,
+            "actual",
+            F.when(F.col("near_n") > 0, F.col("near_sum") / F.col("near_n")).alias("own_near"),
+            without_own_day("a_sum", "a_n").alias("neighbours"),
+            without_own_day("s_sum", "s_n").alias("own_season"),
         )
-        .where(F.col("x_n") > 0)
-        .select("hotel_key", "day", (F.col("x_sum") / F.col("x_n")).alias("own_season"))
-    )
-    est = (
-        targets.join(near, ["hotel_key", "day"], "left")
-        .join(neighbours, ["hotel_key", "day"], "left")
-        .join(season, ["hotel_key", "day"], "left")
     )
     method = (
         F.when(F.col("own_near").isNotNull(), F.lit("own_near"))
@@ -136,14 +121,6 @@ def fit_blend(training: DataFrame):
     return LinearRegression(featuresCol="features", labelCol="actual", regParam=0.01).fit(data)
 
 
-def _known_days(stays: DataFrame, daily: DataFrame) -> DataFrame:
-    """Distinct check-out days of valid stays that have a reading, with that reading."""
-    valid = intervals.distinct_valid_stays(stays)
-    days = valid.select(F.col("hotel_id").alias("hotel_key"), F.col("check_out").alias("day")).distinct()
-    actual = daily.select("hotel_key", F.col("reading_date").alias("day"), F.col("t_mean").alias("actual"))
-    return days.join(actual, ["hotel_key", "day"])
-
-
 def checkout_forecast(stays: DataFrame, weather: DataFrame, hotels: DataFrame) -> DataFrame:
     """Predicted temperature on every distinct (hotel, check-out day) of valid stays lacking a reading.
 
@@ -151,26 +128,22 @@ def checkout_forecast(stays: DataFrame, weather: DataFrame, hotels: DataFrame) -
     with weights learned on the check-out days that do have a reading (each
     estimated without its own reading).  Returns ``hotel_id, check_out,
     stays, predicted_temp, method``; days that no source can estimate keep a
-    NULL prediction.  The daily readings, target days and training days are
-    each used several times, so they are checkpointed once to the shared
-    folder instead of being recomputed from the raw tables.
+    NULL prediction.  All check-out days are estimated in one go and
+    checkpointed to the shared folder, as are the daily readings, so that
+    neither is computed again from the raw tables.
     """
     ensure_checkpoint_dir(stays.sparkSession)
     daily = daily_readings(weather).checkpoint(eager=True)
-    known = _known_days(stays, daily).checkpoint(eager=True)
-    training = temperature_estimates(known.select("hotel_key", "day"), daily, hotels).join(known, ["hotel_key", "day"])
-    model = fit_blend(training)
     valid = intervals.distinct_valid_stays(stays)
     targets = valid.groupBy(F.col("hotel_id").alias("hotel_key"), F.col("check_out").alias("day")).agg(
         F.count(F.lit(1)).alias("stays")
     )
-    have = daily.select("hotel_key", F.col("reading_date").alias("day"))
-    missing = targets.join(have, ["hotel_key", "day"], "left_anti").checkpoint(eager=True)
-    est = temperature_estimates(missing, daily, hotels)
-    blended = model.transform(_assembler().transform(_blend_features(est))).select(
-        "hotel_key", "day", F.col("prediction").alias("blend")
-    )
-    out = est.join(blended, ["hotel_key", "day"], "left")
+    est = temperature_estimates(targets, daily, hotels).drop("predicted_temp", "method").checkpoint(eager=True)
+    model = fit_blend(est.where(F.col("actual").isNotNull()))
+    missing = est.where(F.col("actual").isNull())
+    blended = model.transform(_assembler().transform(_blend_features(missing))).withColumn("blend", F.col("prediction"))
+    unknown = missing.where(F.coalesce(*SOURCES).isNull()).withColumn("blend", F.lit(None).cast("double"))
+    out = blended.select(*unknown.columns).unionByName(unknown)
     return out.select(
         F.col("hotel_key").alias("hotel_id"),
         F.col("day").alias("check_out"),
@@ -191,10 +164,11 @@ def forecast_backtest(stays: DataFrame, weather: DataFrame, hotels: DataFrame, t
     """
     ensure_checkpoint_dir(stays.sparkSession)
     daily = daily_readings(weather).checkpoint(eager=True)
-    known = _known_days(stays, daily)
+    valid = intervals.distinct_valid_stays(stays)
+    days = valid.select(F.col("hotel_id").alias("hotel_key"), F.col("check_out").alias("day")).distinct()
     scored = (
-        temperature_estimates(known.select("hotel_key", "day"), daily, hotels)
-        .join(known, ["hotel_key", "day"])
+        temperature_estimates(days, daily, hotels)
+        .where(F.col("actual").isNotNull())
         .withColumn("_test", F.pmod(F.xxhash64("hotel_key", "day"), F.lit(test_share)) == 0)
         .checkpoint(eager=True)
     )

@@ -125,3 +125,20 @@ def test_climate_types_are_ordered_by_annual_mean(spark, small_dir):
     out = analytics.hotel_climate_clusters(spark, small_dir, k=3)
     means = out.groupBy("climate_type").agg(F.avg("annual_mean").alias("m")).orderBy("climate_type").collect()
     assert [r.m for r in means] == sorted(r.m for r in means)
+
+
+def test_estimates_leave_out_the_own_day_and_do_not_multiply_days(spark):
+    days = [(1, "2020-01-01", 2.0), (1, "2020-01-03", 4.0), (1, "2020-01-04", 9.0), (1, "2020-01-20", 5.0), (2, "2020-01-03", 7.0)]
+    weather = spark.createDataFrame(days, "id string, wthr_date string, avg_tmpr_c double")
+    hotels = spark.createDataFrame([(1, "u2ed"), (2, "u2ez"), (3, "u2e1")], "id bigint, geohash string")
+    targets = spark.createDataFrame([(1, "2020-01-03"), (1, "2020-01-10"), (3, "2020-01-03"), (4, "2020-01-03")], "hotel_key bigint, day string")
+    targets = targets.withColumn("day", F.to_date("day"))
+    found = climate.temperature_estimates(targets, climate.daily_readings(weather), hotels)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.hotel_key, r.day.day): (r.actual, r.own_near, r.neighbours, r.own_season, r.method) for r in found.collect()}
+    assert got == {
+        (1, 3): (4.0, 5.5, 7.0, pytest.approx(16 / 3), "own_near"),
+        (1, 10): (None, None, None, 5.0, "own_season"),
+        (3, 3): (None, None, 5.5, None, "neighbours"),
+        (4, 3): (None, None, None, None, None),
+    }
