@@ -9,12 +9,12 @@ blocks, and only where the documents' sizes allow a link:
    multiplied.  The order puts frequent shingles last, so that passages shared
    by many documents bring few of them together.  Any order gives the same
    links; frequencies only decide the work.
-2. Pairs whose sizes are too different go.  So do pairs that meet too late or
-   too seldom: before their ``k``-th common shingle linked documents have shared
-   ``k - 1``, so those from there on must make up the rest.  Each of the first
-   few common shingles then stands early enough in both documents.  This spares
-   documents that share only a frequent passage, and loose copies of a large
-   group.
+2. Pairs whose sizes are too different go.  So do pairs that meet too late: from
+   their first common shingle on, linked documents must share enough for a link.
+   Loose copies share most of their early shingles.  Each shingle therefore
+   knows the one before it in its document, and a pair that has that one in
+   common too was listed there.  So pairs are listed a few times at most, however
+   many shingles they share and however many tasks look for them.
 3. Full overlap counts are made for the remaining pairs, block by block.
 
 A group of thousands of near copies would make millions of pairs.  So a shingle
@@ -46,7 +46,7 @@ _NEAR = 4
 _BITS = np.arange(32, dtype=np.uint64)
 #: Bits in which the sketches of similar sets may differ; unlike ones differ in about 14.
 _APART = 9
-#: Pairs that a task gathers before it sums them up.
+#: Pairs that a task gathers before it leaves out repeated ones.
 _PAIRS_HELD = 1_000_000
 #: Documents of a large cluster that are compared with as many others at a time.
 _BLOCK_DOCS = 500
@@ -122,16 +122,29 @@ def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
     return docs.select(F.col(key).cast("long"), text).mapInArrow(measured, "doc long, n long, same_as long, sketch long, first array<long>")
 
 
-def _needed(n_i: np.ndarray, at_i: np.ndarray, n_j: np.ndarray, at_j: np.ndarray, percent: int) -> np.ndarray:
-    """How many common shingles that stand as early as this one two documents have at least, if they are linked; 0 where this one stands too late or the sizes are too different."""
+def _early(n_i: np.ndarray, place_i: np.ndarray, n_j: np.ndarray, place_j: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two documents of these sizes can be linked if a shingle at these places is their first common one."""
     shared = -(-percent * (n_i + n_j) // (100 + percent))  # for a link
-    spare = shared + percent * np.maximum(n_i, n_j) // -100  # negative where the sizes are too different
-    # All of ``spare`` could be asked for.  A quarter lists far fewer pairs and leaves only a few more to be counted in full.
-    missed = spare // 4
-    return np.where((spare >= 0) & (np.minimum(n_i - at_i, n_j - at_j) >= shared - missed), missed + 1, 0)
+    left = np.minimum(n_i - (place_i >> _BEFORE_BITS), n_j - (place_j >> _BEFORE_BITS))
+    return (100 * np.minimum(n_i, n_j) >= percent * np.maximum(n_i, n_j)) & (left >= shared)
 
 
-_LIST = ["shingle", "doc", "sized", "at"]  # the size stands above the 32 bits of the sketch, and the shingle's place in its document's order follows
+#: The size stands above the 32 bits of the sketch.  The place is the shingle's number in its document's order above some bits of the shingle before it.
+_LIST = ["shingle", "doc", "sized", "place"]
+_BEFORE_BITS = 40
+
+
+def _places(measured: DataFrame) -> DataFrame:
+    """A row for each of the first shingles of a document."""
+    before = F.concat(F.array(F.lit(0).cast("long")), "first")
+    rows = measured.select(F.posexplode(F.arrays_zip(F.col("first").alias("shingle"), before.alias("before"))).alias("at", "own"), "doc", "n", "sketch")
+    at = F.least("at", F.lit((1 << 63 - _BEFORE_BITS) - 1)).cast("long")
+    return rows.where("own.shingle is not null").select(
+        "own.shingle",
+        "doc",
+        F.shiftleft("n", 32).bitwiseOR(F.col("sketch")).alias("sized"),
+        F.shiftleft(at, _BEFORE_BITS).bitwiseOR(F.col("own.before").bitwiseAND(F.lit((1 << _BEFORE_BITS) - 1))).alias("place"),
+    )
 
 
 def _columns(batch: pa.RecordBatch) -> np.ndarray:
@@ -147,7 +160,7 @@ def _neighbours(percent: int):
             if not batch.num_rows:
                 continue
             rows = np.concatenate([held, _columns(batch)], axis=1)
-            shingle, doc, sized, at = rows
+            shingle, doc, sized, place = rows
             old, everything = held.shape[1], np.arange(rows.shape[1])
             new_list = np.concatenate([[True], shingle[1:] != shingle[:-1]])
             starts = np.flatnonzero(new_list)
@@ -160,7 +173,7 @@ def _neighbours(percent: int):
             left, right = left[inside], right[inside]
             alike = np.bitwise_count((sized[left] ^ sized[right]) & 0xFFFFFFFF) <= _APART
             left, right = left[alike], right[alike]
-            good = (_needed(sized[left] >> 32, at[left], sized[right] >> 32, at[right], percent) > 0) & (doc[left] != doc[right])
+            good = _early(sized[left] >> 32, place[left], sized[right] >> 32, place[right], percent) & (doc[left] != doc[right])
             left, right = doc[left[good]], doc[right[good]]
             pairs = np.unique(np.stack([np.minimum(left, right), np.maximum(left, right)]), axis=1)
             none = [pa.nulls(int(out.sum()), pa.int64())] * 2
@@ -174,34 +187,28 @@ def _neighbours(percent: int):
 
 
 def _meetings(percent: int):
-    """From rows ``shingle, component, n, at`` sorted by shingle: pairs of components that may be linked, how many early common shingles they need and how many stand here."""
-
-    def summed(found: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = np.concatenate(found, axis=1)
-        pairs = pairs[:, np.lexsort(pairs[::-1])]  # by components, then shingle, then need
-        new = np.concatenate([[True], (pairs[:3, 1:] != pairs[:3, :-1]).any(axis=0)]) if pairs.shape[1] else np.zeros(0, bool)
-        pairs = pairs[:, new]  # a shingle counts once for two components
-        first = np.flatnonzero(np.concatenate([[True], (pairs[:2, 1:] != pairs[:2, :-1]).any(axis=0)])) if pairs.shape[1] else np.zeros(0, np.int64)
-        times = np.diff(np.append(first, pairs.shape[1]))
-        needed = np.minimum.reduceat(pairs[3], first) if len(first) else pairs[3]
-        return pa.RecordBatch.from_arrays([*map(pa.array, [*pairs[:2, first], needed, times])], names=["a", "b", "needed", "times"])
+    """From rows ``shingle, component, n, place`` sorted by shingle: pairs of components that may be linked."""
+
+    def distinct(found: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, np.unique(np.concatenate(found, axis=1), axis=1))], names=["a", "b"])
 
     def met(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        shingle, component, n, at = rows
+        shingle, component, n, place = rows
+        before = np.where(place >> _BEFORE_BITS, place & ((1 << _BEFORE_BITS) - 1), -1)
         end = np.searchsorted(shingle, shingle, "right")
         found, size, step, i = [], 0, 1, np.arange(len(shingle))
         while len(i := i[i + step < end[i]]):
             j = i + step
-            needed = _needed(n[i], at[i], n[j], at[j], percent)
-            good = (needed > 0) & (component[i] != component[j])
+            listed = (before[i] == before[j]) & (before[i] >= 0)
+            good = ~listed & (component[i] != component[j]) & _early(n[i], place[i], n[j], place[j], percent)
             a, b = component[i[good]], component[j[good]]
-            found.append(np.stack([np.minimum(a, b), np.maximum(a, b), shingle[i[good]], needed[good]]))
+            found.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
             size, step = size + len(a), step + 1
             if size > _PAIRS_HELD:
-                yield summed(found)
+                yield distinct(found)
                 found, size = [], 0
         if size:
-            yield summed(found)
+            yield distinct(found)
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []  # the list that goes on, and whole ones before it
@@ -330,19 +337,17 @@ def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
         smallest = named.groupBy("component_id").agg(F.min(key).alias("_first"))
         return named.join(smallest, "component_id", "left").select(key, "n_shingles", F.col("_first").alias("component_id"))
     measured = prefixes(docs, key, text, size, percent).checkpoint()
-    sized = F.shiftleft("n", 32).bitwiseOR(F.col("sketch")).alias("sized")
-    rows = measured.select(F.posexplode("first").alias("at", "shingle"), "doc", sized).withColumn("at", F.col("at").cast("long")).select(*_LIST).repartition("shingle").sortWithinPartitions(*_LIST)
+    rows = _places(measured).repartition("shingle").sortWithinPartitions(*_LIST)
     lists = rows.mapInArrow(_neighbours(percent), ", ".join(f"{c} long" for c in [*_LIST, "a", "b"])).checkpoint()
     near = lists.where("a is not null").select("a", "b").distinct()
     copies = measured.where("same_as != doc").select(F.col("doc").alias("a"), F.col("same_as").alias("b"))
     tied = connected_components(linked_components(near, None, docs, key, text, size, percent).union(copies), "a", "b", "doc", "component")
 
-    recurring = lists.where("a is null").select("shingle", "doc", F.shiftright("sized", 32).alias("n"), "at").join(tied, "doc", "left")
-    recurring = recurring.select("shingle", F.coalesce("component", "doc").alias("component"), "n", "at").repartition("shingle")
+    recurring = lists.where("a is null").select("shingle", "doc", F.shiftright("sized", 32).alias("n"), "place").join(tied, "doc", "left")
+    recurring = recurring.select("shingle", F.coalesce("component", "doc").alias("component"), "n", "place").repartition("shingle")
     # Of a component's documents of one size, the one in which the shingle stands first decides.
-    recurring = recurring.groupBy("shingle", "component", "n").agg(F.min("at").alias("at")).sortWithinPartitions("shingle")
-    met = recurring.mapInArrow(_meetings(percent), "a long, b long, needed long, times long")
-    met = met.groupBy("a", "b").agg(F.min("needed").alias("needed"), F.sum("times").alias("times")).where("times >= needed").select("a", "b")
+    recurring = recurring.groupBy("shingle", "component", "n").agg(F.min("place").alias("place")).sortWithinPartitions("shingle")
+    met = recurring.mapInArrow(_meetings(percent), "a long, b long").distinct()
     more = linked_components(met, tied, docs, key, text, size, percent)
     whole = connected_components(more.union(tied), "a", "b", "doc", "component")
     return measured.join(whole, "doc", "left").select(

@@ -235,7 +235,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
     ensure_checkpoint_dir(docs.sparkSession)
-    known = labels.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-    rules = _learn(with_counts(docs.select(key, text).join(known, key, "left_semi"), text).checkpoint(), labels, key, label)
+    # Counts meet the labels, so that no text is shuffled.
+    rules = _learn(with_counts(docs.select(key, text), text).checkpoint(), labels, key, label)
     counted = with_counts(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), "_text")
     return counted.where(~base_failed() & decision_list(rules).isNull()).select("_row.*")
