@@ -15,7 +15,11 @@ blocks, and only where the documents' sizes allow a link:
    knows the one before it in its document, and a pair that has that one in
    common too was listed there.  So pairs are listed a few times at most, however
    many shingles they share and however many tasks look for them.
-3. Full overlap counts are made for the remaining pairs, block by block.
+3. Each set is summed up by whether it has an even or odd number of shingles of
+   each of 1024 kinds.  Two sets differ in at least as many shingles as these
+   bits, so pairs with too many different bits go.  This spares documents that
+   share only a passage.
+4. Full overlap counts are made for the remaining pairs, block by block.
 
 A group of thousands of near copies would make millions of pairs.  So a shingle
 first pairs each document with a few neighbours only, those whose sketches look
@@ -48,6 +52,8 @@ _BITS = np.arange(32, dtype=np.uint64)
 _APART = 9
 #: Pairs that a task gathers before it leaves out repeated ones.
 _PAIRS_HELD = 1_000_000
+#: Kinds of shingles that are counted as even or odd.
+_KINDS = 1024
 #: Documents of a large cluster that are compared with as many others at a time.
 _BLOCK_DOCS = 500
 
@@ -90,7 +96,7 @@ def frequency_levels(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Size and a 32-bit sketch of each document's shingle set, its first shingles in the common order, and a document of the same task with an equal set."""
+    """Size, a 32-bit sketch and odd kinds of each document's shingle set, its first shingles in the common order, and a document of the same task with an equal set."""
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, text, size))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +107,7 @@ def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
                 hashes, at = _shingles(data, offsets, size)
                 # The level takes the hash's place in the order and leaves 58 bits to tell shingles apart.
                 ordered = levels.value[(hashes >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)] << np.uint64(58) | mix(hashes) >> np.uint64(6)
-                counts, same_as, kept, sketches = [], [], [], []
+                counts, same_as, kept, sketches, odd = [], [], [], [], []
                 for row in range(last - first):
                     own = _distinct(ordered[at[row] : at[row + 1]])
                     n = len(own)
@@ -110,6 +116,8 @@ def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
                     # The first shingle of each of 32 kinds gives a bit; going backwards, the first one stays.
                     bits[(own[::-1] & np.uint64(31)).astype(np.int64)] = own[::-1] >> np.uint64(5) & np.uint64(1)
                     sketches.append(int((bits << _BITS).sum()))
+                    kinds = np.bincount((own >> np.uint64(6) & np.uint64(_KINDS - 1)).astype(np.int64), minlength=_KINDS)
+                    odd.append(np.packbits((kinds & 1).astype(bool)).view(np.int64))
                     twin = seen.setdefault((n, int(mix(own).sum())), keys[first + row]) if n and keys[first + row] is not None else None
                     new = twin is not None and twin == keys[first + row]
                     same_as.append(twin)
@@ -117,9 +125,9 @@ def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
                 columns = [pa.array(keys[first:last], pa.int64()), pa.array(counts, pa.int64()), pa.array(same_as, pa.int64()), pa.array(sketches, pa.int64())]
                 ends = np.concatenate([[0], np.cumsum([len(k) for k in kept])])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*columns, lists], names=["doc", "n", "same_as", "sketch", "first"])
+                yield pa.RecordBatch.from_arrays([*columns, lists, pa.array(odd, pa.list_(pa.int64()))], names=["doc", "n", "same_as", "sketch", "first", "odd"])
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(measured, "doc long, n long, same_as long, sketch long, first array<long>")
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(measured, "doc long, n long, same_as long, sketch long, first array<long>, odd array<long>")
 
 
 def _early(n_i: np.ndarray, place_i: np.ndarray, n_j: np.ndarray, place_j: np.ndarray, percent: int) -> np.ndarray:
@@ -227,6 +235,18 @@ def _meetings(percent: int):
     return paired
 
 
+def _near_enough(pairs: DataFrame, measured: DataFrame, tied: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs of single documents that differ in too many kinds of shingles; pairs with larger components stay."""
+    single = measured.join(tied.select(F.col("component").alias("doc")).distinct(), "doc", "left_anti")
+    single = single.groupBy("doc").agg(F.count("*").alias("rows"), F.first("n").alias("n"), F.first("odd").alias("odd")).where("rows = 1")
+    a = single.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("odd").alias("odd_a"))
+    b = single.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("odd").alias("odd_b"))
+    different = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    both = F.col("n_a") + F.col("n_b")
+    near = (100 + percent) * (both - different) >= 2 * percent * both
+    return pairs.join(a, "a", "left").join(b, "b", "left").where(F.coalesce(near, F.lit(True))).select("a", "b")
+
+
 def _broadcast_if_small(rows: DataFrame) -> DataFrame:
     rows = rows.checkpoint()
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
@@ -348,7 +368,7 @@ def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     # Of a component's documents of one size, the one in which the shingle stands first decides.
     recurring = recurring.groupBy("shingle", "component", "n").agg(F.min("place").alias("place")).sortWithinPartitions("shingle")
     met = recurring.mapInArrow(_meetings(percent), "a long, b long").distinct()
-    more = linked_components(met, tied, docs, key, text, size, percent)
+    more = linked_components(_near_enough(met, measured, tied, percent), tied, docs, key, text, size, percent)
     whole = connected_components(more.union(tied), "a", "b", "doc", "component")
     return measured.join(whole, "doc", "left").select(
         F.col("doc").cast(T.LongType()).alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
