@@ -16,9 +16,10 @@ blocks, and only where the documents' sizes allow a link:
    common too was listed there.  So pairs are listed a few times at most, however
    many shingles they share and however many tasks look for them.
 3. Each set is summed up by whether it has an even or odd number of shingles of
-   each of 1024 kinds.  Two sets differ in at least as many shingles as these
-   bits, so pairs with too many different bits go.  This spares documents that
-   share only a passage.
+   each kind.  Two sets differ in at least as many shingles as these bits, so
+   pairs with too many different bits go.  There are at least as many kinds as
+   shingles, as fewer would differ too little between unlike sets.  So documents
+   that share only a passage are told apart, long ones too, without their texts.
 4. Full overlap counts are made for the remaining pairs, block by block.
 
 A group of thousands of near copies would make millions of pairs.  So a shingle
@@ -52,8 +53,10 @@ _BITS = np.arange(32, dtype=np.uint64)
 _APART = 9
 #: Pairs that a task gathers before it leaves out repeated ones.
 _PAIRS_HELD = 1_000_000
-#: Kinds of shingles that are counted as even or odd.
+#: Least number of kinds of shingles that are counted as even or odd.
 _KINDS = 1024
+#: Different documents up to which a component is judged by their kinds of shingles.
+_FEW = 8
 #: Documents of a large cluster that are compared with as many others at a time.
 _BLOCK_DOCS = 500
 
@@ -72,7 +75,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def frequency_levels(docs: DataFrame, text: str, size: int) -> np.ndarray:
-    """How frequent the shingles of each hash bucket are, as a power of two over the usual; counted over all texts."""
+    """How far the count of each hash bucket of shingles is above what chance explains, as a power of two; counted over all texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << _BUCKET_BITS, np.int64)
@@ -92,7 +95,15 @@ def frequency_levels(docs: DataFrame, text: str, size: int) -> np.ndarray:
         return np.zeros(1 << _BUCKET_BITS, np.uint64)
     counts = rows["counts"].combine_chunks().flatten().to_numpy()
     usual = max(1.0, float(np.median(counts)))
-    return np.clip(np.floor(np.log2(np.maximum(counts, 1) / usual) + 0.5), 0, 63).astype(np.uint64)
+    above = counts - usual - 4 * np.sqrt(usual)
+    return np.clip(np.floor(np.log2(np.maximum(above, 0.5)) + 1), 0, 63).astype(np.uint64)
+
+
+def _odd_kinds(own: np.ndarray) -> np.ndarray:
+    """A bit for each kind of shingle, set where the set has an odd number of them; twice the kinds for twice the shingles."""
+    kinds = max(_KINDS, 1 << max(len(own) - 1, 0).bit_length())
+    counts = np.bincount((own >> np.uint64(6) & np.uint64(kinds - 1)).astype(np.int64), minlength=kinds)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
 
 
 def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
@@ -116,8 +127,7 @@ def prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
                     # The first shingle of each of 32 kinds gives a bit; going backwards, the first one stays.
                     bits[(own[::-1] & np.uint64(31)).astype(np.int64)] = own[::-1] >> np.uint64(5) & np.uint64(1)
                     sketches.append(int((bits << _BITS).sum()))
-                    kinds = np.bincount((own >> np.uint64(6) & np.uint64(_KINDS - 1)).astype(np.int64), minlength=_KINDS)
-                    odd.append(np.packbits((kinds & 1).astype(bool)).view(np.int64))
+                    odd.append(_odd_kinds(own))
                     twin = seen.setdefault((n, int(mix(own).sum())), keys[first + row]) if n and keys[first + row] is not None else None
                     new = twin is not None and twin == keys[first + row]
                     same_as.append(twin)
@@ -235,16 +245,36 @@ def _meetings(percent: int):
     return paired
 
 
+def _different_bits(a: Column, b: Column) -> Column:
+    """In how many kinds two sets differ, NULL if one has more than twice as many kinds as the other."""
+
+    def halved(odd: Column, size: Column) -> Column:
+        return F.zip_with(F.slice(odd, 1, size), F.slice(odd, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+
+    def count(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, bits: total + bits)
+
+    more, fewer = F.when(F.size(a) == 2 * F.size(b), count(halved(a, F.size(b)), b)), F.when(2 * F.size(a) == F.size(b), count(a, halved(b, F.size(a))))
+    return F.coalesce(F.when(F.size(a) == F.size(b), count(a, b)), more, fewer)
+
+
 def _near_enough(pairs: DataFrame, measured: DataFrame, tied: DataFrame, percent: int) -> DataFrame:
-    """Leave out pairs of single documents that differ in too many kinds of shingles; pairs with larger components stay."""
-    single = measured.join(tied.select(F.col("component").alias("doc")).distinct(), "doc", "left_anti")
-    single = single.groupBy("doc").agg(F.count("*").alias("rows"), F.first("n").alias("n"), F.first("odd").alias("odd")).where("rows = 1")
-    a = single.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("odd").alias("odd_a"))
-    b = single.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("odd").alias("odd_b"))
-    different = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    both = F.col("n_a") + F.col("n_b")
-    near = (100 + percent) * (both - different) >= 2 * percent * both
-    return pairs.join(a, "a", "left").join(b, "b", "left").where(F.coalesce(near, F.lit(True))).select("a", "b")
+    """Leave out pairs of components in which any two documents differ in too many kinds of shingles.
+
+    Pairs with a component of more than a few different documents stay.
+    """
+    # Another document with an equal set is in the same component and speaks for this one.
+    sets = measured.where("same_as = doc").join(tied, "doc", "left").select(F.coalesce("component", "doc").alias("component"), "n", "odd")
+    few = sets.groupBy("component").agg(F.count("*").alias("sets")).where(F.col("sets") <= _FEW).select("component")
+    sets = sets.join(few, "component").groupBy("component").agg(F.collect_set(F.struct("n", "odd")).alias("sets"))
+
+    def near(x: Column, y: Column) -> Column:
+        both = x["n"] + y["n"]
+        return F.coalesce((100 + percent) * (both - _different_bits(x["odd"], y["odd"])) >= 2 * percent * both, F.lit(True))
+
+    found = pairs.join(sets.select(F.col("component").alias("a"), F.col("sets").alias("sets_a")), "a", "left")
+    found = found.join(sets.select(F.col("component").alias("b"), F.col("sets").alias("sets_b")), "b", "left")
+    return found.where(F.coalesce(F.exists("sets_a", lambda x: F.exists("sets_b", lambda y: near(x, y))), F.lit(True))).select("a", "b")
 
 
 def _broadcast_if_small(rows: DataFrame) -> DataFrame:
